@@ -19,10 +19,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank within each group of ``by`` (NULLs grouping together)."""
-    w = Window.partitionBy(*[F.col(f"`{c}`") for c in by]).orderBy(*order)
-    return df.withColumn(name, F.rank().over(w))
+def rank_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank",
+                  partitions: int | None = None) -> DataFrame:
+    """Rank within each group of ``by`` (NULLs grouping together).
+
+    Skew-safe: rows are range-partitioned on (group, order), so a group
+    holding a large share of all rows spreads over several tasks instead of
+    one.  Equal (group, order) values always share a partition, each
+    partition ranks its own rows, and the rows of the same group in earlier
+    partitions (a small per-partition count) are added back.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_order = [F.col(f"`{c}`").asc_nulls_first() for c in by]
+    ranged = df.repartitionByRange(n, *group_order, *order).withColumn("__part", F.spark_partition_id())
+    local = Window.partitionBy("__part", *[F.col(f"`{c}`") for c in by]).orderBy(*order)
+    ranked = ranged.withColumn("__local", F.rank().over(local))
+    sizes = ranged.groupBy("__part", *by).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*[F.col(f"`{c}`") for c in by]).orderBy("__part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))) \
+        .drop("__n").withColumnsRenamed({c: f"__o_{c}" for c in by}).withColumnRenamed("__part", "__o_part")
+    cond = ranked["__part"] == offsets["__o_part"]
+    for c in by:
+        cond = cond & ranked[c].eqNullSafe(offsets[f"__o_{c}"])
+    out = ranked.join(offsets, cond)
+    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).select(
+        *df.columns, name)
 
 
 def global_rank(df: DataFrame, value: str, name: str = "rank", descending: bool = True,
