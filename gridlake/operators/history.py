@@ -75,7 +75,7 @@ def history_from_batches(rows: DataFrame, keys: Sequence[str], version_col: str)
     same key; rows with a NULL key part are never replaced.
     """
     w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(version_col) \
-        .rowsBetween(1, Window.unboundedFollowing)
+        .rangeBetween(1, Window.unboundedFollowing)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(f"`{k}`").isNull()

@@ -193,8 +193,11 @@ class Rebuild:
         """
         rows = self.race_results_batches()
         keys = ["driver_id", "race_id"]
+        # The next strictly later batch writing the same key (a range frame
+        # over the batch day skips copies written by the same batch).
+        day = F.datediff(F.to_date(F.col(BATCH_COLUMN)), F.lit("1970-01-01"))
         nxt = F.min(F.col(BATCH_COLUMN)).over(
-            Window.partitionBy(*keys).orderBy(BATCH_COLUMN).rowsBetween(1, Window.unboundedFollowing))
+            Window.partitionBy(*keys).orderBy(day).rangeBetween(1, Window.unboundedFollowing))
         valid = rows.withColumn("__until", nxt)
         touches = rows.select(F.col("race_year").alias("t_year"), F.col(BATCH_COLUMN).alias("t_at")).distinct()
         # One small row per (season, touching batch): broadcast, and each
