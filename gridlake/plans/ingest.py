@@ -27,7 +27,8 @@ def dedupe_within_batch(raw: DataFrame, ds: Dataset) -> DataFrame:
     """Facts: one row per (batch, dedupe key), NULLs grouping together."""
     if not ds.dedupe_keys:
         return raw
-    return deduplicate(raw, (BATCH_COLUMN, *ds.dedupe_keys), ds.dedupe_order)
+    order = [F.col(c).asc_nulls_last() for c in ds.dedupe_order]
+    return deduplicate(raw, (BATCH_COLUMN, *ds.dedupe_keys), order)
 
 
 def conform(raw: DataFrame, ds: Dataset, data_source: str = DEFAULT_SOURCE,

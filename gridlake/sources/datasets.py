@@ -13,7 +13,7 @@ partitions; one directory per race would give millions of tiny files.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +53,10 @@ class Dataset:
     header: bool = False
     multiline: bool = False
     merge_keys: tuple[str, ...] = ()
-    # Within-batch de-duplication: (group keys on raw names, order columns).
+    # Within-batch de-duplication: group keys and the columns ordering the
+    # rows of a group (ascending, missing values last); the first row wins.
     dedupe_keys: tuple[str, ...] = ()
-    dedupe_order: tuple[Column, ...] = field(default_factory=tuple)
+    dedupe_order: tuple[str, ...] = ()
     partition_by: str | None = None
 
     @property
@@ -208,7 +209,7 @@ RESULTS = Dataset(
     _conform_results, "fact",
     merge_keys=("result_id", "race_id"),
     dedupe_keys=("raceId", "driverId"),
-    dedupe_order=(F.col("resultId").asc_nulls_last(), F.col("points").asc_nulls_last()),
+    dedupe_order=("resultId", "points"),
     partition_by=RACE_BUCKET,
 )
 PIT_STOPS = Dataset(
@@ -216,8 +217,8 @@ PIT_STOPS = Dataset(
     _conform_pit_stops, "fact", multiline=True,
     merge_keys=("race_id", "driver_id", "stop"),
     dedupe_keys=("raceId", "driverId", "stop"),
-    dedupe_order=(F.col("milliseconds").asc_nulls_last(), F.col("lap").asc_nulls_last(),
-                  F.col("duration").asc_nulls_last(), F.col("time").asc_nulls_last()),
+    dedupe_order=("milliseconds", "lap",
+                  "duration", "time"),
     partition_by=RACE_BUCKET,
 )
 LAP_TIMES = Dataset(
@@ -225,8 +226,8 @@ LAP_TIMES = Dataset(
     _conform_lap_times, "fact", header=False,
     merge_keys=("race_id", "driver_id", "lap"),
     dedupe_keys=("raceId", "driverId", "lap"),
-    dedupe_order=(F.col("milliseconds").asc_nulls_last(), F.col("position").asc_nulls_last(),
-                  F.col("time").asc_nulls_last()),
+    dedupe_order=("milliseconds", "position",
+                  "time"),
     partition_by=RACE_BUCKET,
 )
 QUALIFYING = Dataset(
@@ -234,9 +235,9 @@ QUALIFYING = Dataset(
     _conform_qualifying, "fact", multiline=True,
     merge_keys=("qualify_id", "race_id"),
     dedupe_keys=("qualifyId", "raceId"),
-    dedupe_order=(F.col("driverId").asc_nulls_last(), F.col("position").asc_nulls_last(),
-                  F.col("q1").asc_nulls_last(), F.col("q2").asc_nulls_last(),
-                  F.col("q3").asc_nulls_last()),
+    dedupe_order=("driverId", "position",
+                  "q1", "q2",
+                  "q3"),
     partition_by=RACE_BUCKET,
 )
 

@@ -51,13 +51,18 @@ RACES = _struct(
     ("url", StringType()),
 )
 
-# The constructors feed is declared as a DDL string, the other spelling the
-# readers accept.
+CONSTRUCTORS = _struct(
+    ("constructorId", LongType()),
+    ("constructorRef", StringType()),
+    ("name", StringType()),
+    ("nationality", StringType()),
+    ("url", StringType()),
+)
+# The same schema as a DDL string, the other spelling the readers accept.
 CONSTRUCTORS_DDL = (
     "constructorId BIGINT, constructorRef STRING, name STRING, "
     "nationality STRING, url STRING"
 )
-CONSTRUCTORS = StructType.fromDDL(CONSTRUCTORS_DDL)
 
 DRIVER_NAME = _struct(("forename", StringType()), ("surname", StringType()))
 
