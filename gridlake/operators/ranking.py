@@ -20,15 +20,20 @@ from pyspark.sql import functions as F
 
 
 def rank_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, skew_safe: bool = True) -> DataFrame:
     """Rank within each group of ``by`` (NULLs grouping together).
 
-    Skew-safe: rows are range-partitioned on (group, order), so a group
-    holding a large share of all rows spreads over several tasks instead of
-    one.  Equal (group, order) values always share a partition, each
-    partition ranks its own rows, and the rows of the same group in earlier
-    partitions (a small per-partition count) are added back.
+    Skew-safe by default: rows are range-partitioned on (group, order), so a
+    group holding a large share of all rows spreads over several tasks
+    instead of one.  Equal (group, order) values always share a partition,
+    each partition ranks its own rows, and the rows of the same group in
+    earlier partitions (a small per-partition count) are added back.  With
+    ``skew_safe=False`` it is a plain partitioned window, cheaper for small
+    inputs such as one batch's slice of an aggregate.
     """
+    if not skew_safe:
+        w = Window.partitionBy(*[F.col(f"`{c}`") for c in by]).orderBy(*order)
+        return df.withColumn(name, F.rank().over(w).cast("int"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_order = [F.col(f"`{c}`").asc_nulls_first() for c in by]
     ranged = df.repartitionByRange(n, *group_order, *order).withColumn("__part", F.spark_partition_id())
@@ -52,32 +57,12 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", descending: bool
     """Rank of ``value`` over all rows, NULLs last, computed in parallel.
 
     Equivalent to ``rank() OVER (ORDER BY value DESC NULLS LAST)`` without a
-    single-partition window.
+    single-partition window: the grouped rank with no group, so only the
+    per-partition counts (one row per partition) meet in one place.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Sort key: ascending order of it equals the requested rank order, with
-    # NULL values after all others.
     key = F.col(f"`{value}`")
     order = key.desc_nulls_last() if descending else key.asc_nulls_last()
-    ranged = df.repartitionByRange(n, order).withColumn("__part", F.spark_partition_id())
-    # Local rank inside each range partition; a range partition stays whole
-    # in one task, and no task holds more than one range's rows.
-    local = Window.partitionBy("__part").orderBy(order)
-    ranked = ranged.withColumn("__local", F.rank().over(local))
-    # Rows before each partition: a cumulative count over one row per
-    # partition (at most n rows).
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__part", "__offset")
-    out = ranked.join(F.broadcast(offsets), "__part")
-    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
-        "__part", "__local", "__offset"
-    )
+    return rank_in_group(df, [], [order], name, partitions)
 
 
 def top_k_threshold(df: DataFrame, value: str, k: int):

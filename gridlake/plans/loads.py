@@ -157,11 +157,11 @@ class BatchLoader:
         keys = ["driver_id", "race_id"]
         target = spark.table(name)
         all_keys = source.select(*keys).unionByName(dropped)
-        parts = sorted(
-            set(lake.partition_values(source, "race_year"))
-            | set(lake.partition_values(target.join(all_keys, keys, "left_semi"), "race_year")),
-            key=lambda v: (v is None, v),
-        )
+        # Seasons of the incoming rows and of the stored rows they update or
+        # remove, found in one job.
+        touched = source.select("race_year").unionByName(
+            target.join(all_keys, keys, "left_semi").select("race_year"))
+        parts = lake.partition_values(touched, "race_year")
         current = target.where(lake.in_partitions("race_year", parts))
         merged = changes.merge_columns(
             current.select(*CALCULATED_SCHEMA.fieldNames()),
@@ -192,7 +192,7 @@ class BatchLoader:
         season_rows = rr.where(lake.in_partitions("race_year", seasons))
         for table, key in (("driver_standings", marts.DRIVER_STANDINGS_KEY),
                            ("constructor_standings", marts.CONSTRUCTOR_STANDINGS_KEY)):
-            rows = marts.standings(season_rows, key)
+            rows = marts.standings(season_rows, key, skew_safe=False)
             lake.upsert(PRESENTATION, table, rows, key, "race_year", null_safe=True)
 
     # ---- whole batch ------------------------------------------------------
@@ -206,13 +206,18 @@ class BatchLoader:
             return loaded
         if not self._dims_ready(["races", "circuits", "drivers", "constructors"]):
             return loaded
-        results_batch = self.prepared_batch(dsets.RESULTS, file_date)
-        if "calculated_race_results" in marts_to_refresh:
-            self.refresh_calculated(results_batch)
-        if "race_results" in marts_to_refresh:
-            rows = self.refresh_race_results(results_batch)
-            if "driver_standings" in marts_to_refresh or "constructor_standings" in marts_to_refresh:
-                self.refresh_standings(rows)
+        # One batch of results feeds every mart refresh; keep it rather than
+        # re-reading and re-deduplicating it per step (a batch is small).
+        results_batch = self.prepared_batch(dsets.RESULTS, file_date).persist()
+        try:
+            if "calculated_race_results" in marts_to_refresh:
+                self.refresh_calculated(results_batch)
+            if "race_results" in marts_to_refresh:
+                rows = self.refresh_race_results(results_batch)
+                if "driver_standings" in marts_to_refresh or "constructor_standings" in marts_to_refresh:
+                    self.refresh_standings(rows)
+        finally:
+            results_batch.unpersist()
         return loaded
 
     def load_all(self, datasets: Sequence[Dataset] = dsets.ALL,

@@ -97,7 +97,7 @@ def calculated_race_results_full(results: DataFrame, races: DataFrame, drivers:
                     F.col("calculated_points").cast("int").alias("calculated_points"))
 
 
-def standings(race_results_df: DataFrame, key: Sequence[str]) -> DataFrame:
+def standings(race_results_df: DataFrame, key: Sequence[str], skew_safe: bool = True) -> DataFrame:
     """Season standings per ``key`` (which starts with ``race_year``).
 
     total_points is the sum of points as double; wins counts first places
@@ -111,6 +111,7 @@ def standings(race_results_df: DataFrame, key: Sequence[str]) -> DataFrame:
     return rank_in_group(
         agg, ["race_year"],
         [F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last()],
+        skew_safe=skew_safe,
     ).withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -173,15 +173,21 @@ class Lakehouse:
         """
         if self.create_if_absent(layer, table, source, partition_by):
             return self.partition_values(source, partition_by)
-        target = self.spark.table(self.name(layer, table))
-        parts = self.partition_values(source, partition_by)
-        if not key_sets_partition:
-            replaced = target.join(source.select(*keys), list(keys), "left_semi")
-            parts = sorted(set(parts) | set(self.partition_values(replaced, partition_by)),
-                           key=lambda v: (v is None, v))
-        current = target.where(self.in_partitions(partition_by, parts))
-        state = changes.upsert(current, source.select(*target.columns), keys, null_safe)
-        self._insert(layer, table, state, overwrite=True, partition_by=partition_by)
+        # The incoming rows are read by several jobs (touched partitions,
+        # the merge); they are an increment, so keep them for this write.
+        source = source.persist()
+        try:
+            target = self.spark.table(self.name(layer, table))
+            touched = source.select(partition_by)
+            if not key_sets_partition:
+                replaced = target.join(source.select(*keys), list(keys), "left_semi")
+                touched = touched.unionByName(replaced.select(partition_by))
+            parts = self.partition_values(touched, partition_by)
+            current = target.where(self.in_partitions(partition_by, parts))
+            state = changes.upsert(current, source.select(*target.columns), keys, null_safe)
+            self._insert(layer, table, state, overwrite=True, partition_by=partition_by)
+        finally:
+            source.unpersist()
         return parts
 
     def rewrite_partitions(self, layer: str, table: str, partition_by: str, parts: Sequence[object],
