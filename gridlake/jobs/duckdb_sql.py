@@ -164,7 +164,7 @@ def _standings_batched(key: str) -> str:
 touch AS (SELECT DISTINCT race_year AS t_year, file_date AS t_at FROM rr_batch),
 valid_at AS (
     SELECT touch.t_at, rrv.* FROM rrv JOIN touch
-    ON rrv.race_year IS NOT DISTINCT FROM touch.t_year AND rrv.file_date <= touch.t_at
+    ON coalesce(rrv.race_year, -2147483648) = coalesce(touch.t_year, -2147483648) AND rrv.file_date <= touch.t_at
         AND (rrv.until IS NULL OR rrv.until > touch.t_at)),
 agg AS (
     SELECT t_at, race_year, {key}, sum(points)::DOUBLE AS total_points,
@@ -359,3 +359,207 @@ BY_JOB = {
     "batch_counts": BATCH_COUNTS,
     "driver_wins": DRIVER_WINS,
 }
+
+
+# ---- history of the processed results table ---------------------------------------
+
+_RESULT_COLUMNS = r"""resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+    constructorId AS constructor_id, number, grid, position, nullif(positionText, '\N') AS position_text,
+    positionOrder AS position_order, points, laps, nullif(time, '\N') AS time, milliseconds,
+    fastestLap AS fastest_lap, rank, nullif(fastestLapTime, '\N') AS fastest_lap_time,
+    fastestLapSpeed AS fastest_lap_speed, 'racing_feed' AS data_source, file_date"""
+
+_RESULT_NAMES = ("result_id, race_id, driver_id, constructor_id, number, grid, position, position_text, "
+                 "position_order, points, laps, time, milliseconds, fastest_lap, rank, fastest_lap_time, "
+                 "fastest_lap_speed, data_source, file_date")
+
+_HISTORY = _with(f"""
+, numbered AS (
+    SELECT file_date, CAST(row_number() OVER (ORDER BY file_date) AS INTEGER) AS version
+    FROM (SELECT DISTINCT file_date FROM raw_results)),
+versions AS (
+    SELECT 0 AS version, CAST(min(file_date) AS TIMESTAMP) AS committed_at, 'CREATE' AS operation FROM numbered
+    UNION ALL SELECT version, CAST(file_date AS TIMESTAMP), 'MERGE' FROM numbered),
+written AS (
+    SELECT {_RESULT_COLUMNS}, n.version FROM res_batch JOIN numbered n USING (file_date)),
+hist AS (
+    SELECT {_RESULT_NAMES}, version AS valid_from,
+        CAST(CASE WHEN result_id IS NULL OR race_id IS NULL THEN NULL ELSE
+            min(version) OVER (PARTITION BY result_id, race_id ORDER BY version
+                RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) END AS INTEGER) AS valid_to
+    FROM written)
+""")
+
+RESULTS_HISTORY = _HISTORY + "SELECT * FROM hist"
+
+RESULTS_CHANGE_HISTORY = _HISTORY + """
+SELECT v.version, v.committed_at, v.operation,
+    (SELECT count(*) FROM hist h WHERE h.valid_from = v.version)::BIGINT AS rows_added,
+    (SELECT count(*) FROM hist h WHERE h.valid_to = v.version)::BIGINT AS rows_removed
+FROM versions v ORDER BY v.version
+"""
+
+
+def _as_of(version_sql: str) -> str:
+    return _HISTORY + f"""
+SELECT {_RESULT_NAMES} FROM hist
+WHERE valid_from <= ({version_sql}) AND (valid_to IS NULL OR valid_to > ({version_sql}))
+"""
+
+
+RESULTS_AS_OF_VERSION = _as_of("1")
+RESULTS_AS_OF_TIMESTAMP = _as_of(
+    "SELECT max(version) FROM versions WHERE committed_at <= TIMESTAMP '2021-04-20 00:00:00'")
+RESTORE_DELETED_RESULTS = _as_of("SELECT max(version) FROM versions")
+
+EXPIRE_RESULTS_HISTORY = _HISTORY + """
+SELECT * FROM hist WHERE valid_to IS NULL OR valid_to NOT IN (
+    SELECT version FROM versions
+    WHERE committed_at < (SELECT max(committed_at) FROM versions) - INTERVAL 168 HOUR)
+"""
+
+ADOPT_RESULTS_HISTORY = _with(f"""
+, written AS (SELECT {_RESULT_COLUMNS} FROM res_batch),
+kept AS (SELECT * EXCLUDE (mx) FROM (
+    SELECT *, max(file_date) OVER (PARTITION BY race_id) AS mx FROM written) WHERE file_date = mx)
+SELECT {_RESULT_NAMES}, 0 AS valid_from, CAST(NULL AS INTEGER) AS valid_to FROM kept
+""")
+
+
+# ---- load reports -------------------------------------------------------------------
+
+def _standings_ctes(prefix: str, key: str) -> str:
+    return f"""
+, {prefix}_rrv AS (
+    SELECT *, min(file_date) OVER (PARTITION BY driver_id, race_id
+        ORDER BY CAST(file_date AS DATE) - DATE '1970-01-01'
+        RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS until
+    FROM rr_batch),
+{prefix}_touch AS (SELECT DISTINCT race_year AS t_year, file_date AS t_at FROM rr_batch),
+{prefix}_valid AS (
+    SELECT t.t_at, v.* FROM {prefix}_rrv v JOIN {prefix}_touch t
+    ON coalesce(v.race_year, -2147483648) = coalesce(t.t_year, -2147483648) AND v.file_date <= t.t_at
+        AND (v.until IS NULL OR v.until > t.t_at)),
+{prefix}_agg AS (
+    SELECT t_at, race_year, {key}, sum(points)::DOUBLE AS total_points,
+        count(*) FILTER (WHERE position = 1)::BIGINT AS wins
+    FROM {prefix}_valid GROUP BY ALL),
+{prefix}_latest AS (
+    SELECT *, max(t_at) OVER (PARTITION BY race_year, {key}) AS mx FROM {prefix}_agg),
+{prefix} AS (SELECT * FROM {prefix}_latest WHERE t_at = mx)
+"""
+
+
+_FACTS_NOW = """
+, pit AS (SELECT DISTINCT ON (file_date, raceId, driverId, stop) * FROM raw_pit_stops),
+laps AS (SELECT DISTINCT ON (file_date, raceId, driverId, lap) * FROM raw_lap_times),
+qual AS (SELECT DISTINCT ON (file_date, qualifyId, raceId) * FROM raw_qualifying),
+pit_now AS (SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, stop) AS mx FROM pit)
+    WHERE raceId IS NULL OR driverId IS NULL OR stop IS NULL OR file_date = mx),
+laps_now AS (SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, lap) AS mx FROM laps)
+    WHERE raceId IS NULL OR driverId IS NULL OR lap IS NULL OR file_date = mx),
+qual_now AS (SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY qualifyId, raceId) AS mx FROM qual)
+    WHERE qualifyId IS NULL OR raceId IS NULL OR file_date = mx)
+"""
+
+SEASON_COUNTS = _with(
+    _standings_ctes("ds", "driver_name, driver_nationality")
+    + _standings_ctes("cs", "team")
+    + """
+SELECT 'driver_standings' AS table_name, race_year, count(*)::BIGINT AS row_count FROM ds GROUP BY race_year
+UNION ALL SELECT 'constructor_standings', race_year, count(*) FROM cs GROUP BY race_year
+UNION ALL SELECT 'calculated_race_results', race_year, count(*) FROM calc GROUP BY race_year
+""")
+
+_LAST_DATE = """(SELECT max(d) FROM (
+    SELECT max(file_date) AS d FROM raw_circuits UNION ALL SELECT max(file_date) FROM raw_races
+    UNION ALL SELECT max(file_date) FROM raw_constructors UNION ALL SELECT max(file_date) FROM raw_drivers
+    UNION ALL SELECT max(file_date) FROM raw_results UNION ALL SELECT max(file_date) FROM raw_pit_stops
+    UNION ALL SELECT max(file_date) FROM raw_lap_times UNION ALL SELECT max(file_date) FROM raw_qualifying))"""
+
+TABLE_COUNTS_AFTER_ALL_BATCHES = _with(
+    _FACTS_NOW
+    + _standings_ctes("ds", "driver_name, driver_nationality")
+    + _standings_ctes("cs", "team")
+    + f"""
+SELECT 'circuits' AS table_name, count(*)::BIGINT AS total_rows,
+    count(*) FILTER (WHERE file_date = {_LAST_DATE})::BIGINT AS batch_rows FROM circuits_now
+UNION ALL SELECT 'races', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM races_now
+UNION ALL SELECT 'constructors', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM constructors_now
+UNION ALL SELECT 'drivers', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM drivers_now
+UNION ALL SELECT 'results', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM res
+UNION ALL SELECT 'pit_stops', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM pit_now
+UNION ALL SELECT 'lap_times', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM laps_now
+UNION ALL SELECT 'qualifying', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM qual_now
+UNION ALL SELECT 'race_results', count(*), count(*) FILTER (WHERE file_date = {_LAST_DATE}) FROM rr
+UNION ALL SELECT 'calculated_race_results', count(*), NULL FROM calc
+UNION ALL SELECT 'driver_standings', count(*), NULL FROM ds
+UNION ALL SELECT 'constructor_standings', count(*), NULL FROM cs
+""")
+
+PROCESSED_TABLE_COUNTS = _with(_FACTS_NOW + """
+SELECT 'circuits' AS table_name, count(*)::BIGINT AS row_count FROM circuits_now
+UNION ALL SELECT 'races', count(*) FROM races_now
+UNION ALL SELECT 'constructors', count(*) FROM constructors_now
+UNION ALL SELECT 'drivers', count(*) FROM drivers_now
+UNION ALL SELECT 'results', count(*) FROM res
+UNION ALL SELECT 'pit_stops', count(*) FROM pit_now
+UNION ALL SELECT 'lap_times', count(*) FROM laps_now
+UNION ALL SELECT 'qualifying', count(*) FROM qual_now
+""")
+
+RAW_TABLE_COUNTS = """
+SELECT 'circuits' AS table_name, count(*)::BIGINT AS row_count FROM raw_circuits
+UNION ALL SELECT 'races', count(*) FROM raw_races
+UNION ALL SELECT 'constructors', count(*) FROM raw_constructors
+UNION ALL SELECT 'drivers', count(*) FROM raw_drivers
+UNION ALL SELECT 'results', count(*) FROM raw_results
+UNION ALL SELECT 'pit_stops', count(*) FROM raw_pit_stops
+UNION ALL SELECT 'lap_times', count(*) FROM raw_lap_times
+UNION ALL SELECT 'qualifying', count(*) FROM raw_qualifying
+"""
+
+RAW_ROWS_PER_BATCH = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, file_date, count(*)::BIGINT AS row_count FROM {t} GROUP BY file_date"
+    for t in ("raw_circuits", "raw_races", "raw_constructors", "raw_drivers", "raw_results",
+              "raw_pit_stops", "raw_lap_times", "raw_qualifying")
+)
+
+_PRESENT = """
+WITH weekly AS (
+    SELECT strftime(d, '%Y-%m-%d') AS file_date
+    FROM generate_series(DATE '2021-03-21', DATE '2021-06-27', INTERVAL 7 DAY) AS t(d)),
+present AS (
+    SELECT file_date FROM raw_circuits UNION SELECT file_date FROM raw_races
+    UNION SELECT file_date FROM raw_constructors UNION SELECT file_date FROM raw_drivers
+    UNION SELECT file_date FROM raw_results UNION SELECT file_date FROM raw_pit_stops
+    UNION SELECT file_date FROM raw_lap_times UNION SELECT file_date FROM raw_qualifying),
+flags AS (SELECT file_date, file_date IN (SELECT file_date FROM present) AS loaded FROM weekly)
+"""
+
+LOAD_IF_PRESENT = _PRESENT + "SELECT file_date, loaded FROM flags"
+
+BACKFILL = _PRESENT + """
+SELECT file_date, CASE WHEN loaded THEN 'loaded' ELSE 'missing' END AS status,
+    CASE WHEN loaded THEN CAST(row_number() OVER (PARTITION BY loaded ORDER BY file_date) AS INTEGER) END
+        AS applied_order
+FROM flags
+"""
+
+BY_JOB.update({
+    "results_history": RESULTS_HISTORY,
+    "results_change_history": RESULTS_CHANGE_HISTORY,
+    "results_as_of_version": RESULTS_AS_OF_VERSION,
+    "results_as_of_timestamp": RESULTS_AS_OF_TIMESTAMP,
+    "restore_deleted_results": RESTORE_DELETED_RESULTS,
+    "expire_results_history": EXPIRE_RESULTS_HISTORY,
+    "adopt_results_history": ADOPT_RESULTS_HISTORY,
+    "season_counts": SEASON_COUNTS,
+    "full_load": TABLE_COUNTS_AFTER_ALL_BATCHES,
+    "load_batch": TABLE_COUNTS_AFTER_ALL_BATCHES,
+    "register_processed_tables": PROCESSED_TABLE_COUNTS,
+    "raw_external_tables": RAW_TABLE_COUNTS,
+    "stream_batch_counts": RAW_ROWS_PER_BATCH,
+    "load_if_present": LOAD_IF_PRESENT,
+    "backfill": BACKFILL,
+})
