@@ -30,8 +30,9 @@ def feed(spark: SparkSession, raw_root: str) -> TableFeed:
 
 
 def rebuild(spark: SparkSession, raw_root: str, data_source: str = DEFAULT_SOURCE,
-            through: str | None = None, now: _dt.datetime | None = None) -> Rebuild:
-    return Rebuild(spark, feed(spark, raw_root), data_source=data_source, now=now, through=through)
+            through: str | None = None, now: _dt.datetime | None = None, keep: bool = False) -> Rebuild:
+    return Rebuild(spark, feed(spark, raw_root), data_source=data_source, now=now, through=through,
+                   keep=keep)
 
 
 def open_lake(spark: SparkSession, lake: Lakehouse | None = None) -> Lakehouse:

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from gridlake.jobs.common import loader, open_lake, rebuild
 from gridlake.plans import marts
@@ -16,16 +16,10 @@ from gridlake.plans.ingest import DEFAULT_SOURCE
 from gridlake.plans.loads import MART_TABLES, PRESENTATION, PROCESSED, BatchLoader
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
-from gridlake.sources.datasets import RACE_BUCKET
 
 # Table names as reported by load checks, in load order.
 LOAD_ORDER = [(PROCESSED, ds.name) for ds in dsets.ALL] + [(PRESENTATION, t) for t in MART_TABLES]
 
-COUNTS_SCHEMA = StructType([
-    StructField("table_name", StringType()), StructField("total_rows", LongType()),
-    StructField("batch_rows", LongType()),
-])
-
 PARTITIONING = {
     **{ds.name: ds.partition_by for ds in dsets.ALL},
     "race_results": "race_year",
@@ -68,8 +62,11 @@ def full_load(spark: SparkSession, raw_root: str, data_source: str = DEFAULT_SOU
     """Rebuild every processed and presentation table from all delivered
     data in one pass, overwriting what exists; returns per-table counts."""
     lake = open_lake(spark, lake)
-    rb = rebuild(spark, raw_root, data_source, through=through)
-    write_rebuild(lake, rb.tables())
+    rb = rebuild(spark, raw_root, data_source, through=through, keep=True)
+    try:
+        write_rebuild(lake, rb.tables())
+    finally:
+        rb.release()
     dates = [d for d in rb.feed.batch_dates() if through is None or d <= through]
     return table_counts(lake, dates[-1] if dates else None)
 
@@ -166,11 +163,14 @@ def bootstrap_then_last_batch(spark: SparkSession, raw_root: str, tables: Sequen
     ld = loader(spark, raw_root, None, data_source)
     dates = ld.feed.batch_dates()
     if len(dates) > 1:
-        rb = rebuild(spark, raw_root, data_source, through=dates[-2])
+        rb = rebuild(spark, raw_root, data_source, through=dates[-2], keep=True)
         needed_tables = {(PROCESSED, n) for n in ("circuits", "races", "constructors", "drivers",
                                                   "results")}
         needed_tables |= {(PRESENTATION, t) for t in tables}
-        write_rebuild(ld.lake, {k: v for k, v in rb.tables().items() if k in needed_tables})
+        try:
+            write_rebuild(ld.lake, {k: v for k, v in rb.tables().items() if k in needed_tables})
+        finally:
+            rb.release()
     if dates:
         needed = [dsets.BY_NAME[n] for n in ("circuits", "races", "constructors", "drivers", "results")]
         ld.load_batch(dates[-1], needed, tables)
@@ -199,9 +199,3 @@ def constructor_standings(spark: SparkSession, raw_root: str, data_source: str =
                                      data_source)
     return lake.table(PRESENTATION, "constructor_standings",
                       marts.CONSTRUCTOR_STANDINGS_KEY + ["total_points", "wins", "rank"])
-
-
-__all__ = [
-    "RACE_BUCKET", "backfill", "full_load", "load_batch", "load_if_present", "race_results",
-    "calculated_race_results", "driver_standings", "constructor_standings",
-]

@@ -54,7 +54,11 @@ def season_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 def loaded_lake(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> Lakehouse:
     """A lakehouse holding every table after all batches."""
     lake = open_lake(spark, lake)
-    write_rebuild(lake, rebuild(spark, raw_root).tables())
+    rb = rebuild(spark, raw_root, keep=True)
+    try:
+        write_rebuild(lake, rb.tables())
+    finally:
+        rb.release()
     return lake
 
 

@@ -21,7 +21,7 @@ rebuild costs a few shuffles however many batches there are.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,22 @@ class Rebuild:
     data_source: str = DEFAULT_SOURCE
     now: _dt.datetime | None = None
     through: str | None = None
+    # Keep intermediates shared by several tables (the per-batch mart rows)
+    # while a caller writes them all; ``release`` frees them.
+    keep: bool = False
+    _kept: dict = field(default_factory=dict, repr=False)
+
+    def _shared(self, key: str, build) -> DataFrame:
+        if not self.keep:
+            return build()
+        if key not in self._kept:
+            self._kept[key] = build().persist()
+        return self._kept[key]
+
+    def release(self) -> None:
+        for df in self._kept.values():
+            df.unpersist()
+        self._kept.clear()
 
     # ---- raw input --------------------------------------------------------
 
@@ -130,6 +146,9 @@ class Rebuild:
 
     def race_results_batches(self) -> DataFrame:
         """The wide rows each batch wrote to the race results mart."""
+        return self._shared("race_results_batches", self._race_results_batches)
+
+    def _race_results_batches(self) -> DataFrame:
         j = self._joined(with_circuit=True)
         created = F.current_timestamp() if self.now is None else F.lit(self.now).cast("timestamp")
         return j.select(

@@ -22,16 +22,29 @@ from pyspark.sql.types import StructType
 from gridlake.functions.columns import clean_text, combine_timestamp, full_name
 from gridlake.sources import schemas
 
-# Races per partition of a fact table (``race_id DIV RACE_BUCKET_WIDTH``).
-RACE_BUCKET_WIDTH = 64
+# Races per partition of a fact table (``race_id DIV width``).  A race has
+# about 20 results and 1,500 laps whatever the data size, so the width fixes
+# file sizes: 1,024 races make lap-time partitions of roughly 30 MB, and a
+# weekly increment (new races plus a few corrections) rewrites a handful of
+# them.  The session setting below overrides it.
+RACE_BUCKET_WIDTH = 1024
+RACE_BUCKET_WIDTH_CONF = "gridlake.raceBucketWidth"
 RACE_BUCKET = "race_bucket"
 
 STAMP_COLUMNS = ("data_source", "file_date", "ingestion_date")
 
 
-def race_bucket(race_id: Column, width: int = RACE_BUCKET_WIDTH) -> Column:
+def bucket_width() -> int:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    value = spark.conf.get(RACE_BUCKET_WIDTH_CONF, None) if spark is not None else None
+    return int(value) if value else RACE_BUCKET_WIDTH
+
+
+def race_bucket(race_id: Column, width: int | None = None) -> Column:
     """Partition bucket of a race id: consecutive ids share a bucket."""
-    return F.floor(race_id / F.lit(width)).cast("long")
+    return F.floor(race_id / F.lit(width or bucket_width())).cast("long")
 
 
 def _batch(df: DataFrame) -> list[Column]:

@@ -79,15 +79,27 @@ class TableFeed(Feed):
         return self.read_all(ds).where(F.col(BATCH_COLUMN) == F.lit(file_date))
 
     def dataset_dates(self, ds: Dataset) -> list[str]:
+        """Batch dates of one raw table.
+
+        A table laid out with one ``file_date=<date>`` folder per batch
+        answers from the folder listing alone; otherwise the distinct
+        values of the one column are computed (a column-pruned scan).
+        """
         if ds.name not in self._dates:
-            rows = (
-                self.spark.read.parquet(self.path(ds))
-                .select(BATCH_COLUMN)
-                .where(F.col(BATCH_COLUMN).isNotNull())
-                .distinct()
-                .collect()
-            )
-            self._dates[ds.name] = sorted(r[0] for r in rows)
+            prefix = f"{BATCH_COLUMN}="
+            folders = [n for n in hadoop_list_dirs(self.spark, self.path(ds)) if n.startswith(prefix)]
+            if folders:
+                dates = [n[len(prefix):] for n in folders]
+            else:
+                rows = (
+                    self.spark.read.parquet(self.path(ds))
+                    .select(BATCH_COLUMN)
+                    .where(F.col(BATCH_COLUMN).isNotNull())
+                    .distinct()
+                    .collect()
+                )
+                dates = [r[0] for r in rows]
+            self._dates[ds.name] = sorted(d for d in dates if _DATE_RE.match(d))
         return self._dates[ds.name]
 
 

@@ -84,6 +84,8 @@ def test_rerunning_a_batch_changes_only_audit_columns(spark, small):
 
 
 def test_upsert_rewrites_only_touched_partitions(spark, small):
+    # Small buckets, so the tiny test tables span several partitions.
+    spark.conf.set("gridlake.raceBucketWidth", "4")
     ld = loader(spark, small)
     dates = ld.feed.dataset_dates(dsets.RESULTS)
     ld.ingest(dsets.RESULTS, dates[0])
@@ -102,11 +104,22 @@ def test_upsert_rewrites_only_touched_partitions(spark, small):
     touched = {f"race_bucket={r[0]}" for r in batch.select("race_bucket").distinct().collect()}
     ld.ingest(dsets.RESULTS, dates[1])
     second = stamps()
+    spark.conf.unset("gridlake.raceBucketWidth")
+    assert len(first) > len(touched)
     for part, files in first.items():
         if part not in touched:
             assert second[part] == files, part
 
 
 def test_delete_drops_emptied_partitions(spark, small):
-    df = tables.delete_low_finishes(spark, small, condition="race_id < 64")
-    assert df.where(F.col("race_id") < 64).count() == 0
+    spark.conf.set("gridlake.raceBucketWidth", "4")
+    try:
+        df = tables.delete_low_finishes(spark, small, condition="race_id < 8")
+        assert df.where(F.col("race_id") < 8).count() == 0
+        files = df.inputFiles()
+    finally:
+        spark.conf.unset("gridlake.raceBucketWidth")
+    table_root = os.path.dirname(os.path.dirname(files[0].replace("file:", "")))
+    folders = set(os.listdir(table_root))
+    assert "race_bucket=0" not in folders and "race_bucket=1" not in folders
+    assert "race_bucket=2" in folders

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridlake.plans.ingest import prepare
 from gridlake.sources import datasets as dsets
 from gridlake.sources.external import declare_raw_tables, raw_table_counts
-from gridlake.sources.feeds import FolderFeed
+from gridlake.sources.feeds import FolderFeed, TableFeed
 from gridlake.sources import readers
 
 CIRCUITS_CSV = (
@@ -123,3 +123,13 @@ def test_external_tables_and_untyped_reads(spark, delivery):
     assert untyped.count() == 3 and untyped.first()[0] == "circuitId"
     inferred = readers.scan_json_inferred(spark, f"{delivery}/*/results.json")
     assert "statusId" in inferred.columns
+
+
+def test_table_feed_lists_batches_of_a_partitioned_raw_table(spark, data_root, tmp_path):
+    src = TableFeed(spark, os.path.join(data_root, "sf0.001"))
+    raw = src.read_all(dsets.RESULTS)
+    raw.write.partitionBy("file_date").parquet(str(tmp_path / "raw_results.parquet"))
+    partitioned = TableFeed(spark, str(tmp_path))
+    assert partitioned.dataset_dates(dsets.RESULTS) == src.dataset_dates(dsets.RESULTS)
+    d = src.dataset_dates(dsets.RESULTS)[1]
+    assert partitioned.read_batch(dsets.RESULTS, d).count() == src.read_batch(dsets.RESULTS, d).count()
