@@ -21,10 +21,17 @@ CROSS_SIDE_LIMIT = 10_000
 
 # ---- filters ------------------------------------------------------------------
 
+RACES_OF_SEASON_SQL = "SELECT * FROM {races} WHERE race_year = :season AND round <= :last_round"
+
+
 def races_of_season(spark: SparkSession, raw_root: str, season: int = 2019, last_round: int = 5) -> DataFrame:
-    """One season's races up to a round (NULL season or round excluded)."""
+    """One season's races up to a round (NULL season or round excluded).
+
+    The caller's values are bound as SQL parameters, never pasted into
+    the statement text.
+    """
     races = rebuild(spark, raw_root).processed("races")
-    return races.where((F.col("race_year") == season) & (F.col("round") <= last_round))
+    return spark.sql(RACES_OF_SEASON_SQL, args={"season": season, "last_round": last_round}, races=races)
 
 
 # ---- circuits and the races they hosted -------------------------------------

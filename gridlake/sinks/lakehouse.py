@@ -105,12 +105,21 @@ class Lakehouse:
 
     # ---- writes -----------------------------------------------------------
 
+    @staticmethod
+    def _cluster(df: DataFrame, partition_by: str | None) -> DataFrame:
+        """Group rows by output partition before a partitioned write.
+
+        A rebalance (not a plain repartition) lets adaptive execution split
+        a partition value holding a large share of the rows over several
+        tasks and merge small ones, so file sizes stay even under skew.
+        """
+        return df.hint("rebalance", partition_by) if partition_by else df
+
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Create or replace a managed table with ``df``."""
-        w = df.write.mode("overwrite").format("parquet")
+        w = self._cluster(df, partition_by).write.mode("overwrite").format("parquet")
         if partition_by:
-            df = df.repartition(F.col(partition_by))
-            w = df.write.mode("overwrite").format("parquet").partitionBy(partition_by)
+            w = w.partitionBy(partition_by)
         w.saveAsTable(self.name(layer, table))
 
     def create_if_absent(self, layer: str, table: str, df: DataFrame, partition_by: str | None) -> bool:
@@ -125,9 +134,7 @@ class Lakehouse:
         """Positional insert, after selecting the target's column order."""
         name = self.name(layer, table)
         target_cols = self.spark.table(name).columns
-        df = df.select(*[F.col(f"`{c}`") for c in target_cols])
-        if partition_by:
-            df = df.repartition(F.col(partition_by))
+        df = self._cluster(df.select(*[F.col(f"`{c}`") for c in target_cols]), partition_by)
         with session_conf(self.spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
             df.write.insertInto(name, overwrite=overwrite)
 

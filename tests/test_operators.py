@@ -9,6 +9,7 @@ from pyspark.sql import Window
 
 from gridlake.operators import changes
 from gridlake.operators.ranking import global_rank, rank_in_group, top_k_with_ties
+from gridlake.plans.marts import dominance, top_trend
 
 
 def rows(df, order):
@@ -113,3 +114,12 @@ def test_skew_safe_ranks_match_a_plain_window(spark):
 def test_top_k_keeps_ties_at_k(spark):
     df = spark.createDataFrame([("a", 9.0), ("b", 8.0), ("c", 8.0), ("d", 1.0)], "n string, v double")
     assert sorted(r.n for r in top_k_with_ties(df, "v", 2).collect()) == ["a", "b", "c"]
+
+
+def test_dominance_keeps_a_group_exactly_at_the_threshold(spark):
+    rows = [(2020, "a", 10)] * 3 + [(2020, "b", 9)] * 2 + [(2019, "c", 1)] * 3 + [(2019, None, 5)] * 3
+    calc = spark.createDataFrame(rows, "race_year int, driver_name string, calculated_points int")
+    out = {r.driver_name: (r.total_races, r.total_points) for r in dominance(calc, "driver_name", 3).collect()}
+    assert out == {"a": (3, 30), "c": (3, 3), None: (3, 15)}
+    trend = top_trend(calc, "driver_name", 3, k=2, newest_first=True).collect()
+    assert [(r.race_year, r.driver_name) for r in trend] == [(2020, "a"), (2019, None)]
