@@ -133,3 +133,18 @@ def test_table_feed_lists_batches_of_a_partitioned_raw_table(spark, data_root, t
     assert partitioned.dataset_dates(dsets.RESULTS) == src.dataset_dates(dsets.RESULTS)
     d = src.dataset_dates(dsets.RESULTS)[1]
     assert partitioned.read_batch(dsets.RESULTS, d).count() == src.read_batch(dsets.RESULTS, d).count()
+
+
+def test_path_and_external_writes(spark, tmp_path):
+    from gridlake.sinks.files import register_location, write_external, write_path
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    write_path(df, str(tmp_path / "p"))
+    with pytest.raises(Exception):
+        write_path(df, str(tmp_path / "p"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS sink_test")
+    write_external(df, "sink_test.ext", str(tmp_path / "ext"))
+    spark.sql("DROP TABLE sink_test.ext")
+    assert spark.read.parquet(str(tmp_path / "ext")).count() == 2
+    register_location(spark, "sink_test.again", str(tmp_path / "ext"))
+    assert spark.table("sink_test.again").count() == 2
