@@ -167,36 +167,3 @@ def top_trend(calc: DataFrame, by: str, min_races: int, k: int, newest_first: bo
     if newest_first:
         return agg.orderBy(F.col("race_year").desc_nulls_last())
     return agg.orderBy(F.col("avg_points").desc_nulls_last())
-
-
-def silver_drivers(raw_drivers_latest: DataFrame, created: Column | None = None) -> DataFrame:
-    """Drivers feed cleaned by name only: snake-case columns and a flat full
-    name, text kept as delivered (the null marker included)."""
-    return raw_drivers_latest.select(
-        F.col("driverId").alias("driver_id"), F.col("driverRef").alias("driver_ref"),
-        "number", "code",
-        F.concat(F.col("name.forename"), F.lit(" "), F.col("name.surname")).alias("name"),
-        "dob", "nationality",
-        (created if created is not None else F.current_timestamp()).alias("ingestion_date"),
-    )
-
-
-def silver_results(raw_results: DataFrame, created: Column | None = None) -> DataFrame:
-    """Results feed renamed to snake case, status kept, every delivered row."""
-    return raw_results.select(
-        F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
-        F.col("driverId").alias("driver_id"), F.col("constructorId").alias("constructor_id"),
-        "number", "grid", "position", F.col("positionText").alias("position_text"),
-        F.col("positionOrder").alias("position_order"), "points", "laps", "time", "milliseconds",
-        F.col("fastestLap").alias("fastest_lap"), "rank",
-        F.col("fastestLapTime").alias("fastest_lap_time"),
-        F.col("fastestLapSpeed").alias("fastest_lap_speed"), "statusId",
-        (created if created is not None else F.current_timestamp()).alias("ingestion_date"),
-    )
-
-
-def driver_wins(silver_drivers_df: DataFrame, silver_results_df: DataFrame) -> DataFrame:
-    """Race wins per driver name (namesakes share a row; no wins, no row)."""
-    wins = silver_results_df.where(F.col("position") == 1).select("driver_id")
-    j = wins.join(silver_drivers_df.select("driver_id", "name"), "driver_id")
-    return j.groupBy("name").agg(F.count(F.lit(1)).alias("number_of_wins"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators.changes import latest_per_group, latest_per_key
 from gridlake.plans import marts
-from gridlake.plans.ingest import DEFAULT_SOURCE, prepare, rebuild_dimension, rebuild_fact
+from gridlake.plans.ingest import DEFAULT_SOURCE, conform, prepare, rebuild_dimension, rebuild_fact
 from gridlake.sources import datasets as dsets
 from gridlake.sources.feeds import Feed
 from gridlake.sources.schemas import BATCH_COLUMN
@@ -85,8 +85,6 @@ class Rebuild:
         """Every delivery of a dimension, conformed, with its batch as
         ``__version``."""
         ds = dsets.BY_NAME[name]
-        from gridlake.plans.ingest import conform
-
         return conform(self.raw(ds), ds, self.data_source, self.now, layout=False).withColumnRenamed(
             BATCH_COLUMN, "__version")
 

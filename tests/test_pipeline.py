@@ -123,3 +123,32 @@ def test_delete_drops_emptied_partitions(spark, small):
     folders = set(os.listdir(table_root))
     assert "race_bucket=0" not in folders and "race_bucket=1" not in folders
     assert "race_bucket=2" in folders
+
+
+def test_distinct_estimates_within_five_percent(spark, small):
+    est = {r.race_year: r for r in analysis.approx_distinct_drivers_per_season(spark, small).collect()}
+    rr = rebuild(spark, small).race_results()
+    exact = rr.groupBy("race_year").agg(F.count_distinct("driver_id").alias("d"),
+                                        F.count_distinct("team").alias("t")).collect()
+    for r in exact:
+        assert abs(est[r.race_year].distinct_drivers - r.d) <= 0.05 * r.d
+        assert abs(est[r.race_year].estimated_teams - r.t) <= 0.05 * r.t
+
+
+def test_lap_time_quantiles_are_lap_times_with_small_rank_error(spark, small):
+    from bisect import bisect_left, bisect_right
+
+    got = {r.race_id: r for r in tables.approx_lap_time_quantiles(spark, small).collect()}
+    laps = rebuild(spark, small).processed("lap_times").where("milliseconds IS NOT NULL")
+    per_race = {r.race_id: sorted(r.ms) for r in
+                laps.groupBy("race_id").agg(F.collect_list("milliseconds").alias("ms")).collect()}
+    assert set(got) == set(per_race)
+    for race, values in per_race.items():
+        n = len(values)
+        row = got[race]
+        assert row.lap_count == n
+        tol = max(1, 0.01 * n)
+        for q, v in ((0.5, row.median_ms), (0.9, row.p90_ms)):
+            assert int(v) in values
+            lo, hi = bisect_left(values, v), bisect_right(values, v)
+            assert lo - tol <= q * n <= hi + tol
