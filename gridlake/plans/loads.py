@@ -193,7 +193,7 @@ class BatchLoader:
         for table, key in (("driver_standings", marts.DRIVER_STANDINGS_KEY),
                            ("constructor_standings", marts.CONSTRUCTOR_STANDINGS_KEY)):
             rows = marts.standings(season_rows, key, skew_safe=False)
-            lake.upsert(PRESENTATION, table, rows, key, "race_year", null_safe=True)
+            lake.upsert(PRESENTATION, table, rows, key, "race_year", null_safe=True, parts=seasons)
 
     # ---- whole batch ------------------------------------------------------
 

@@ -170,13 +170,14 @@ class Lakehouse:
 
     def upsert(self, layer: str, table: str, source: DataFrame, keys: Sequence[str],
                partition_by: str, key_sets_partition: bool = True,
-               null_safe: bool = False) -> list[object]:
+               null_safe: bool = False, parts: Sequence[object] | None = None) -> list[object]:
         """Keyed merge into a partitioned table, creating it on first use.
 
         Only partitions holding incoming rows are read and rewritten.  When
         the key does not determine the partition (a race moving season), the
         partitions of the stored rows being replaced are rewritten as well.
-        Returns the touched partition values.
+        A caller that already knows the incoming rows' partitions passes
+        them as ``parts``.  Returns the touched partition values.
         """
         if self.create_if_absent(layer, table, source, partition_by):
             return self.partition_values(source, partition_by)
@@ -185,11 +186,12 @@ class Lakehouse:
         source = source.persist()
         try:
             target = self.spark.table(self.name(layer, table))
-            touched = source.select(partition_by)
-            if not key_sets_partition:
-                replaced = target.join(source.select(*keys), list(keys), "left_semi")
-                touched = touched.unionByName(replaced.select(partition_by))
-            parts = self.partition_values(touched, partition_by)
+            if parts is None or not key_sets_partition:
+                touched = source.select(partition_by)
+                if not key_sets_partition:
+                    replaced = target.join(source.select(*keys), list(keys), "left_semi")
+                    touched = touched.unionByName(replaced.select(partition_by))
+                parts = self.partition_values(touched, partition_by)
             current = target.where(self.in_partitions(partition_by, parts))
             state = changes.upsert(current, source.select(*target.columns), keys, null_safe)
             self._insert(layer, table, state, overwrite=True, partition_by=partition_by)
