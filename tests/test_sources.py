@@ -148,3 +148,19 @@ def test_path_and_external_writes(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "ext")).count() == 2
     register_location(spark, "sink_test.again", str(tmp_path / "ext"))
     assert spark.table("sink_test.again").count() == 2
+
+
+def test_batch_loader_on_delivered_files(spark, delivery, tmp_path):
+    from gridlake.plans.loads import BatchLoader
+    from gridlake.sinks.lakehouse import Lakehouse
+
+    lake = Lakehouse.create(spark, root=str(tmp_path / "lake"), namespace="feedlake")
+    loaded = BatchLoader(lake, FolderFeed(spark, delivery)).load_batch("2021-03-28")
+    assert sorted(loaded) == sorted(ds.name for ds in dsets.ALL)
+    rr = {r.driver_id: r for r in spark.table("feedlake_presentation.race_results").collect()}
+    assert set(rr) == {1, 2} and rr[1].circuit_location == "Øster" and rr[1].team == "Team Five"
+    standings = spark.table("feedlake_presentation.driver_standings").collect()
+    assert {(r.driver_name, r.total_points, r.wins, r.rank) for r in standings} == {
+        ("Ann  Able", 25.5, 1, 1), (None, 0.0, 0, 2)}
+    calc = spark.table("feedlake_presentation.calculated_race_results").collect()
+    assert [(r.driver_id, r.calculated_points) for r in calc] == [(1, 10)]
