@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import as_bag, diff, duckdb_rows
-from gridlake.jobs import analysis, duckdb_sql, loads, reports, tables
+from gridlake.jobs import analysis, duckdb_sql, history, loads, reports, tables
 from gridlake.jobs.common import loader, rebuild
 from gridlake.plans.loads import PRESENTATION, PROCESSED
 from gridlake.sources import datasets as dsets
@@ -38,6 +38,11 @@ JOBS = {
     "batch_counts": reports.batch_counts,
     "driver_wins": reports.driver_wins,
     "driver_standings": loads.driver_standings,
+    "results_history": history.results_history,
+    "results_change_history": history.results_change_history,
+    "results_as_of_timestamp": history.results_as_of_timestamp,
+    "adopt_results_history": history.adopt_results_history,
+    "season_counts": reports.season_counts,
 }
 
 
