@@ -29,7 +29,7 @@ from gridlake.llm.storage import Scratch
 from gridlake.llm.words import hashed_words, mix
 
 # Text per batch, and training tokens per partition of the count tables.
-BATCH_BYTES, PARTITION_TOKENS = 4_000_000, 1_000_000
+BATCH_BYTES, PARTITION_TOKENS = 16_000_000, 1_000_000
 # Counts above this are not discounted.
 DISCOUNTED = 5
 # Stand-ins for the end of a text, and for its start as a context.
@@ -37,11 +37,14 @@ END, START = np.uint64(1), np.uint64(2)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
+    """Compressed with all first bytes together, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
 def discounts(types: list[int]) -> np.ndarray:
@@ -179,8 +182,7 @@ def _pair_requests(model: Words, parts: int):
                 p = _Pairs(row, model, parts)
                 o = p.pair_order
                 keys = mix(mix(p.words[p.context[o]]) + p.words[p.word[o]])
-                counts, chance = p.counts[o].astype(np.int32), model.probability(p.totals[p.word[o]])
-                chance = np.where(counts > 0, chance, 0)
+                counts, of_word = p.counts[o].astype(np.int32), p.totals[p.word[o]]
                 ends = np.append(0, np.cumsum(p.per_slot))
                 cut = np.searchsorted(p.slot_part, np.arange(parts + 1))
                 for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
@@ -189,37 +191,40 @@ def _pair_requests(model: Words, parts: int):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([k], pa.int32()), pa.array([row["batch"]]),
                              pa.array([p.slot_key[p.slot_order[a:b]].tobytes()]), pa.array([_packed(p.per_slot[a:b])]),
-                             pa.array([keys[s].tobytes()]), pa.array([_packed(counts[s])]), pa.array([_packed(chance[s])])],
-                            ["part", "batch", "slots", "per_slot", "pairs", "counts", "chance"])
+                             pa.array([keys[s].tobytes()]), pa.array([_packed(counts[s])]), pa.array([_packed(of_word[s])])],
+                            ["part", "batch", "slots", "per_slot", "pairs", "counts", "of_word"])
     return ask
 
 
-def _answer_pairs(requests: pa.Table) -> pa.Table:
-    """Totals of all pairs asked for, and what was seen after each context."""
-    r = {name: requests[name].to_pylist() for name in requests.column_names}
-    asked = [np.frombuffer(s, np.uint64) for s in r["slots"]]
-    slots, slot = np.unique(np.concatenate(asked), return_inverse=True)
-    per_slot = np.concatenate([_unpacked(x, "i8") for x in r["per_slot"]])
-    pairs_asked = [np.frombuffer(x, np.uint64) for x in r["pairs"]]
-    pairs, first, place = np.unique(np.concatenate(pairs_asked), return_index=True, return_inverse=True)
-    counts = np.concatenate([_unpacked(x, "i4") for x in r["counts"]])
-    totals = np.zeros(len(pairs), np.int64)
-    np.add.at(totals, place, counts)
-    chance = np.zeros(len(pairs))
-    np.maximum.at(chance, place, np.concatenate([_unpacked(x, "f8") for x in r["chance"]]))
-    owner = np.repeat(slot, per_slot)[first]
-    seen = np.zeros((len(slots), DISCOUNTED), np.int32)
-    low = (totals > 0) & (totals <= DISCOUNTED)
-    np.add.at(seen, (owner[low], totals[low] - 1), 1)
-    covered = np.bincount(owner, weights=chance, minlength=len(slots))
-    cut_slots, cut_pairs = np.cumsum([len(a) for a in asked])[:-1], np.cumsum([len(a) for a in pairs_asked])[:-1]
-    stats = [_by_count(totals)] + [None] * (len(asked) - 1)
-    return pa.table({
-        "batch": requests["batch"], "part": requests["part"],
-        "totals": pa.array([_packed(t) for t in np.split(totals[place], cut_pairs)], pa.binary()),
-        "seen": pa.array([_packed(s) for s in np.split(seen[slot], cut_slots)], pa.binary()),
-        "covered": pa.array([_packed(s) for s in np.split(covered[slot], cut_slots)], pa.binary()),
-        "stats": pa.array(stats, pa.list_(pa.int64()))})
+def _pair_answers(model: Words):
+    def answer(requests: pa.Table) -> pa.Table:
+        """Totals of all pairs asked for, and what was seen after each context."""
+        r = {name: requests[name].to_pylist() for name in requests.column_names}
+        asked = [np.frombuffer(s, np.uint64) for s in r["slots"]]
+        slots, slot = np.unique(np.concatenate(asked), return_inverse=True)
+        per_slot = np.concatenate([_unpacked(x, "i8") for x in r["per_slot"]])
+        pairs_asked = [np.frombuffer(x, np.uint64) for x in r["pairs"]]
+        pairs, first, place = np.unique(np.concatenate(pairs_asked), return_index=True, return_inverse=True)
+        counts = np.concatenate([_unpacked(x, "i4") for x in r["counts"]])
+        totals = np.zeros(len(pairs), np.int64)
+        np.add.at(totals, place, counts)
+        of_word = np.concatenate([_unpacked(x, "i8") for x in r["of_word"]])[first]
+        chance = np.where(totals > 0, model.probability(of_word), 0)
+        owner = np.repeat(slot, per_slot)[first]
+        seen = np.zeros((len(slots), DISCOUNTED), np.int32)
+        low = (totals > 0) & (totals <= DISCOUNTED)
+        np.add.at(seen, (owner[low], totals[low] - 1), 1)
+        covered = np.bincount(owner, weights=chance, minlength=len(slots))
+        cut_slots, cut_pairs = np.cumsum([len(a) for a in asked])[:-1], np.cumsum([len(a) for a in pairs_asked])[:-1]
+        stats = [_by_count(totals)] + [None] * (len(asked) - 1)
+        return pa.table({
+            "batch": requests["batch"], "part": requests["part"],
+            "totals": pa.array([_packed(t) for t in np.split(totals[place], cut_pairs)], pa.binary()),
+            "seen": pa.array([_packed(s) for s in np.split(seen[slot], cut_slots)], pa.binary()),
+            "covered": pa.array([_packed(s) for s in np.split(covered[slot], cut_slots)], pa.binary()),
+            "stats": pa.array(stats, pa.list_(pa.int64()))})
+
+    return answer
 
 
 def _scorer(model: Words, factors: np.ndarray, parts: int):
@@ -277,9 +282,9 @@ def corpus_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", tex
     model = Words(tokens, types, n_docs, by_count)
     asking = batches.join(_answers(words, files, "totals").withColumnRenamed("answers", "word_answers"), "batch")
 
-    request = "part int, batch long, slots binary, per_slot binary, pairs binary, counts binary, chance binary"
+    request = "part int, batch long, slots binary, per_slot binary, pairs binary, counts binary, of_word binary"
     pairs = scratch.keep(asking.mapInArrow(_pair_requests(model, parts), request).groupBy("part").applyInArrow(
-        _answer_pairs, "batch long, part int, totals binary, seen binary, covered binary, stats array<long>"))
+        _pair_answers(model), "batch long, part int, totals binary, seen binary, covered binary, stats array<long>"))
     factors = discounts(_sums(pairs, DISCOUNTED + 1))
     answered = asking.join(_answers(pairs, files, "totals", "seen", "covered").withColumnRenamed(
         "answers", "pair_answers"), "batch")
