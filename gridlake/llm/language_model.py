@@ -29,7 +29,7 @@ from gridlake.llm.storage import Scratch
 from gridlake.llm.words import hashed_words, mix
 
 # Text per batch, and training tokens per partition of the count tables.
-BATCH_BYTES, PARTITION_TOKENS = 8_000_000, 1_000_000
+BATCH_BYTES, PARTITION_TOKENS = 10_000_000, 1_000_000
 # Counts above this are not discounted.
 DISCOUNTED = 5
 # Stand-ins for the end of a text, and for its start as a context.
