@@ -26,7 +26,7 @@ RESULT_COLUMNS = [c for c in processed_columns(dsets.RESULTS) if c != "ingestion
 
 
 def _midnight(d: str) -> _dt.datetime:
-    return _dt.datetime.fromisoformat(d)
+    return _dt.datetime.fromisoformat(d).replace(tzinfo=_dt.timezone.utc)
 
 
 def build_results_history(spark: SparkSession, raw_root: str) -> tuple[Lakehouse, str, str]:
@@ -38,7 +38,7 @@ def build_results_history(spark: SparkSession, raw_root: str) -> tuple[Lakehouse
         .join(F.broadcast(numbering), "file_date").select(*RESULT_COLUMNS, "version")
     hist = H.history_from_batches(rows, dsets.RESULTS.merge_keys, "version")
     versions = H.versions_frame(
-        spark, [(0, _midnight(dates[0]) if dates else _dt.datetime(1970, 1, 1), "CREATE")]
+        spark, [(0, _midnight(dates[0]) if dates else _midnight("1970-01-01"), "CREATE")]
         + [(i + 1, _midnight(d), "MERGE") for i, d in enumerate(dates)])
     lake = open_lake(spark)
     lake.replace(LAYER, "results_history", hist.select(*RESULT_COLUMNS, "valid_from", "valid_to"))

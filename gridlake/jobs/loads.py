@@ -104,7 +104,7 @@ def load_if_present(spark: SparkSession, raw_root: str, dates: Sequence[str] | N
                     data_source: str = DEFAULT_SOURCE) -> DataFrame:
     """Run the scheduled dates in order, loading the batches that exist."""
     ld = loader(spark, raw_root, None, data_source)
-    dates = sorted(dates or weekly_dates())
+    dates = sorted(weekly_dates() if dates is None else dates)
     flags = [(d, load_if_present_one(ld, d)) for d in dates]
     schema = StructType([StructField("file_date", StringType()), StructField("loaded", BooleanType())])
     return spark.createDataFrame(flags, schema)
@@ -119,24 +119,27 @@ def backfill(spark: SparkSession, raw_root: str, dates: Iterable[str] | None = N
     """Apply a list of batch dates in ascending order, skipping missing ones.
 
     Each completed batch is recorded in a log table before the next starts;
-    a restarted backfill skips logged dates, and never applies a date older
-    than one already applied, so an old batch cannot overwrite newer data.
+    a restarted backfill skips loaded dates and looks again for missing ones
+    that are newer than the last applied batch.  A date older than one already
+    applied is never loaded, so an old batch cannot overwrite newer data.
     ``stop_after`` ends the run after that many loaded batches (a planned
     stop); running again with the same list resumes.
     """
     ld = loader(spark, raw_root, lake, data_source)
     lake = ld.lake
-    wanted = sorted(set(dates or weekly_dates()))
+    wanted = sorted(set(weekly_dates() if dates is None else dates))
     log_name = lake.name(PROCESSED, BACKFILL_LOG)
+    latest = F.max_by(F.struct("status", "applied_order"), F.struct(F.col("status") == "loaded", "applied_order"))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {log_name} (file_date string, status string, "
               "applied_order int) USING parquet")
-    done = {r["file_date"]: (r["status"], r["applied_order"]) for r in spark.table(log_name).collect()}
+    entries = spark.table(log_name).groupBy("file_date").agg(latest.alias("entry")).select("file_date", "entry.*")
+    done = {r["file_date"]: (r["status"], r["applied_order"]) for r in entries.collect()}
     applied = [d for d, (s, _) in done.items() if s == "loaded"]
     newest = max(applied) if applied else None
     order = max([o for _, o in done.values() if o is not None], default=0)
     loaded_now = 0
     for d in wanted:
-        if d in done:
+        if d in done and (done[d][0] == "loaded" or newest is not None and d < newest):
             continue
         if newest is not None and d < newest:
             raise RuntimeError(f"batch {d} is older than the applied batch {newest}")
@@ -151,7 +154,8 @@ def backfill(spark: SparkSession, raw_root: str, dates: Iterable[str] | None = N
             entry = (d, "missing", None)
         spark.createDataFrame([entry], "file_date string, status string, applied_order int") \
             .write.insertInto(log_name)
-    return spark.table(log_name).where(F.col("file_date").isin(wanted)).select(
+    entries = spark.table(log_name).groupBy("file_date").agg(latest.alias("entry")).select("file_date", "entry.*")
+    return entries.where(F.col("file_date").isin(wanted)).select(
         "file_date", "status", F.col("applied_order").cast(IntegerType()))
 
 

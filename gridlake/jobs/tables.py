@@ -15,8 +15,6 @@ from gridlake.plans.loads import PROCESSED
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import RACE_BUCKET, processed_columns
 
-# Largest left side the cartesian pairing accepts (a filtered dimension).
-CROSS_SIDE_LIMIT = 10_000
 
 
 # ---- filters ------------------------------------------------------------------
@@ -93,15 +91,11 @@ def circuit_race_cross(spark: SparkSession, raw_root: str, max_circuit_id: int =
                        season: int = 2019) -> DataFrame:
     """Every pairing of a chosen circuit with a race of the season.
 
-    The circuit side is a filtered dimension; its size is checked before it
-    is broadcast, so the pairing never grows beyond that bound times the
-    season's races.
+    The pairing itself is what is asked for, so its size is the product of
+    the two sides.
     """
     c, r = _sides(spark, raw_root, max_circuit_id, season)
-    n = c.count()
-    if n > CROSS_SIDE_LIMIT:
-        raise ValueError(f"{n} circuits exceed the pairing bound {CROSS_SIDE_LIMIT}")
-    pairs = r.crossJoin(F.broadcast(c.select(F.col("circuit_id").alias("c_circuit_id"))))
+    pairs = r.crossJoin(c.select(F.col("circuit_id").alias("c_circuit_id")))
     return pairs.select(F.col("c_circuit_id").alias("circuit_id"), "race_id",
                         F.col("circuit_id").alias("race_circuit_id"))
 
@@ -251,7 +245,7 @@ def driver_day_extracts(spark: SparkSession, raw_root: str) -> list[DataFrame]:
     them, one row per id.
     """
     raw = latest_batch(rebuild(spark, raw_root).raw(dsets.DRIVERS))
-    one = raw.groupBy("driverId").agg(F.min_by(F.struct("dob", "name"), F.col("name.forename")).alias("r"))
+    one = raw.groupBy("driverId").agg(F.min_by(F.struct("dob", "name"), F.struct("name.forename", "name.surname", "dob")).alias("r"))
     top = one.orderBy("driverId").limit(20)
     # Twenty rows: a single ordered window over them is trivial.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("driverId")))

@@ -49,13 +49,20 @@ def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe:
     return cond
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False,
+           batches: tuple[str, Sequence[object]] | None = None) -> DataFrame:
     """Keyed merge: matched target rows are replaced by the source rows,
     unmatched source rows are inserted, all other target rows stay.
 
     With ``null_safe`` a NULL key part matches NULL (for keys that are group
-    values, such as standings), else it never matches.
+    values, such as standings), else it never matches.  ``batches`` names the
+    batch column and the batches in ``source``: stored rows of those batches
+    with a NULL key part are replaced, so that applying a batch again adds
+    none of them twice.
     """
+    if batches:
+        column, values = batches
+        target = delete_where(target, any_null(keys) & F.col(column).isin(list(values)))
     src_keys = source.select(*_cols(keys))
     if null_safe:
         kept = target.join(src_keys, key_match(target, src_keys, keys, True), "left_anti")
@@ -138,6 +145,11 @@ def merge_columns(
     return j.select(*out)
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the smallest by ``order``, whose columns are returned."""
+    return df.groupBy(*_cols(keys)).agg(F.min(F.struct(*_cols(order))).alias("__row")).select(*_cols(keys), "__row.*")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "file_date") -> DataFrame:
     """The state after applying every batch of ``df`` in ``order_col`` order
     as a keyed upsert, computed in one pass.

@@ -129,7 +129,11 @@ def restore_state(history: DataFrame, versions: DataFrame, v: int, keys: Sequenc
     back; present rows stay as they are."""
     now = as_of_version(history, versions, last_version(versions))
     old = as_of_version(history, versions, v)
-    missing = old.join(now.select(*keys), list(keys), "left_anti")
+    present = now.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    missing = old.join(present, same, "left_anti")
     return now.unionByName(missing)
 
 

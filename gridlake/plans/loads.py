@@ -35,6 +35,7 @@ from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import RACE_BUCKET, Dataset
 from gridlake.sources.feeds import Feed
+from gridlake.sources.schemas import BATCH_COLUMN
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
@@ -78,7 +79,7 @@ class BatchLoader:
         if not ds.is_fact:
             self.lake.replace(PROCESSED, ds.name, rows)
         elif self.strategy == "merge":
-            self.lake.upsert(PROCESSED, ds.name, rows, ds.merge_keys, RACE_BUCKET)
+            self.lake.upsert(PROCESSED, ds.name, rows, ds.merge_keys, RACE_BUCKET, batch_column=BATCH_COLUMN)
         else:
             self.replace_races(ds.name, rows)
         return True
@@ -151,7 +152,9 @@ class BatchLoader:
         )
         races, _, drivers, constructors = self._dims()
         scored = marts.scored_results(results_batch, races, drivers, constructors)
-        source = marts.top_ten(scored).drop("file_date")
+        # Repeated dimension ids repeat a result; one row of each key is merged.
+        source = changes.one_per_key(marts.top_ten(scored), ["driver_id", "race_id"], [
+            "race_year", "team_name", "driver_name", "position", "points", "calculated_points"])
         dropped = scored.where(F.col("position").isNull() | (F.col("position") > 10)).select(
             "driver_id", "race_id")
         keys = ["driver_id", "race_id"]
@@ -210,12 +213,14 @@ class BatchLoader:
         # re-reading and re-deduplicating it per step (a batch is small).
         results_batch = self.prepared_batch(dsets.RESULTS, file_date).persist()
         try:
-            if "calculated_race_results" in marts_to_refresh:
-                self.refresh_calculated(results_batch)
             if "race_results" in marts_to_refresh:
                 rows = self.refresh_race_results(results_batch)
-                if "driver_standings" in marts_to_refresh or "constructor_standings" in marts_to_refresh:
-                    self.refresh_standings(rows)
+            if "calculated_race_results" in marts_to_refresh:
+                self.refresh_calculated(results_batch)
+            if {"driver_standings", "constructor_standings"} & set(marts_to_refresh):
+                if "race_results" not in marts_to_refresh:
+                    raise ValueError("standings are computed from race_results; refresh it too")
+                self.refresh_standings(rows)
         finally:
             results_batch.unpersist()
         return loaded

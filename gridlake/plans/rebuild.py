@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.operators.changes import latest_per_group, latest_per_key
+from gridlake.operators.changes import latest_per_group, latest_per_key, one_per_key
 from gridlake.plans import marts
 from gridlake.plans.ingest import DEFAULT_SOURCE, conform, prepare, rebuild_dimension, rebuild_fact
 from gridlake.sources import datasets as dsets
@@ -180,6 +180,7 @@ class Rebuild:
         last_out = F.max(F.when(~F.coalesce(F.col("top"), F.lit(False)), F.col("b"))).over(w)
         run = ev.withColumn("__out", last_out).where(
             F.col("top") & (F.col("__out").isNull() | (F.col("b") > F.col("__out"))))
+        run = one_per_key(run, [*keys, "b"], ["race_year", "team_name", "driver_name", "position", "points"])
         stamp = F.current_date() if self.now is None else F.lit(self.now.date())
         agg = run.groupBy(*keys).agg(
             F.min_by(F.struct("race_year", "team_name", "driver_name"), F.col("b")).alias("first"),

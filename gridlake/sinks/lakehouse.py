@@ -170,17 +170,19 @@ class Lakehouse:
 
     def upsert(self, layer: str, table: str, source: DataFrame, keys: Sequence[str],
                partition_by: str, key_sets_partition: bool = True,
-               null_safe: bool = False, parts: Sequence[object] | None = None) -> list[object]:
+               null_safe: bool = False, parts: Sequence[object] | None = None,
+               batch_column: str | None = None) -> None:
         """Keyed merge into a partitioned table, creating it on first use.
 
         Only partitions holding incoming rows are read and rewritten.  When
         the key does not determine the partition (a race moving season), the
         partitions of the stored rows being replaced are rewritten as well.
         A caller that already knows the incoming rows' partitions passes
-        them as ``parts``.  Returns the touched partition values.
+        them as ``parts``.  With ``batch_column``, stored rows with a NULL key
+        part are replaced when their batch is applied again.
         """
         if self.create_if_absent(layer, table, source, partition_by):
-            return self.partition_values(source, partition_by)
+            return
         # The incoming rows are read by several jobs (touched partitions,
         # the merge); they are an increment, so keep them for this write.
         source = source.persist()
@@ -193,11 +195,14 @@ class Lakehouse:
                     touched = touched.unionByName(replaced.select(partition_by))
                 parts = self.partition_values(touched, partition_by)
             current = target.where(self.in_partitions(partition_by, parts))
-            state = changes.upsert(current, source.select(*target.columns), keys, null_safe)
-            self._insert(layer, table, state, overwrite=True, partition_by=partition_by)
+            batches = (batch_column, self.partition_values(source, batch_column)) if batch_column else None
+            state = changes.upsert(current, source.select(*target.columns), keys, null_safe, batches)
+            if key_sets_partition:  # every touched partition receives rows
+                self._insert(layer, table, state, overwrite=True, partition_by=partition_by)
+            else:
+                self.rewrite_partitions(layer, table, partition_by, parts, state)
         finally:
             source.unpersist()
-        return parts
 
     def rewrite_partitions(self, layer: str, table: str, partition_by: str, parts: Sequence[object],
                            new_state: DataFrame) -> None:

@@ -99,7 +99,9 @@ class TableFeed(Feed):
                     .collect()
                 )
                 dates = [r[0] for r in rows]
-            self._dates[ds.name] = sorted(d for d in dates if _DATE_RE.match(d))
+            if odd := [d for d in dates if not _DATE_RE.match(d)]:
+                raise ValueError(f"{ds.raw_table} holds batches whose date is not yyyy-MM-dd: {sorted(odd)[:5]}")
+            self._dates[ds.name] = sorted(dates)
         return self._dates[ds.name]
 
 
