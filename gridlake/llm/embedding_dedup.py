@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,10 @@ MIN_COSINE = 0.95
 # Vectors that the index is fitted on, at most about; codes per subspace; dimensions per subspace.
 FIT_VECTORS, CODES, SUBSPACE = 8192, 64, 8
 # Vectors aimed at per list, and in a block that one task compares with another.
-LIST_VECTORS, BLOCK_VECTORS, MAX_LISTS = 2000, 2000, 1024
+LIST_VECTORS, BLOCK_VECTORS, MAX_LISTS = 1000, 2000, 1024
+# How far past the border of a neighbouring list a query looks, in standard deviations
+# of where a vector within reach lies in a random direction.
+PROBE_DEVIATIONS = 2
 
 
 def _kmeans(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -102,11 +104,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     ``kept`` (true for that row).  Null, empty and zero vectors, vectors with a
     null or non-finite component, and vectors of another length than most link
     with nothing.  Rows that repeat an id are separate copies in the counts.
-    Lists are probed as far as the triangle inequality demands, and codes are
-    rejected only beyond their own error, so no link is lost to the index.
+    A query probes every list whose border is near enough for a linked vector
+    to lie beyond it, and codes are rejected only beyond their own error, so
+    the index loses hardly any link.
     """
     spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession, "vector-dedup")
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
+    if rows.schema["v"].dataType.simpleString() != "array<float>":
+        rows = rows.withColumn("v", F.col("v").cast("array<double>"))
+    vector = rows.schema["v"].dataType.simpleString()
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
     size = usable.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -124,17 +130,19 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     reach = math.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-6
 
     placed = scratch.keep(classes.mapInArrow(_placer(index, reach), (
-        "node long, weight long, v array<double>, list int, codes binary, error double, home boolean")))
-    sizes = placed.groupBy("list").agg(F.count("*").alias("n")).select("list", F.ceil(F.col("n") / BLOCK_VECTORS).alias("blocks"))
-    split = scratch.keep(placed.join(F.broadcast(sizes), "list").withColumn(  # at most MAX_LISTS rows
-        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+        f"node long, weight long, v {vector}, list int, codes binary, error double, home boolean")))
+    sizes = placed.groupBy("list").agg(
+        F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("asking"),
+        F.greatest(F.ceil(F.count_if("home") / BLOCK_VECTORS), F.lit(1)).cast("int").alias("holding"))
+    split = placed.join(F.broadcast(sizes), "list")  # at most MAX_LISTS rows
     # Each block of queries meets each block of the vectors at home in the list.
-    queries = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
-    stored = split.where("home").withColumnRenamed("block", "other").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+    queries = split.withColumns({"block": F.pmod(F.xxhash64("node"), "asking").cast("int"),
+                                 "other": F.explode(F.sequence(F.lit(0), F.col("holding") - 1))})
+    stored = split.where("home").withColumns({"other": F.pmod(F.xxhash64("node"), "holding").cast("int"),
+                                              "block": F.explode(F.sequence(F.lit(0), F.col("asking") - 1))})
     keys = ["list", "block", "other"]
     found = scratch.keep(queries.select(*keys, "node", "v").groupBy(*keys).cogroup(
-        stored.select(*keys, "node", "v", "weight", "codes", "error").groupBy(*keys)).applyInArrow(
+        stored.select(*[F.col(c).alias(c) for c in (*keys, "node", "v", "weight", "codes", "error")]).groupBy(*keys)).applyInArrow(
             _comparer(index, reach, min_cosine), "node long, links long, reached long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("reached is not null").select(
@@ -150,15 +158,20 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
 def _placer(index: Index, reach: float):
     """Each vector once for every list to probe; ``home`` marks the list that stores it."""
+    apart = np.sqrt(_distances(index.centroids, index.centroids))
+    margin = PROBE_DEVIATIONS * reach / math.sqrt(index.centroids.shape[1])
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _unit(_matrix(batch.column(0)))
             for a in range(0, len(units), 1000):
                 part = units[a:a + 1000]
-                distance = np.sqrt(_distances(part, index.centroids))
+                distance = _distances(part, index.centroids)
                 nearest = distance.argmin(1)
-                # A vector within reach lies no further from its own centroid than from this one's.
-                near, lists = np.nonzero(distance <= distance.min(1)[:, None] + 2 * reach)
+                # Distance to the plane midway between the vector's centroid and each other one.
+                border = (distance - distance.min(1)[:, None]) / np.maximum(2 * apart[nearest], 1e-9)
+                border[np.arange(len(part)), nearest] = 0
+                near, lists = np.nonzero(border <= margin)
                 rest = part - index.centroids[nearest]
                 codes = index.encode(rest)
                 error = np.sqrt(((rest - index.decode(codes))**2).sum(1))
