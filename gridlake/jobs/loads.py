@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 
 from gridlake.jobs.common import loader, open_lake, rebuild
 from gridlake.plans import marts
-from gridlake.plans.ingest import DEFAULT_SOURCE
+from gridlake.plans.ingest import DEFAULT_SOURCE, conform
 from gridlake.plans.loads import MART_TABLES, PRESENTATION, PROCESSED, BatchLoader
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
+from gridlake.sources.readers import scan_format
+from gridlake.sources.schemas import BATCH_COLUMN
 
 # Table names as reported by load checks, in load order.
 LOAD_ORDER = [(PROCESSED, ds.name) for ds in dsets.ALL] + [(PRESENTATION, t) for t in MART_TABLES]
@@ -80,6 +83,53 @@ def load_batch(spark: SparkSession, raw_root: str, data_source: str = DEFAULT_SO
     return table_counts(ld.lake, dates[-1] if dates else None)
 
 
+def load_dated_batch(spark: SparkSession, raw_root: str, dates: Sequence[str] | None = None,
+                     strategies: Sequence[str] = ("merge", "overwrite"),
+                     data_source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Load the given dates (by default every one delivered) one by one, with
+    each write strategy into a lakehouse of its own.
+
+    Returns the row counts of the processed tables, so that the strategies
+    can be compared: they differ only in facts that a later batch left out.
+    """
+    reports = []
+    for strategy in strategies:
+        ld = loader(spark, raw_root, None, data_source, strategy)
+        loaded = sorted(ld.feed.batch_dates() if dates is None else dates)
+        for d in loaded:
+            ld.load_batch(d)
+        counts = table_counts(ld.lake, loaded[-1] if loaded else None)
+        reports.append(counts.where(F.col("table_name").isin([ds.name for ds in dsets.ALL])).select(
+            F.lit(strategy).alias("strategy"), "table_name", "total_rows", F.coalesce("batch_rows", F.lit(0)).alias("batch_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def full_load_undated(spark: SparkSession, delivery: str, data_source: str = DEFAULT_SOURCE,
+                      lake: Lakehouse | None = None) -> DataFrame:
+    """Rebuild every table from one delivery folder without a date.
+
+    This is the first load, before dated batches exist: every delivered row is
+    kept, no table has a ``file_date``, and driver standings are kept by team.
+    Returns each table's row count.
+    """
+    lake = open_lake(spark, lake)
+    undated = F.lit(None).cast("string")
+    for ds in dsets.ALL:
+        raw = scan_format(spark, f"{delivery}/{ds.feed_path}", ds.fmt, ds.schema, ds.reader_options())
+        rows = conform(raw.withColumn(BATCH_COLUMN, undated), ds, data_source).drop(BATCH_COLUMN)
+        lake.replace(PROCESSED, ds.name, rows, ds.partition_by)
+    races, circuits, drivers, teams = (lake.table(PROCESSED, n) for n in ("races", "circuits", "drivers", "constructors"))
+    results = lake.table(PROCESSED, "results").withColumn(BATCH_COLUMN, undated)
+    lake.replace(PRESENTATION, "race_results",
+                 marts.race_results(results, races, circuits, drivers, teams).drop(BATCH_COLUMN), "race_year")
+    lake.replace(PRESENTATION, "calculated_race_results",
+                 marts.calculated_race_results_full(results, races, drivers, teams), "race_year")
+    wide = lake.table(PRESENTATION, "race_results")
+    lake.replace(PRESENTATION, "driver_standings", marts.driver_team_standings(wide), "race_year")
+    lake.replace(PRESENTATION, "constructor_standings", marts.constructor_standings(wide), "race_year")
+    return table_counts(lake, None).select("table_name", F.col("total_rows").alias("row_count"))
+
+
 def weekly_dates(first: str = "2021-03-21", last: str = "2021-06-27") -> list[str]:
     """The weekly delivery schedule between two dates, inclusive."""
     d = _dt.date.fromisoformat(first)

@@ -12,7 +12,7 @@ from gridlake.jobs.common import open_lake, rebuild
 from gridlake.jobs.loads import PARTITIONING, write_rebuild
 from gridlake.plans import marts, sql
 from gridlake.plans.loads import PRESENTATION, PROCESSED
-from gridlake.sinks.lakehouse import Lakehouse
+from gridlake.sinks.lakehouse import LAYERS, Lakehouse
 from gridlake.sources import datasets as dsets
 
 
@@ -104,6 +104,32 @@ def table_inventory(spark: SparkSession, raw_root: str, lake: Lakehouse | None =
     return spark.createDataFrame(entries, schema)
 
 
+def find_tables(spark: SparkSession, lake: Lakehouse, name: str) -> DataFrame:
+    """Tables of any layer with this whole name, in any case, and their row counts."""
+    found = [(layer, t.name.lower()) for layer in LAYERS for t in spark.catalog.listTables(lake.db(layer))
+             if t.name.lower() == name.lower() and not t.isTemporary]
+    if not found:
+        return spark.createDataFrame([], "layer string, table_name string, row_count long")
+    return _union([
+        spark.table(lake.name(layer, table)).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count")
+        for layer, table in found])
+
+
+def table_search(spark: SparkSession, raw_root: str, name: str = "results", lake: Lakehouse | None = None) -> DataFrame:
+    """Find a table by name across the raw, processed and presentation layers.
+
+    Without a lakehouse to search, one is loaded with the tables of that name.
+    """
+    if lake is None:
+        lake = open_lake(spark)
+        rb = rebuild(spark, raw_root)
+        write_rebuild(lake, {k: df for k, df in rb.tables().items() if k[1] == name.lower()})
+        for ds in dsets.ALL:
+            spark.sql(f"CREATE VIEW {lake.name('raw', ds.name)} AS SELECT * FROM parquet.`{rb.feed.path(ds)}`")
+    return find_tables(spark, lake, name)
+
+
 def register_tables(spark: SparkSession, lake: Lakehouse, names: list[str], target_layer: str) -> None:
     """Declare tables over existing processed folders (external tables:
     dropping one leaves its files)."""

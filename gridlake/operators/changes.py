@@ -31,14 +31,24 @@ def any_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key (NULLs grouping together): the first by ``order``.
+def _spread_nulls(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A further window key that deals rows with a NULL key part over many
+    groups; rows with a whole key are not split."""
+    return F.when(any_null(keys), F.xxhash64(*_cols(df.columns)))
+
+
+def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nulls_equal: bool = True) -> DataFrame:
+    """One row per key: the first by ``order``.
 
     A repeatable ``dropDuplicates``: the kept row is decided by the order,
-    not by task scheduling.
+    not by task scheduling.  NULL key parts count as equal; without
+    ``nulls_equal`` they match nothing, so every row with one stays.
     """
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    if nulls_equal:
+        w, stays = Window.partitionBy(*_cols(keys)), F.lit(False)
+    else:
+        w, stays = Window.partitionBy(*_cols(keys), _spread_nulls(df, keys)), any_null(keys)
+    return df.withColumn("__rn", F.row_number().over(w.orderBy(*order))).where((F.col("__rn") == 1) | stays).drop("__rn")
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Column:
@@ -159,7 +169,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "file_da
     match and all survive.  One shuffle on the key replaces one merge per
     batch.
     """
-    w = Window.partitionBy(*_cols(keys))
+    w = Window.partitionBy(*_cols(keys), _spread_nulls(df, keys))
     tagged = df.withColumn("__latest", F.max(F.col(order_col)).over(w))
     return tagged.where(any_null(keys) | (F.col(order_col) == F.col("__latest"))).drop("__latest")
 

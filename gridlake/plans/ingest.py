@@ -24,11 +24,11 @@ DEFAULT_SOURCE = "racing_feed"
 
 
 def dedupe_within_batch(raw: DataFrame, ds: Dataset) -> DataFrame:
-    """Facts: one row per (batch, dedupe key), NULLs grouping together."""
+    """Facts: one row per (batch, dedupe key)."""
     if not ds.dedupe_keys:
         return raw
     order = [F.col(c).asc_nulls_last() for c in ds.dedupe_order]
-    return deduplicate(raw, (BATCH_COLUMN, *ds.dedupe_keys), order)
+    return deduplicate(raw, (BATCH_COLUMN, *ds.dedupe_keys), order, ds.dedupe_nulls)
 
 
 def conform(raw: DataFrame, ds: Dataset, data_source: str = DEFAULT_SOURCE,

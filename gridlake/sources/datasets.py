@@ -70,6 +70,8 @@ class Dataset:
     # rows of a group (ascending, missing values last); the first row wins.
     dedupe_keys: tuple[str, ...] = ()
     dedupe_order: tuple[str, ...] = ()
+    # Whether rows that lack the same key part count as repeats of each other.
+    dedupe_nulls: bool = False
     partition_by: str | None = None
 
     @property
@@ -223,6 +225,7 @@ RESULTS = Dataset(
     merge_keys=("result_id", "race_id"),
     dedupe_keys=("raceId", "driverId"),
     dedupe_order=("resultId", "points"),
+    dedupe_nulls=True,
     partition_by=RACE_BUCKET,
 )
 PIT_STOPS = Dataset(
