@@ -17,6 +17,7 @@ from gridlake.plans.ingest import DEFAULT_SOURCE, conform
 from gridlake.plans.loads import MART_TABLES, PRESENTATION, PROCESSED, BatchLoader
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
+from gridlake.sources.datasets import RACE_BUCKET
 from gridlake.sources.readers import scan_format
 from gridlake.sources.schemas import BATCH_COLUMN
 
@@ -25,8 +26,8 @@ LOAD_ORDER = [(PROCESSED, ds.name) for ds in dsets.ALL] + [(PRESENTATION, t) for
 
 PARTITIONING = {
     **{ds.name: ds.partition_by for ds in dsets.ALL},
-    "race_results": "race_year",
-    "calculated_race_results": "race_year",
+    "race_results": RACE_BUCKET,
+    "calculated_race_results": RACE_BUCKET,
     "driver_standings": "race_year",
     "constructor_standings": "race_year",
 }

@@ -7,7 +7,7 @@ A run of ``load_batch(D)``:
    dimensions replace their table, facts upsert (or, with the overwrite
    strategy, replace whole races) into race-bucket partitions;
 2. ``race_results``: D's results joined to the dimensions as they stand
-   after D, upserted on (driver_id, race_id) into season partitions;
+   after D, upserted on (driver_id, race_id) into race-bucket partitions;
 3. ``calculated_race_results``: a column-level merge of D's top-ten
    finishes, removing keys D corrected out of the top ten;
 4. driver and constructor standings: the seasons D touched are recomputed
@@ -33,7 +33,7 @@ from gridlake.plans import marts
 from gridlake.plans.ingest import DEFAULT_SOURCE, prepare
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
-from gridlake.sources.datasets import RACE_BUCKET, Dataset
+from gridlake.sources.datasets import RACE_BUCKET, Dataset, race_bucket
 from gridlake.sources.feeds import Feed
 from gridlake.sources.schemas import BATCH_COLUMN
 
@@ -126,13 +126,15 @@ class BatchLoader:
         return all(self.lake.exists(PROCESSED, n) for n in names)
 
     def refresh_race_results(self, results_batch: DataFrame) -> DataFrame:
-        """Upsert this batch's wide rows into the season-partitioned mart;
-        returns those rows (the mart's rows written by this batch)."""
+        """Upsert this batch's wide rows into the mart; returns those rows.
+
+        The race id sets the bucket, so stored rows of the same key are found
+        without reading other buckets, also when a race has changed season.
+        """
         races, circuits, drivers, constructors = self._dims()
         rows = marts.race_results(results_batch, races, circuits, drivers, constructors,
-                                  created=_stamp(self.now))
-        self.lake.upsert(PRESENTATION, "race_results", rows, ["driver_id", "race_id"], "race_year",
-                         key_sets_partition=False)
+                                  created=_stamp(self.now)).withColumn(RACE_BUCKET, race_bucket(F.col("race_id")))
+        self.lake.upsert(PRESENTATION, "race_results", rows, ["driver_id", "race_id"], RACE_BUCKET)
         return rows
 
     def refresh_calculated(self, results_batch: DataFrame, run_date: _dt.date | None = None) -> None:
@@ -146,9 +148,8 @@ class BatchLoader:
         name = lake.name(PRESENTATION, "calculated_race_results")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ("
-            + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CALCULATED_SCHEMA.fields
-                        if f.name != "race_year")
-            + ", race_year int) USING parquet PARTITIONED BY (race_year)"
+            + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CALCULATED_SCHEMA.fields)
+            + f", {RACE_BUCKET} bigint) USING parquet PARTITIONED BY ({RACE_BUCKET})"
         )
         races, _, drivers, constructors = self._dims()
         scored = marts.scored_results(results_batch, races, drivers, constructors)
@@ -159,13 +160,10 @@ class BatchLoader:
             "driver_id", "race_id")
         keys = ["driver_id", "race_id"]
         target = spark.table(name)
-        all_keys = source.select(*keys).unionByName(dropped)
-        # Seasons of the incoming rows and of the stored rows they update or
-        # remove, found in one job.
-        touched = source.select("race_year").unionByName(
-            target.join(all_keys, keys, "left_semi").select("race_year"))
-        parts = lake.partition_values(touched, "race_year")
-        current = target.where(lake.in_partitions("race_year", parts))
+        bucket = race_bucket(F.col("race_id")).alias(RACE_BUCKET)
+        # Rows that the batch updates or removes lie in the buckets of its own races.
+        parts = lake.partition_values(results_batch.where("race_id IS NOT NULL"), RACE_BUCKET)
+        current = target.where(lake.in_partitions(RACE_BUCKET, parts))
         merged = changes.merge_columns(
             current.select(*CALCULATED_SCHEMA.fieldNames()),
             source,
@@ -177,15 +175,16 @@ class BatchLoader:
             updated_col="updated_date",
             now=run_date or (self.now.date() if self.now else None),
         )
-        state = merged.join(dropped, keys, "left_anti")
-        lake.rewrite_partitions(PRESENTATION, "calculated_race_results", "race_year", parts, state)
+        state = merged.join(dropped, keys, "left_anti").select("*", bucket)
+        lake.rewrite_partitions(PRESENTATION, "calculated_race_results", RACE_BUCKET, parts, state)
 
     def refresh_standings(self, batch_rows: DataFrame) -> None:
         """Recompute the seasons this batch touched from all their race
         results and upsert both standings tables (groups keyed null-safely).
 
         ``batch_rows`` are the mart rows the batch wrote; their seasons are
-        the touched ones, and become a static partition filter on the mart.
+        the touched ones.  As a literal filter on the mart they let the scan
+        skip the files of other seasons: a bucket holds neighbouring races.
         """
         lake = self.lake
         seasons = lake.partition_values(batch_rows, "race_year")

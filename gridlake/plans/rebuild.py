@@ -30,6 +30,7 @@ from gridlake.operators.changes import latest_per_group, latest_per_key, one_per
 from gridlake.plans import marts
 from gridlake.plans.ingest import DEFAULT_SOURCE, conform, prepare, rebuild_dimension, rebuild_fact
 from gridlake.sources import datasets as dsets
+from gridlake.sources.datasets import RACE_BUCKET, race_bucket
 from gridlake.sources.feeds import Feed
 from gridlake.sources.schemas import BATCH_COLUMN
 
@@ -242,10 +243,12 @@ class Rebuild:
         return self.standings(marts.CONSTRUCTOR_STANDINGS_KEY)
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:
-        """Every table of the processed and presentation layers."""
+        """Every table of the processed and presentation layers, with the
+        bucket column that its files are laid out by."""
+        bucket = race_bucket(F.col("race_id")).alias(RACE_BUCKET)
         out = {("processed", ds.name): self.processed(ds.name, layout=ds.is_fact) for ds in dsets.ALL}
-        out[("presentation", "race_results")] = self.race_results()
-        out[("presentation", "calculated_race_results")] = self.calculated_race_results()
+        out[("presentation", "race_results")] = self.race_results().select("*", bucket)
+        out[("presentation", "calculated_race_results")] = self.calculated_race_results().select("*", bucket)
         out[("presentation", "driver_standings")] = self.driver_standings()
         out[("presentation", "constructor_standings")] = self.constructor_standings()
         return out

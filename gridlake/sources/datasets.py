@@ -26,25 +26,17 @@ from gridlake.sources import schemas
 # about 20 results and 1,500 laps whatever the data size, so the width fixes
 # file sizes: 1,024 races make lap-time partitions of roughly 30 MB, and a
 # weekly increment (new races plus a few corrections) rewrites a handful of
-# them.  The session setting below overrides it.
+# them.  Stored tables are laid out by it, so it is no setting: with another
+# width, an upsert would look for stored rows in the wrong bucket.
 RACE_BUCKET_WIDTH = 1024
-RACE_BUCKET_WIDTH_CONF = "gridlake.raceBucketWidth"
 RACE_BUCKET = "race_bucket"
 
 STAMP_COLUMNS = ("data_source", "file_date", "ingestion_date")
 
 
-def bucket_width() -> int:
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    value = spark.conf.get(RACE_BUCKET_WIDTH_CONF, None) if spark is not None else None
-    return int(value) if value else RACE_BUCKET_WIDTH
-
-
-def race_bucket(race_id: Column, width: int | None = None) -> Column:
+def race_bucket(race_id: Column) -> Column:
     """Partition bucket of a race id: consecutive ids share a bucket."""
-    return F.floor(race_id / F.lit(width or bucket_width())).cast("long")
+    return F.floor(race_id / F.lit(RACE_BUCKET_WIDTH)).cast("long")
 
 
 def _batch(df: DataFrame) -> list[Column]:

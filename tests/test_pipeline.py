@@ -88,42 +88,40 @@ def test_rerunning_a_batch_changes_only_audit_columns(spark, small):
     assert ld.lake.table(PRESENTATION, "race_results").count() > 0
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, small):
+def test_batch_rewrites_only_touched_partitions(spark, small, monkeypatch):
     # Small buckets, so the tiny test tables span several partitions.
-    spark.conf.set("gridlake.raceBucketWidth", "4")
+    monkeypatch.setattr(dsets, "RACE_BUCKET_WIDTH", 4)
     ld = loader(spark, small)
     dates = ld.feed.dataset_dates(dsets.RESULTS)
-    ld.ingest(dsets.RESULTS, dates[0])
-    root = ld.lake.location(PROCESSED, "results")
+    ld.load_batch(dates[0])
+    stored = [(PROCESSED, "results"), (PRESENTATION, "race_results"), (PRESENTATION, "calculated_race_results")]
 
     def stamps():
         out = {}
-        for part in os.listdir(root):
-            p = os.path.join(root, part)
-            if os.path.isdir(p):
-                out[part] = sorted(os.listdir(p))
+        for layer, table in stored:
+            root = ld.lake.location(layer, table)
+            for part in os.listdir(root):
+                if os.path.isdir(os.path.join(root, part)):
+                    out[table, part] = sorted(os.listdir(os.path.join(root, part)))
         return out
 
     first = stamps()
     batch = ld.prepared_batch(dsets.RESULTS, dates[1])
     touched = {f"race_bucket={r[0]}" for r in batch.select("race_bucket").distinct().collect()}
-    ld.ingest(dsets.RESULTS, dates[1])
+    ld.load_batch(dates[1])
     second = stamps()
-    spark.conf.unset("gridlake.raceBucketWidth")
-    assert len(first) > len(touched)
-    for part, files in first.items():
+    for _, table in stored:
+        assert len([part for name, part in first if name == table]) > len(touched)
+    for (table, part), files in first.items():
         if part not in touched:
-            assert second[part] == files, part
+            assert second[table, part] == files, (table, part)
 
 
-def test_delete_drops_emptied_partitions(spark, small):
-    spark.conf.set("gridlake.raceBucketWidth", "4")
-    try:
-        df = tables.delete_low_finishes(spark, small, condition="race_id < 8")
-        assert df.where(F.col("race_id") < 8).count() == 0
-        files = df.inputFiles()
-    finally:
-        spark.conf.unset("gridlake.raceBucketWidth")
+def test_delete_drops_emptied_partitions(spark, small, monkeypatch):
+    monkeypatch.setattr(dsets, "RACE_BUCKET_WIDTH", 4)
+    df = tables.delete_low_finishes(spark, small, condition="race_id < 8")
+    assert df.where(F.col("race_id") < 8).count() == 0
+    files = df.inputFiles()
     table_root = os.path.dirname(os.path.dirname(files[0].replace("file:", "")))
     folders = set(os.listdir(table_root))
     assert "race_bucket=0" not in folders and "race_bucket=1" not in folders
