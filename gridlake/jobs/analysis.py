@@ -18,6 +18,7 @@ from gridlake.jobs.common import open_lake, rebuild
 from gridlake.operators.ranking import rank_in_group
 from gridlake.plans import marts
 from gridlake.plans.loads import PRESENTATION
+from gridlake.session import written_once
 from gridlake.sources.datasets import RESULTS
 
 DRIVER_MIN_RACES = 50
@@ -29,6 +30,11 @@ def _calc(spark: SparkSession, raw_root: str) -> DataFrame:
     return rebuild(spark, raw_root).calculated_race_results()
 
 
+def _scores(spark: SparkSession, raw_root: str, by: str) -> DataFrame:
+    """The calculated points by season, for a job that reads them more than once."""
+    return written_once(_calc(spark, raw_root).select("race_year", by, "calculated_points"), "scores")
+
+
 def _race_results(spark: SparkSession, raw_root: str) -> DataFrame:
     return rebuild(spark, raw_root).race_results()
 
@@ -109,12 +115,12 @@ def team_dominance_rank(spark: SparkSession, raw_root: str, min_races: int = TEA
 
 def top_driver_trend(spark: SparkSession, raw_root: str, k: int = 10,
                      min_races: int = DRIVER_MIN_RACES) -> DataFrame:
-    return marts.top_trend(_calc(spark, raw_root), "driver_name", min_races, k, newest_first=True)
+    return marts.top_trend(_scores(spark, raw_root, "driver_name"), "driver_name", min_races, k, newest_first=True)
 
 
 def top_team_trend(spark: SparkSession, raw_root: str, k: int = 5,
                    min_races: int = TEAM_RANK_MIN_RACES) -> DataFrame:
-    return marts.top_trend(_calc(spark, raw_root), "team_name", min_races, k, newest_first=False)
+    return marts.top_trend(_scores(spark, raw_root, "team_name"), "team_name", min_races, k, newest_first=False)
 
 
 # ---- season views of race results --------------------------------------------
@@ -159,7 +165,7 @@ def touched_seasons(spark: SparkSession, raw_root: str, file_date: str | None =
     return marts.touched_seasons(rb.race_results(), F.lit(file_date))
 
 
-def approx_distinct_drivers_per_season(spark: SparkSession, raw_root: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_drivers_per_season(spark: SparkSession, raw_root: str, rsd: float = 0.01) -> DataFrame:
     """Per season, HyperLogLog++ estimates of distinct drivers and team
     names; mergeable sketches, so partial aggregation before the shuffle."""
     rr = _race_results(spark, raw_root)

@@ -223,7 +223,7 @@ def bootstrap_then_last_batch(spark: SparkSession, raw_root: str, tables: Sequen
                                                   "results")}
         needed_tables |= {(PRESENTATION, t) for t in tables}
         try:
-            write_rebuild(ld.lake, {k: v for k, v in rb.tables().items() if k in needed_tables})
+            write_rebuild(ld.lake, rb.tables(needed_tables))
         finally:
             rb.release()
     if dates:

@@ -4,12 +4,14 @@ SQL silver/gold tables."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gridlake.jobs.common import open_lake, rebuild
-from gridlake.jobs.loads import PARTITIONING, write_rebuild
+from gridlake.jobs.loads import LOAD_ORDER, PARTITIONING, write_rebuild
 from gridlake.plans import marts, sql
 from gridlake.plans.loads import PRESENTATION, PROCESSED
 from gridlake.sinks.lakehouse import LAYERS, Lakehouse
@@ -51,12 +53,12 @@ def season_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     return count_by(tables, "race_year")
 
 
-def loaded_lake(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> Lakehouse:
-    """A lakehouse holding every table after all batches."""
-    lake = open_lake(spark, lake)
+def loaded_lake(spark: SparkSession, raw_root: str, wanted: Collection[tuple[str, str]] | None = None) -> Lakehouse:
+    """A lakehouse holding the ``wanted`` tables, by default all, after all batches."""
+    lake = open_lake(spark)
     rb = rebuild(spark, raw_root, keep=True)
     try:
-        write_rebuild(lake, rb.tables())
+        write_rebuild(lake, rb.tables(wanted))
     finally:
         rb.release()
     return lake
@@ -66,7 +68,7 @@ def presentation_views(spark: SparkSession, raw_root: str, season: int = 2020,
                        lake: Lakehouse | None = None) -> DataFrame:
     """Publish one season of race results as a session view, a global view
     and a catalog view; returns the catalog view's rows."""
-    lake = lake or loaded_lake(spark, raw_root)
+    lake = lake or loaded_lake(spark, raw_root, [(PRESENTATION, "race_results")])
     name = f"race_results_{season}"
     src = lake.name(PRESENTATION, "race_results")
     cols = ", ".join(marts.RACE_RESULTS_COLUMNS)
@@ -124,7 +126,7 @@ def table_search(spark: SparkSession, raw_root: str, name: str = "results", lake
     if lake is None:
         lake = open_lake(spark)
         rb = rebuild(spark, raw_root)
-        write_rebuild(lake, {k: df for k, df in rb.tables().items() if k[1] == name.lower()})
+        write_rebuild(lake, rb.tables([k for k in LOAD_ORDER if k[1] == name.lower()]))
         for ds in dsets.ALL:
             spark.sql(f"CREATE VIEW {lake.name('raw', ds.name)} AS SELECT * FROM parquet.`{rb.feed.path(ds)}`")
     return find_tables(spark, lake, name)
@@ -145,9 +147,9 @@ def register_processed_tables(spark: SparkSession, raw_root: str) -> DataFrame:
     """Register each processed folder as an external table and count it
     through the catalog; dropping and registering again gives the same
     counts."""
-    lake = loaded_lake(spark, raw_root)
-    lake.reset_layer("registered", drop=False)
     names = [ds.name for ds in dsets.ALL]
+    lake = loaded_lake(spark, raw_root, [(PROCESSED, n) for n in names])
+    lake.reset_layer("registered", drop=False)
     register_tables(spark, lake, names, "registered")
     first = {n: spark.table(lake.name("registered", n)).count() for n in names}
     register_tables(spark, lake, names, "registered")

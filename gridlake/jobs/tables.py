@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridlake.jobs.common import open_lake, rebuild
 from gridlake.operators.changes import delete_where, merge_columns, update_where
 from gridlake.operators.ranking import rank_in_group
-from gridlake.plans.ingest import latest_batch
 from gridlake.plans.loads import PROCESSED
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import RACE_BUCKET, processed_columns
@@ -244,7 +243,7 @@ def driver_day_extracts(spark: SparkSession, raw_root: str) -> list[DataFrame]:
     Only the first twenty ids are needed: a distributed take-ordered finds
     them, one row per id.
     """
-    raw = latest_batch(rebuild(spark, raw_root).raw(dsets.DRIVERS))
+    raw = rebuild(spark, raw_root).last_delivery(dsets.DRIVERS)
     one = raw.groupBy("driverId").agg(F.min_by(F.struct("dob", "name"), F.struct("name.forename", "name.surname", "dob")).alias("r"))
     top = one.orderBy("driverId").limit(20)
     # Twenty rows: a single ordered window over them is trivial.

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.session import new_run_folder
+from gridlake.session import written_once
 
 
 def rank_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank",
@@ -40,10 +40,8 @@ def rank_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], nam
     group_order = [F.col(f"`{c}`").asc_nulls_first() for c in by]
     # Written before it is read twice: planned twice, the two reads could draw
     # different range boundaries, and the partition numbers would disagree.
-    path = new_run_folder(df.sparkSession, "ranked")
-    ranged = df.repartitionByRange(n, *group_order, *order).withColumn("__part", F.spark_partition_id())
-    ranged.write.parquet(path)
-    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    ranged = written_once(
+        df.repartitionByRange(n, *group_order, *order).withColumn("__part", F.spark_partition_id()), "ranked")
     local = Window.partitionBy("__part", *[F.col(f"`{c}`") for c in by]).orderBy(*order)
     ranked = ranged.withColumn("__local", F.rank().over(local))
     sizes = ranged.groupBy("__part", *by).agg(F.count(F.lit(1)).alias("__n"))

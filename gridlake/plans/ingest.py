@@ -57,17 +57,3 @@ def rebuild_fact(raw_all: DataFrame, ds: Dataset, data_source: str = DEFAULT_SOU
     """The processed fact table after upserting every batch in date order,
     computed in one pass: latest batch per merge key wins, NULL keys kept."""
     return latest_per_key(prepare(raw_all, ds, data_source, now, layout), ds.merge_keys)
-
-
-def latest_batch(raw_all: DataFrame) -> DataFrame:
-    """Rows of the greatest ``file_date`` (the last full delivery of a
-    dimension).  The maximum is a one-row aggregate joined back on equality."""
-    last = raw_all.agg(F.max(BATCH_COLUMN).alias("__last"))
-    return raw_all.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("__last")).drop("__last")
-
-
-def rebuild_dimension(raw_all: DataFrame, ds: Dataset, data_source: str = DEFAULT_SOURCE,
-                      now: _dt.datetime | None = None) -> DataFrame:
-    """The processed dimension after replacing it batch by batch: the rows
-    of its latest delivery."""
-    return conform(latest_batch(raw_all), ds, data_source, now, layout=False)

@@ -21,14 +21,17 @@ rebuild costs a few shuffles however many batches there are.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.changes import latest_per_group, latest_per_key, one_per_key
 from gridlake.plans import marts
-from gridlake.plans.ingest import DEFAULT_SOURCE, conform, prepare, rebuild_dimension, rebuild_fact
+from gridlake.plans.ingest import DEFAULT_SOURCE, conform, prepare, rebuild_fact
+from gridlake.session import written_once
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import RACE_BUCKET, race_bucket
 from gridlake.sources.feeds import Feed
@@ -71,6 +74,11 @@ class Rebuild:
             df = df.where(F.col(BATCH_COLUMN) <= F.lit(self.through))
         return df
 
+    def last_delivery(self, ds: dsets.Dataset) -> DataFrame:
+        """Raw rows of the newest batch alone: each delivery replaces a dimension."""
+        dates = self.dates(ds)
+        return self.feed.read_batch(ds, dates[-1]) if dates else self.raw(ds).where(F.lit(False))
+
     def dates(self, ds: dsets.Dataset) -> list[str]:
         return [d for d in self.feed.dataset_dates(ds) if self.through is None or d <= self.through]
 
@@ -80,7 +88,7 @@ class Rebuild:
         ds = dsets.BY_NAME[name]
         if ds.is_fact:
             return rebuild_fact(self.raw(ds), ds, self.data_source, self.now, layout)
-        return rebuild_dimension(self.raw(ds), ds, self.data_source, self.now)
+        return conform(self.last_delivery(ds), ds, self.data_source, self.now, layout=False)
 
     def _versioned_dimension(self, name: str) -> DataFrame:
         """Every delivery of a dimension, conformed, with its batch as
@@ -209,6 +217,9 @@ class Rebuild:
         before D and not yet replaced), and every group keeps the values of
         its latest recompute, so groups that later vanish from a season's
         recompute keep their last standing.
+
+        Only those latest recomputes are made: one for most seasons, and one
+        more for each batch after which a group vanished.
         """
         rows = self.race_results_batches()
         keys = ["driver_id", "race_id"]
@@ -217,20 +228,25 @@ class Rebuild:
         day = F.datediff(F.to_date(F.col(BATCH_COLUMN)), F.lit("1970-01-01"))
         nxt = F.min(F.col(BATCH_COLUMN)).over(
             Window.partitionBy(*keys).orderBy(day).rangeBetween(1, Window.unboundedFollowing))
-        valid = rows.withColumn("__until", nxt)
-        touches = rows.select(F.col("race_year").alias("t_year"), F.col(BATCH_COLUMN).alias("t_at")).distinct()
-        # One small row per (season, touching batch): broadcast, and each
-        # mart row meets only the recomputes of its own season.
-        at = valid.join(
-            F.broadcast(touches),
-            valid["race_year"].eqNullSafe(touches["t_year"])
-            & (valid[BATCH_COLUMN] <= touches["t_at"])
-            & (valid["__until"].isNull() | (valid["__until"] > touches["t_at"])),
-        )
-        agg = at.groupBy("t_at", *key).agg(
-            F.sum("points").cast("double").alias("total_points"),
-            F.count_if(F.col("position") == 1).alias("wins"),
-        )
+        # Points and wins that a group holds from one batch until another: far
+        # fewer rows than the mart, since most never change.
+        spans = written_once(
+            rows.withColumn("__until", nxt).groupBy(*key, F.col(BATCH_COLUMN).alias("__from"), "__until").agg(
+                F.sum("points").cast("double").alias("points"),
+                F.count_if(F.col("position") == 1).alias("won")), "standings")
+
+        def holds_at(batch: Column) -> Column:
+            return (batch >= F.col("__from")) & (F.col("__until").isNull() | (batch < F.col("__until")))
+
+        def with_batches(batches: DataFrame, column: str) -> DataFrame:
+            """Each span at each of its season's ``batches`` at which it holds."""
+            by_season = batches.groupBy(F.col("race_year").alias("t_year")).agg(F.collect_set(column).alias("__at"))
+            return spans.join(by_season, F.col("race_year").eqNullSafe(F.col("t_year"))).withColumn(
+                "__at", F.filter("__at", holds_at))
+
+        last = with_batches(spans, "__from").groupBy(*key).agg(F.max(F.array_max("__at")).alias("__last"))
+        agg = with_batches(last, "__last").withColumn("t_at", F.explode("__at")).groupBy("t_at", *key).agg(
+            F.sum("points").alias("total_points"), F.sum("won").alias("wins"))
         w = Window.partitionBy("t_at", "race_year").orderBy(
             F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last())
         ranked = agg.withColumn("rank", F.rank().over(w).cast("int"))
@@ -242,13 +258,15 @@ class Rebuild:
     def constructor_standings(self) -> DataFrame:
         return self.standings(marts.CONSTRUCTOR_STANDINGS_KEY)
 
-    def tables(self) -> dict[tuple[str, str], DataFrame]:
-        """Every table of the processed and presentation layers, with the
-        bucket column that its files are laid out by."""
+    def tables(self, wanted: Collection[tuple[str, str]] | None = None) -> dict[tuple[str, str], DataFrame]:
+        """The ``wanted`` (layer, table) pairs, by default every table of the
+        processed and presentation layers, with the bucket column that their
+        files are laid out by."""
         bucket = race_bucket(F.col("race_id")).alias(RACE_BUCKET)
-        out = {("processed", ds.name): self.processed(ds.name, layout=ds.is_fact) for ds in dsets.ALL}
-        out[("presentation", "race_results")] = self.race_results().select("*", bucket)
-        out[("presentation", "calculated_race_results")] = self.calculated_race_results().select("*", bucket)
-        out[("presentation", "driver_standings")] = self.driver_standings()
-        out[("presentation", "constructor_standings")] = self.constructor_standings()
-        return out
+        builders = {("processed", ds.name): partial(self.processed, ds.name, layout=ds.is_fact) for ds in dsets.ALL} | {
+            ("presentation", "race_results"): lambda: self.race_results().select("*", bucket),
+            ("presentation", "calculated_race_results"): lambda: self.calculated_race_results().select("*", bucket),
+            ("presentation", "driver_standings"): self.driver_standings,
+            ("presentation", "constructor_standings"): self.constructor_standings,
+        }
+        return {k: build() for k, build in builders.items() if wanted is None or k in wanted}

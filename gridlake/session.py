@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,6 +40,17 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written below the shared root and read back.
+
+    For a table that several parts of a plan read: its rows are computed once,
+    every reader sees the same ones, and they outlive a lost executor.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_suffix() -> str:
     """Short random token for names that must not collide within a session."""
     return uuid.uuid4().hex[:10]
