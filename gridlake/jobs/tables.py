@@ -146,7 +146,7 @@ def update_position_points(spark: SparkSession, raw_root: str, base: int = 11) -
     parts = lake.partition_values(table.where(pred), RACE_BUCKET)
     current = table.where(lake.in_partitions(RACE_BUCKET, parts))
     new = update_where(current, pred, {"points": (F.lit(base) - F.col("position")).cast("float")})
-    lake.rewrite_partitions(PROCESSED, "results", RACE_BUCKET, parts, new)
+    lake.overwrite_partitions(PROCESSED, "results", new, RACE_BUCKET)
     return lake.table(PROCESSED, "results", processed_columns(dsets.RESULTS))
 
 

@@ -79,7 +79,7 @@ class BatchLoader:
         if not ds.is_fact:
             self.lake.replace(PROCESSED, ds.name, rows)
         elif self.strategy == "merge":
-            self.lake.upsert(PROCESSED, ds.name, rows, ds.merge_keys, RACE_BUCKET, batch_column=BATCH_COLUMN)
+            self.lake.upsert(PROCESSED, ds.name, rows, ds.merge_keys, RACE_BUCKET, batches=(BATCH_COLUMN, [file_date]))
         else:
             self.replace_races(ds.name, rows)
         return True

@@ -171,15 +171,16 @@ class Lakehouse:
     def upsert(self, layer: str, table: str, source: DataFrame, keys: Sequence[str],
                partition_by: str, key_sets_partition: bool = True,
                null_safe: bool = False, parts: Sequence[object] | None = None,
-               batch_column: str | None = None) -> None:
+               batches: tuple[str, Sequence[object]] | None = None) -> None:
         """Keyed merge into a partitioned table, creating it on first use.
 
         Only partitions holding incoming rows are read and rewritten.  When
         the key does not determine the partition (a race moving season), the
         partitions of the stored rows being replaced are rewritten as well.
         A caller that already knows the incoming rows' partitions passes
-        them as ``parts``.  With ``batch_column``, stored rows with a NULL key
-        part are replaced when their batch is applied again.
+        them as ``parts``.  ``batches`` names the batch column and the batches in
+        ``source``: their stored rows with a NULL key part are replaced when
+        the batch is applied again.
         """
         if self.create_if_absent(layer, table, source, partition_by):
             return
@@ -195,7 +196,6 @@ class Lakehouse:
                     touched = touched.unionByName(replaced.select(partition_by))
                 parts = self.partition_values(touched, partition_by)
             current = target.where(self.in_partitions(partition_by, parts))
-            batches = (batch_column, self.partition_values(source, batch_column)) if batch_column else None
             state = changes.upsert(current, source.select(*target.columns), keys, null_safe, batches)
             if key_sets_partition:  # every touched partition receives rows
                 self._insert(layer, table, state, overwrite=True, partition_by=partition_by)
@@ -208,11 +208,15 @@ class Lakehouse:
                            new_state: DataFrame) -> None:
         """Replace the given partitions with ``new_state`` (rows of those
         partitions only); partitions left without rows are dropped."""
-        kept = set(self.partition_values(new_state, partition_by))
-        # Dynamic overwrite never clears a partition that receives no rows,
-        # so partitions the change empties are dropped explicitly.
-        empty = [p for p in parts if p not in kept]
-        self._insert(layer, table, new_state, overwrite=True, partition_by=partition_by)
+        new_state = new_state.persist()  # computed once for the check and the write
+        try:
+            kept = set(self.partition_values(new_state, partition_by))
+            # Dynamic overwrite never clears a partition that receives no rows,
+            # so partitions the change empties are dropped explicitly.
+            empty = [p for p in parts if p not in kept]
+            self._insert(layer, table, new_state, overwrite=True, partition_by=partition_by)
+        finally:
+            new_state.unpersist()
         self.drop_partitions(layer, table, partition_by, empty)
 
     def drop_partitions(self, layer: str, table: str, partition_by: str, values: Iterable[object]) -> None:
