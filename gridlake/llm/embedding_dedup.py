@@ -1,9 +1,12 @@
 """Near-duplicate vectors by product quantisation.
 
 Every vector lies in the inverted list of its nearest coarse centroid, with its
-residual stored as one code per subspace.  A query looks into all lists that
-can hold a vector close enough, estimates distances by table look-up, and
-confirms what is near on the full vectors in double precision.
+residual stored as one code per subspace.  Of two vectors close enough to link,
+at least one lies within half that distance of the border between their lists,
+whatever the direction in which they differ.  So each vector is a query in all
+lists whose border is that near, and every link is met from one side or both.
+A query estimates distances by table look-up, and confirms what is near on the
+full vectors in double precision.
 """
 
 from __future__ import annotations
@@ -24,9 +27,6 @@ MIN_COSINE = 0.95
 FIT_VECTORS, CODES, SUBSPACE = 8192, 64, 8
 # Vectors aimed at per list, and in a block that one task compares with another.
 LIST_VECTORS, BLOCK_VECTORS, MAX_LISTS = 1000, 2000, 1024
-# How far past the border of a neighbouring list a query looks, in standard deviations
-# of where a vector within reach lies in a random direction.
-PROBE_DEVIATIONS = 2
 
 
 def _kmeans(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -104,9 +104,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     ``kept`` (true for that row).  Null, empty and zero vectors, vectors with a
     null or non-finite component, and vectors of another length than most link
     with nothing.  Rows that repeat an id are separate copies in the counts.
-    A query probes every list whose border is near enough for a linked vector
-    to lie beyond it, and codes are rejected only beyond their own error, so
-    the index loses hardly any link.
+    The lists probed leave out no link, and codes are rejected only beyond
+    their own error, so the result is that of comparing all pairs.
     """
     spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession, "vector-dedup")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
@@ -129,21 +128,24 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     index = Index(fitted, max(1, min(MAX_LISTS, n // LIST_VECTORS)))
     reach = math.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-6
 
+    # Each vector is stored once, and copied only on its way to the lists it probes.
     placed = scratch.keep(classes.mapInArrow(_placer(index, reach), (
-        f"node long, weight long, v {vector}, list int, codes binary, error double, home boolean")))
-    sizes = placed.groupBy("list").agg(
+        f"node long, weight long, v {vector}, home int, probes array<int>, codes binary, error double")))
+    sizes = placed.select("home", F.explode("probes").alias("list")).groupBy("list").agg(
         F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("asking"),
-        F.greatest(F.ceil(F.count_if("home") / BLOCK_VECTORS), F.lit(1)).cast("int").alias("holding"))
-    split = placed.join(F.broadcast(sizes), "list")  # at most MAX_LISTS rows
+        F.greatest(F.ceil(F.count_if(F.col("home") == F.col("list")) / BLOCK_VECTORS), F.lit(1)).cast("int").alias("holding"))
+    sizes = F.broadcast(sizes)  # at most MAX_LISTS rows
     # Each block of queries meets each block of the vectors at home in the list.
-    queries = split.withColumns({"block": F.pmod(F.xxhash64("node"), "asking").cast("int"),
-                                 "other": F.explode(F.sequence(F.lit(0), F.col("holding") - 1))})
-    stored = split.where("home").withColumns({"other": F.pmod(F.xxhash64("node"), "holding").cast("int"),
-                                              "block": F.explode(F.sequence(F.lit(0), F.col("asking") - 1))})
+    queries = placed.select("node", "weight", "v", "home", F.explode("probes").alias("list")).join(sizes, "list").withColumns({
+        "block": F.pmod(F.xxhash64("node"), "asking").cast("int"),
+        "other": F.explode(F.sequence(F.lit(0), F.col("holding") - 1))})
+    stored = placed.withColumn("list", F.col("home")).join(sizes, "list").withColumns({
+        "other": F.pmod(F.xxhash64("node"), "holding").cast("int"),
+        "block": F.explode(F.sequence(F.lit(0), F.col("asking") - 1))})
     keys = ["list", "block", "other"]
-    found = scratch.keep(queries.select(*keys, "node", "v").groupBy(*keys).cogroup(
-        stored.select(*[F.col(c).alias(c) for c in (*keys, "node", "v", "weight", "codes", "error")]).groupBy(*keys)).applyInArrow(
-            _comparer(index, reach, min_cosine), "node long, links long, reached long"))
+    found = scratch.keep(queries.select(*keys, "node", "weight", "v", "home").groupBy(*keys).cogroup(
+        stored.select(*[F.col(c).alias(c) for c in (*keys, "node", "weight", "v", "probes", "codes", "error")])
+        .groupBy(*keys)).applyInArrow(_comparer(index, reach, min_cosine), "node long, links long, reached long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("reached is not null").select(
         F.col("node").alias("a"), F.col("reached").alias("b")), scratch)
@@ -157,9 +159,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
 
 def _placer(index: Index, reach: float):
-    """Each vector once for every list to probe; ``home`` marks the list that stores it."""
+    """Each vector with the list that stores it, ``home``, and all lists to probe, that one included."""
     apart = np.sqrt(_distances(index.centroids, index.centroids))
-    margin = PROBE_DEVIATIONS * reach / math.sqrt(index.centroids.shape[1])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,16 +172,17 @@ def _placer(index: Index, reach: float):
                 # Distance to the plane midway between the vector's centroid and each other one.
                 border = (distance - distance.min(1)[:, None]) / np.maximum(2 * apart[nearest], 1e-9)
                 border[np.arange(len(part)), nearest] = 0
-                near, lists = np.nonzero(border <= margin)
+                near, lists = np.nonzero(border <= reach / 2)
                 rest = part - index.centroids[nearest]
                 codes = index.encode(rest)
                 error = np.sqrt(((rest - index.decode(codes))**2).sum(1))
-                take = pa.array(near + a)
+                begin = np.searchsorted(near, np.arange(len(part) + 1)).astype(np.int32)
+                some = batch.slice(a, len(part))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).take(take), batch.column(2).take(take), batch.column(0).take(take),
-                     pa.array(lists.astype(np.int32)), pa.array([codes[i].tobytes() for i in near], pa.binary()),
-                     pa.array(error[near]), pa.array(lists == nearest[near])],
-                    ["node", "weight", "v", "list", "codes", "error", "home"])
+                    [some.column(1), some.column(2), some.column(0), pa.array(nearest.astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(begin), pa.array(lists.astype(np.int32))),
+                     pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)],
+                    ["node", "weight", "v", "home", "probes", "codes", "error"])
     return place
 
 
@@ -190,7 +192,11 @@ def _comparer(index: Index, reach: float, min_cosine: float):
         if len(queries) and len(stored):
             a, b = (_unit(_matrix(t["v"].combine_chunks())) for t in (queries, stored))
             ids, others = queries["node"].to_numpy(), stored["node"].to_numpy()
-            weight, error = stored["weight"].to_numpy(), stored["error"].to_numpy()
+            own_weight, weight, error = queries["weight"].to_numpy(), stored["weight"].to_numpy(), stored["error"].to_numpy()
+            home, probes = queries["home"].to_numpy(), stored["probes"].combine_chunks()
+            # Whether a stored vector asks in the query's list as well, and counts the link there.
+            asks = np.zeros((len(b), len(index.centroids)), bool)
+            asks[np.repeat(np.arange(len(b)), probes.value_lengths().to_numpy()), probes.flatten().to_numpy()] = True
             codes = np.frombuffer(b"".join(stored["codes"].to_pylist()), np.uint8).reshape(len(b), -1)
             centroid = index.centroids[queries["list"][0].as_py()]
             for k in range(0, len(a), 500):
@@ -204,6 +210,9 @@ def _comparer(index: Index, reach: float, min_cosine: float):
                 linked = near[np.ix_(rows, columns)] & (cosine >= min_cosine)
                 count = linked @ weight[columns]
                 out += [(i, n, None) for i, n in zip(ids[k:k + 500][rows].tolist(), count.tolist()) if n]
+                unasked = linked & ~asks[np.ix_(columns, home[k:k + 500][rows])].T
+                count = own_weight[k:k + 500][rows] @ unasked
+                out += [(i, n, None) for i, n in zip(others[columns].tolist(), count.tolist()) if n]
                 out += [(x, 0, y) for x, y in _spanning(linked, ids[k:k + 500][rows], others[columns])]
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("node", "links", "reached"), columns)})

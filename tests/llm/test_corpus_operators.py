@@ -76,6 +76,22 @@ def test_linked_vectors_match_brute_force(spark):
         k: (0, k, True) for k, _ in odd}
 
 
+def test_many_lists_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LIST_VECTORS", 50)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 70)
+    rng = np.random.default_rng(11)
+    spread = np.array([1.0, 0.8, 0.6] + [0.05] * 13)  # near vectors differ mostly in the directions that part the lists
+    base = rng.normal(size=(1000, 16)) * spread
+    rows = np.concatenate([base, base + rng.normal(size=base.shape) * spread * 0.15, base[:50]]).astype(np.float32)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(
+        vectors, min_cosine=0.995).collect()}
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.995
+    group = reachable(range(len(rows)), np.argwhere(np.triu(near, 1)).tolist())
+    assert found == {k: (int(near[k].sum()) - 1, group[k]) for k in range(len(rows))}
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
