@@ -136,7 +136,7 @@ class _Bins:
         """One step that takes tokens out of ``source``; the fuller bin's gain raises the squared fill."""
         own = np.flatnonzero(self.bin == source)
         own = own[np.argsort(-self.lengths[own], kind="stable")]
-        space = self.free.copy()
+        space = np.where(self.free < self.capacity, self.free, -1)  # emptied bins stay empty
         space[source] = -1
         for x in own:  # move
             left = np.where(space >= self.lengths[x], space, self.capacity + 1)

@@ -130,6 +130,12 @@ def test_local_search_empties_a_bin():
         assert len(set(bins)) <= len(start.free)
 
 
+def test_local_search_empties_several_bins():
+    lengths = np.random.default_rng(0).integers(26, 50, 400)
+    best_fit = len(packing._Bins(lengths, 100).free)
+    assert len(set(packing.pack_items(lengths, 100)[0])) <= best_fit - 2
+
+
 def test_scores_match_a_plain_katz_model(spark, monkeypatch):
     rng = random.Random(9)
     words = [f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(4000)]
