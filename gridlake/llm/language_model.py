@@ -88,8 +88,9 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     part, n = TaskContext.get().partitionId(), 0
     for rows in batches:
         sizes = np.cumsum([0, *(len(t) if t else 0 for t in rows.column(1).to_pylist())])
-        cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] + BATCH_BYTES, BATCH_BYTES)).clip(0, len(rows)))
-        for a, b in zip(cuts[:-1].tolist(), [*cuts[1:-1].tolist(), len(rows)]):
+        inner = np.searchsorted(sizes, np.arange(BATCH_BYTES, sizes[-1], BATCH_BYTES))
+        cuts = np.unique([0, *inner.tolist(), len(rows)]).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:]):
             some = rows.slice(a, b - a)
             words, first = hashed_words(some.column(1))
             words = np.insert(words, first[1:], END)  # each text ends with one

@@ -136,6 +136,12 @@ def test_local_search_empties_several_bins():
     assert len(set(packing.pack_items(lengths, 100)[0])) <= best_fit - 2
 
 
+def test_texts_without_words_are_scored(spark):
+    texts = spark.createDataFrame([(k, None if k % 2 else "") for k in range(6)], "doc_id long, text string").coalesce(1)
+    found = language_model.corpus_scores(texts, F.col("doc_id") == 5).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in found) == [(k, 1, 1, 5) for k in range(6)]
+
+
 def test_scores_match_a_plain_katz_model(spark, monkeypatch):
     rng = random.Random(9)
     words = [f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(4000)]
