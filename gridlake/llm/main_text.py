@@ -4,7 +4,9 @@ Every block of text has a path of tags from the root.  Over a page, each path's
 text length and punctuation per block are added up, smoothed with the
 neighbouring paths, fused, and held against the page's own threshold.  The
 smallest element that holds the chosen paths is the article; what its markup
-names as a menu, notice, advert, form or comment is left out.
+names as a menu, notice, advert, form or comment is left out.  A class, id or
+role only names such a part if the page's main body of text lies elsewhere:
+wrappers around an article often mention a sidebar or header, too.
 """
 
 from __future__ import annotations
@@ -40,6 +42,10 @@ ASIDE_WORDS = frozenset(
     "cookie cookies disqus footer form header login menu modal nav navbar navigation newsletter notice "
     "notification pagination popup promo promoted promotion related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split())
+# Those of them that can name a part with more text than the article itself.
+TALK_WORDS = frozenset("comment comments disqus replies reply respond".split())
+# Such a part wraps the article if it holds the main heading, or less than this share of the text lies outside.
+MIN_OUTSIDE = 0.02
 # Opening one of these closes an open one of the same group, up to the element that holds them.
 _SIBLINGS = ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}, {"option"})
 _HOLDERS = frozenset("ul ol dl table tr tbody thead tfoot select menu".split())
@@ -48,26 +54,61 @@ MIN_SHARE = 0.25
 
 
 class _Element:
-    __slots__ = ("tag", "path", "parent", "aside", "link", "depth")
+    __slots__ = ("tag", "path", "parent", "aside", "words", "link", "depth")
 
-    def __init__(self, tag: str, parent: "_Element | None", aside: bool = False):
+    def __init__(self, tag: str, parent: "_Element | None", aside: bool = False, words: frozenset[str] = frozenset()):
         self.tag, self.parent = tag, parent
         self.path = f"{parent.path}/{tag}" if parent else tag
         self.aside = aside or bool(parent and parent.aside)
+        self.words = words
         self.link = tag == "a" or bool(parent and parent.link)
         self.depth = parent.depth + 1 if parent else 0
 
 
-def _is_aside(tag: str, markup: str, parent: _Element) -> bool:
-    if tag in ASIDE:
-        return True
-    inside = re.search(r"/(?:article|main)(?:/|$)", parent.path) is not None
-    if tag == "header":
-        return not inside
-    if tag in ("html", "body", "article", "main"):
-        return False
+def _in_article(parent: _Element) -> bool:
+    return re.search(r"/(?:article|main)(?:/|$)", parent.path) is not None
+
+
+def _is_aside(tag: str, parent: _Element) -> bool:
+    return tag in ASIDE or tag == "header" and not _in_article(parent)
+
+
+def _aside_words(tag: str, markup: str, parent: _Element) -> frozenset[str]:
+    """The words in an element's markup that may name it as no part of the article."""
+    if tag in ("html", "body", "article", "main", "header"):
+        return frozenset()
     words = {w for hint in _HINT.findall(markup) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", hint).lower())}
-    return bool(words & ASIDE_WORDS) and not (inside and words & ASIDE_WORDS <= {"header"})
+    return frozenset(words & ASIDE_WORDS - ({"header"} if _in_article(parent) else set()))
+
+
+def _without_named_asides(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Blocks outside the elements that are named as asides and don't hold the main body of text.
+
+    Elements of one path and name count together, as an article can be spread over many of them.
+    Where some text is marked up as the article, no element apart from it holds the main body.
+    """
+    for talk in (True, False):
+        held: dict[tuple, int] = defaultdict(int)
+        titled: set[tuple] = set()
+        marked: set[tuple] = set()
+        articles = [_in_article(element) for element, _, _ in blocks]
+        named, total, has_article = [], 0, any(articles)
+        for (element, text, linked), article in zip(blocks, articles):
+            own, size, title = set(), len(text) - min(linked, len(text)), False
+            while element:
+                title |= element.tag == "h1"
+                if element.words and bool(element.words & TALK_WORDS) == talk:
+                    own.add((element.path, element.words))
+                element = element.parent
+            for key in own:
+                held[key] += size
+            titled |= own if title and talk else set()
+            marked |= own if article or not has_article else set()
+            named.append(own)
+            total += size
+        most = (1 - MIN_OUTSIDE if talk else 0.5) * total
+        blocks = [b for b, own in zip(blocks, named) if all(key in marked and (held[key] > most or key in titled) for key in own)]
+    return blocks
 
 
 def _blocks(page: str) -> list[tuple[_Element, str, int]]:
@@ -119,7 +160,7 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             elif not token.endswith("/>") or tag in BLOCK:
-                top = _Element(tag, top, _is_aside(tag, token, top))
+                top = _Element(tag, top, _is_aside(tag, top), _aside_words(tag, token, top))
     flush()
     return out
 
@@ -143,7 +184,7 @@ def _close(top: _Element, tag: str) -> _Element:
 
 def extract(page: str | None) -> str:
     """The article's blocks of text, one to a line; empty if there are none."""
-    blocks = [b for b in _blocks(page or "") if not b[0].aside]
+    blocks = _without_named_asides([b for b in _blocks(page or "") if not b[0].aside])
     if not blocks:
         return ""
     totals: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])

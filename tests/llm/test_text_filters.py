@@ -105,3 +105,26 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert extract(page) == "Head & line\nOne, two.\nThree four; five. A long sentence, to be sure.\nBe."
     assert extract(None) == extract("") == extract("<p></p>") == ""
     assert extract("no markup") == "no markup"
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">', '<div id="page" class="site header-fixed">', '<div class="widget-text">',
+    '<div class="post has-comments">'])
+def test_main_text_stays_in_wrappers_that_mention_an_aside(wrapper):
+    lines = ["A first line, long enough to count as text.", "A second one; it says more, and then ends."]
+    article = "".join(f"<p>{line}</p>" for line in lines)
+    page = f'<body>{wrapper}{article}<div class="sidebar"><p>Read this, too.</p></div></div></body>'
+    assert extract(page) == "\n".join(lines)
+    spread = "".join(f'<div class="widget"><p>{line}</p></div>' for line in lines)
+    assert extract(f"<body>{spread}</body>") == "\n".join(lines)
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    comments = "<p>As a reader, I say a lot, and then some more.</p>" * 9
+    page = f'<body><div><p>The article, which is short, says this.</p></div><div id="comments">{comments}</div></body>'
+    assert extract(page) == "The article, which is short, says this."
+
+
+def test_an_advert_longer_than_the_article_is_left_out():
+    page = '<body><div class="ad">Buy this, and that; and then some more of it.</div><article><h1>Short.</h1></article></body>'
+    assert extract(page) == "Short."
