@@ -9,6 +9,7 @@ but the last return documents with all their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.llm import decontamination, language_id, near_dedup, packing, quality
 from gridlake.llm.storage import Scratch
@@ -26,9 +27,16 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, on five-word shingles."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, on five-word shingles: the one with the smallest id.
+
+    Rows are told apart by a key of their own, as ids can repeat or be null.
+    """
+    rows = Scratch(spark, "groups").keep(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(rows, "__row").select("__row", "component_id")
+    members = groups.join(rows.select("__row", "doc_id"), "__row")
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = members.groupBy("component_id").agg(best.alias("__row")).select("__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

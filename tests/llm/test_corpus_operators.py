@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridlake.llm import embedding_dedup, language_model, near_dedup, packing, token_counts, web_archive
 from gridlake.llm.components import connected_components
 from gridlake.llm.storage import Scratch
@@ -61,6 +62,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_deduplicated_on_their_own(spark):
+    copied, alone, equal = "a b c d e f g h", "one two three four five six", "u v w x y z"
+    rows = [(1, copied), (2, copied), (2, alone), (3, equal), (3, equal), (None, copied), (None, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter([(1, copied), (2, alone), (3, equal), (None, ""), (4, None)])
+
+
 def test_linked_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(8, 16))
