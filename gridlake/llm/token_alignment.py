@@ -24,6 +24,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from gridlake.llm.packing import TextEncoder, read_ranks
 from gridlake.llm.storage import Scratch
 
 # Characters per chunk of a long text, per batch of documents, and remembered by a worker.
-CHUNK_CHARS, BATCH_CHARS, MEMO_CHARS = 32_768, 5_000_000, 20_000_000
+CHUNK_CHARS, BATCH_CHARS, MEMO_CHARS = 32_768, 2_000_000, 10_000_000
 # Neighbouring fragments that one task joins.
 FAN_IN = 16
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -215,11 +216,12 @@ def _align_documents(tokenizers: TokenizerPair):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = tokenizers.aligner(), 0
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            ends = np.cumsum([len(t or "") for t in texts])
-            cuts = np.unique([0, *np.searchsorted(ends, np.arange(BATCH_CHARS, ends[-1], BATCH_CHARS)), len(ids)]) if ids else []
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy())
+            inner = np.searchsorted(ends, np.arange(BATCH_CHARS, ends[-1], BATCH_CHARS)) if len(batch) else []
+            cuts = np.unique([0, *inner, len(batch)]).astype(int).tolist()
             for a, b in zip(cuts[:-1], cuts[1:]):
-                yield _record_batch([_batch_row(number, ids[a:b], aligner.align_texts(texts[a:b]))], _BATCH)
+                ids, texts = (column.slice(a, b - a).to_pylist() for column in batch.columns)
+                yield _record_batch([_batch_row(number, ids, aligner.align_texts(texts))], _BATCH)
                 number += 1
     return align
 
