@@ -4,11 +4,9 @@ whole-stage code generation; none evaluates Python per row."""
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 # The feed writes missing values as this two-character marker.
 NULL_MARKER = "\\N"
@@ -17,22 +15,6 @@ NULL_MARKER = "\\N"
 RACE_START_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
-def null_marker(df: DataFrame, marker: str = NULL_MARKER, columns: Iterable[str] | None = None) -> DataFrame:
-    """Turn the feed's null marker into NULL in string columns.
-
-    Numeric fields holding the marker already read as NULL (PERMISSIVE
-    parsing); the JSON reader ignores ``nullValue``, so strings need this.
-    """
-    wanted = set(columns) if columns is not None else None
-    exprs = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, StringType) and (wanted is None or f.name in wanted):
-            c = F.nullif(c, F.lit(marker)).alias(f.name)
-        exprs.append(c)
-    return df.select(*exprs)
-
-
 def clean_text(c: Column, marker: str = NULL_MARKER) -> Column:
     """One string column with the null marker turned into NULL."""
     return F.nullif(c, F.lit(marker))
@@ -48,71 +30,18 @@ def combine_timestamp(date_col: Column, time_col: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(RACE_START_PATTERN))
 
 
-def concat_strings(*cols: Column) -> Column:
-    """Concatenation that is NULL when any part is NULL."""
-    return F.concat(*cols)
-
-
 def full_name(forename: Column, surname: Column) -> Column:
     """``forename surname`` exactly as delivered; NULL if either part is NULL."""
     return F.concat(forename, F.lit(" "), surname)
 
 
-def upper_case(c: Column) -> Column:
-    return F.upper(c)
-
-
-def struct_field(c: str, name: str) -> Column:
-    return F.col(c).getField(name)
-
-
 def position_points(position: Column, base: int = 11) -> Column:
     """Era-independent score of a finishing position: ``base - position``."""
     return (F.lit(base) - position).cast("int")
 
 
-def case_when(pred: Column, value: Column) -> Column:
-    """``value`` where ``pred`` is true, else NULL."""
-    return F.when(pred, value)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns in one projection, rejecting names the frame lacks.
-
-    Spark's own rename silently ignores unknown names, which hid a misspelt
-    rename in earlier loads; here a typo fails fast.
-    """
-    missing = [k for k in mapping if k not in df.columns]
-    if missing:
-        raise ValueError(f"cannot rename missing columns {missing}; have {df.columns}")
-    return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
-
-
-def stamp_batch(df: DataFrame, data_source: str, file_date: str | Column) -> DataFrame:
-    """Add constant ``data_source`` and the batch ``file_date``."""
-    fd = file_date if isinstance(file_date, Column) else F.lit(file_date)
-    return df.withColumns({"data_source": F.lit(data_source), "file_date": fd})
-
-
 def ingestion_time(now: _dt.datetime | None = None) -> Column:
     """The load time: an injected instant, or the query's current timestamp."""
     if now is None:
         return F.current_timestamp()
     return F.lit(now).cast("timestamp")
-
-
-def stamp_ingestion(df: DataFrame, now: _dt.datetime | None = None, name: str = "ingestion_date") -> DataFrame:
-    return df.withColumn(name, ingestion_time(now))
-
-
-def partition_column_last(df: DataFrame, col: str) -> DataFrame:
-    """Move the partition column to the end, as positional inserts expect."""
-    return df.select(*[c for c in df.columns if c != col], col)
-
-
-def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select ``schema``'s columns in its order, each cast to its declared type.
-
-    Float to int truncates, timestamp to date drops the clock.
-    """
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

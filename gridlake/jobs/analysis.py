@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from gridlake.jobs.common import open_lake, rebuild
 from gridlake.operators.ranking import rank_in_group
-from gridlake.plans import marts
+from gridlake.plans import marts, points, sketches
 from gridlake.plans.loads import PRESENTATION
 from gridlake.session import written_once
-from gridlake.sources.datasets import RESULTS
+from gridlake.sinks.lakehouse import Lakehouse
+from gridlake.sources.datasets import RACES, RESULTS
+from gridlake.sources.schemas import BATCH_COLUMN
 
 DRIVER_MIN_RACES = 50
 TEAM_MIN_RACES = 100
@@ -173,3 +175,34 @@ def approx_distinct_drivers_per_season(spark: SparkSession, raw_root: str, rsd:
         F.approx_count_distinct("driver_id", rsd).cast("double").alias("distinct_drivers"),
         F.approx_count_distinct("team", rsd).cast("double").alias("estimated_teams"),
     )
+
+
+# ---- points over several levels and scorings ---------------------------------
+
+def points_rollup(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Points, wins and races for drivers, teams, seasons and all time, told apart by ``level``."""
+    return points.points_rollup(_race_results(spark, raw_root))
+
+
+def champions_by_scoring(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Who would have won each season under every era's points system."""
+    rb = rebuild(spark, raw_root)
+    return points.champions_by_scoring(rb.processed("results"), rb.processed("races"))
+
+
+# ---- stored summaries ----------------------------------------------------------
+
+DRIVER_SKETCHES = "driver_sketches"
+
+
+def store_driver_sketches(lake: Lakehouse, batch: DataFrame, races: DataFrame) -> None:
+    """Add one batch's summaries, or replace them if the batch comes again."""
+    lake.overwrite_partitions(PRESENTATION, DRIVER_SKETCHES, sketches.driver_sketches(batch, races), BATCH_COLUMN)
+
+
+def season_sketches(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Estimated number of different drivers in every span of seasons, from stored summaries alone."""
+    lake, rb = open_lake(spark, lake), rebuild(spark, raw_root)
+    for d in rb.dates(RESULTS):
+        store_driver_sketches(lake, rb.feed.read_batch(RESULTS, d), rb.raw(RACES))
+    return sketches.drivers_by_span(lake.table(PRESENTATION, DRIVER_SKETCHES))

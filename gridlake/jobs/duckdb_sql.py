@@ -11,7 +11,7 @@ res_batch AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY file_date, raceId, driverId
-            ORDER BY resultId ASC NULLS LAST, points ASC NULLS LAST) AS rn
+            ORDER BY resultId, points, constructorId, number, grid, position, positionText, positionOrder, laps) AS rn
         FROM raw_results)
     WHERE rn = 1
 ),
@@ -563,3 +563,111 @@ BY_JOB.update({
     "load_if_present": LOAD_IF_PRESENT,
     "backfill": BACKFILL,
 })
+
+LATE_BATCH_MERGE = _with("""
+SELECT race_year, team_name, driver_id, driver_name, race_id, position, points, calculated_points FROM calc
+""")
+
+POINTS_ROLLUP = _with("""
+SELECT CASE grouping(race_year, team, driver_id) WHEN 0 THEN 'driver' WHEN 1 THEN 'team' WHEN 3 THEN 'season' ELSE 'all' END AS level,
+    race_year, team, driver_id, sum(points::DOUBLE) AS total_points,
+    count(*) FILTER (WHERE position = 1)::BIGINT AS wins, count(DISTINCT race_id)::BIGINT AS races
+FROM rr GROUP BY ROLLUP (race_year, team, driver_id)
+""")
+
+CHAMPIONS_BY_SCORING = _with("""
+, seasons AS (SELECT raceId AS race_id, min(year) AS race_year FROM races_now GROUP BY raceId),
+best AS (SELECT raceId AS race_id, driverId AS driver_id, min(position) AS position
+    FROM res WHERE driverId IS NOT NULL GROUP BY ALL),
+scorings(scoring, worth) AS (VALUES
+    ('1950', [8, 6, 4, 3, 2]), ('1961', [9, 6, 4, 3, 2, 1]), ('1991', [10, 6, 4, 3, 2, 1]),
+    ('2003', [10, 8, 6, 5, 4, 3, 2, 1]), ('2010', [25, 18, 15, 12, 10, 8, 6, 4, 2, 1]),
+    ('calculated', [10, 9, 8, 7, 6, 5, 4, 3, 2, 1])),
+totals AS (
+    SELECT race_year, scoring, driver_id, sum(coalesce(worth[position], 0))::BIGINT AS total_points,
+        count(*) FILTER (WHERE position = 1)::BIGINT AS wins
+    FROM best JOIN seasons USING (race_id), scorings WHERE race_year IS NOT NULL GROUP BY ALL),
+champions AS (
+    SELECT * FROM totals
+    QUALIFY rank() OVER (PARTITION BY race_year, scoring ORDER BY total_points DESC, wins DESC) = 1)
+SELECT *, count(*) OVER (PARTITION BY race_year, driver_id) = 6 AS always_champion FROM champions
+""")
+
+POSITIONS_LOST_IN_PITS = """
+WITH laps AS (
+    SELECT * FROM raw_lap_times WHERE driverId IS NOT NULL AND lap IS NOT NULL AND milliseconds IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC, milliseconds) = 1),
+crossings AS (
+    SELECT a.raceId, a.driverId, a.lap, sum(b.milliseconds)::BIGINT AS crossed
+    FROM laps a JOIN laps b ON a.raceId = b.raceId AND a.driverId = b.driverId AND b.lap BETWEEN 1 AND a.lap
+    GROUP BY ALL HAVING count(*) = a.lap),
+single_stops AS (
+    SELECT * FROM raw_pit_stops
+    WHERE driverId IS NOT NULL AND lap IS NOT NULL AND milliseconds IS NOT NULL AND stop IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC, milliseconds, lap) = 1),
+stops AS (SELECT raceId, driverId, lap, sum(milliseconds)::BIGINT AS stop_ms FROM single_stops GROUP BY ALL),
+field AS (SELECT *, crossed + coalesce(stop_ms, 0) AS gone FROM crossings LEFT JOIN stops USING (raceId, driverId, lap)),
+placed AS (
+    SELECT f.*,
+        (SELECT 1 + count(*) FROM field o WHERE o.raceId = f.raceId AND o.lap = f.lap AND o.crossed < f.crossed) AS before,
+        (SELECT 1 + count(*) FROM field o WHERE o.raceId = f.raceId AND o.lap = f.lap AND o.gone < f.gone) AS after,
+        (SELECT max(o.crossed) FROM crossings o
+            WHERE o.raceId = f.raceId AND o.driverId <> f.driverId AND o.crossed <= f.gone) AS ahead
+    FROM field f WHERE stop_ms IS NOT NULL)
+SELECT raceId AS race_id, driverId AS driver_id, lap, stop_ms, before AS position_before, after AS position_after,
+    after - before AS positions_lost, gone - ahead AS gap_ahead_ms
+FROM placed
+"""
+
+MALFORMED_ROWS = r"""
+WITH parts AS (
+    SELECT *, regexp_full_match(text, '([^,"]*|"[^"]*")(,([^,"]*|"[^"]*"))*', 's') AS sound,
+        list_transform(regexp_extract_all(',' || text, ',("[^"]*"|[^,"]*)', 1), lambda x: trim(x, '"')) AS f
+    FROM raw_lap_lines),
+checked AS (
+    SELECT *, len(list_filter([f[1], f[2]], lambda x: x NOT IN ('', '\N') AND
+            (NOT regexp_full_match(x, '[+-]?[0-9]+') OR try_cast(x AS BIGINT) IS NULL)))
+        + len(list_filter([f[3], f[4], f[6]], lambda x: x NOT IN ('', '\N') AND
+            (NOT regexp_full_match(x, '[+-]?[0-9]+') OR try_cast(x AS INTEGER) IS NULL))) AS bad
+    FROM parts),
+reasons AS (
+    SELECT *, CASE WHEN NOT sound THEN 'quotes' WHEN len(f) <> 6 THEN 'fields' WHEN bad > 0 THEN 'number' END AS reason FROM checked)
+SELECT lineId AS line_id, file, line, text, file_date, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+DRIVERS_BY_SPAN = """
+WITH seasons AS (SELECT raceId, min(year) AS race_year FROM raw_races GROUP BY raceId HAVING min(year) IS NOT NULL),
+starts AS (SELECT DISTINCT race_year, driverId FROM raw_results JOIN seasons USING (raceId) WHERE driverId IS NOT NULL),
+years AS (SELECT DISTINCT race_year FROM starts)
+SELECT a.race_year AS first_year, b.race_year AS last_year, count(DISTINCT driverId)::DOUBLE AS estimated_drivers
+FROM years a JOIN years b ON a.race_year <= b.race_year JOIN starts s ON s.race_year BETWEEN a.race_year AND b.race_year
+GROUP BY ALL
+"""
+
+MISSING_LAPS = """
+WITH covered AS (SELECT raceId FROM raw_races GROUP BY raceId HAVING min(year) >= 1996),
+due AS (SELECT raceId, min(file_date) AS due_date FROM raw_results JOIN covered USING (raceId) GROUP BY raceId),
+expected AS (
+    SELECT r.raceId, r.driverId, due_date, max(laps) AS expected_laps
+    FROM raw_results r JOIN due d ON r.raceId = d.raceId AND r.file_date = d.due_date
+    WHERE driverId IS NOT NULL GROUP BY ALL HAVING max(laps) > 0),
+came AS (SELECT raceId, driverId, lap, min(file_date) AS came FROM raw_lap_times GROUP BY ALL),
+counted AS (
+    SELECT e.raceId, e.driverId, due_date, expected_laps,
+        count(*) FILTER (WHERE came <= due_date)::INTEGER AS on_time,
+        count(*) FILTER (WHERE came > due_date AND came::DATE <= due_date::DATE + 7)::INTEGER AS late
+    FROM expected e LEFT JOIN came c ON c.raceId = e.raceId AND c.driverId = e.driverId AND c.lap BETWEEN 1 AND expected_laps
+    GROUP BY ALL)
+SELECT raceId AS race_id, driverId AS driver_id, due_date, expected_laps, on_time AS on_time_laps, late AS late_laps,
+    expected_laps - on_time - late AS missing_laps
+FROM counted
+"""
+
+BY_JOB.update({
+    "stream_missing_laps": MISSING_LAPS,
+    "late_batch_merge": LATE_BATCH_MERGE,
+    "points_rollup": POINTS_ROLLUP,
+    "champions_by_scoring": CHAMPIONS_BY_SCORING,
+    "positions_lost_in_pits": POSITIONS_LOST_IN_PITS,
+    "malformed_rows": MALFORMED_ROWS,
+})

@@ -62,7 +62,7 @@ def results_as_of_version(spark: SparkSession, raw_root: str, version: int = 1)
 
 
 def results_as_of_timestamp(spark: SparkSession, raw_root: str,
-                            ts: _dt.datetime = _dt.datetime(2021, 4, 20)) -> DataFrame:
+                            ts: _dt.datetime = _dt.datetime(2021, 4, 20, tzinfo=_dt.timezone.utc)) -> DataFrame:
     _, hist, versions = build_results_history(spark, raw_root)
     return H.as_of_timestamp(spark.table(hist), spark.table(versions), ts)
 
@@ -71,7 +71,7 @@ def _commit(spark: SparkSession, lake: Lakehouse, history: DataFrame, versions:
             version: int, operation: str) -> tuple[DataFrame, DataFrame]:
     """Store a new history state and append its version; the written tables
     cut the lineage between versions."""
-    stamp = versions.agg(F.max("committed_at")).collect()[0][0] + _dt.timedelta(hours=1)
+    stamp = versions.agg(F.max("committed_at")).collect()[0][0].astimezone(_dt.timezone.utc) + _dt.timedelta(hours=1)
     lake.replace(LAYER, "results_history_next", history)
     lake.replace(LAYER, "results_history", spark.table(lake.name(LAYER, "results_history_next")))
     spark.createDataFrame([(version, stamp, operation, True)], H.VERSIONS_SCHEMA) \
@@ -123,5 +123,5 @@ def adopt_results_history(spark: SparkSession, raw_root: str) -> DataFrame:
     adopted = H.start_history(spark.table(lake.name(LAYER, "results")).drop("ingestion_date"))
     lake.replace(LAYER, "results_history", adopted, RACE_BUCKET)
     lake.replace(LAYER, "results_versions",
-                 H.versions_frame(spark, [(0, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), "CONVERT")]))
+                 H.versions_frame(spark, [(0, _dt.datetime.now(_dt.timezone.utc), "CONVERT")]))
     return lake.table(LAYER, "results_history", RESULT_COLUMNS + ["valid_from", "valid_to"])

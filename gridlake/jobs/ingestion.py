@@ -8,9 +8,8 @@ The other jobs here are the alternative write strategies for results.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.jobs.common import loader
 from gridlake.operators.changes import insert_missing
@@ -20,7 +19,8 @@ from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import RACE_BUCKET, processed_columns
 
-log = logging.getLogger(__name__)
+# Rows that each race holds after each results batch that touched it.
+RACE_COUNTS = "results_race_counts"
 
 
 def ingest_dataset(spark: SparkSession, raw_root: str, name: str, data_source: str = DEFAULT_SOURCE,
@@ -31,11 +31,21 @@ def ingest_dataset(spark: SparkSession, raw_root: str, name: str, data_source: s
     for d in ld.feed.dataset_dates(ds):
         ld.ingest(ds, d)
         if ds is dsets.RESULTS:
-            races = ld.lake.table(PROCESSED, name).groupBy("race_id").count()
-            log.info("results after %s: %d races", d, races.count())
+            count_races(ld, d)
     return ld.lake.table(PROCESSED, name, processed_columns(ds))
 
 
+def count_races(ld: BatchLoader, file_date: str) -> None:
+    """Store how many results each race of a batch holds now that the batch is written."""
+    lake, batch = ld.lake, ld.prepared_batch(dsets.RESULTS, file_date)
+    stored = ld.spark.table(lake.name(PROCESSED, "results")).where(
+        lake.in_partitions(RACE_BUCKET, lake.partition_values(batch, RACE_BUCKET)))
+    races = batch.select("race_id").distinct()
+    counts = stored.join(races, stored["race_id"].eqNullSafe(races["race_id"]), "left_semi").groupBy("race_id").agg(
+        F.count("*").alias("row_count")).withColumn("file_date", F.lit(file_date))
+    lake.overwrite_partitions(PROCESSED, RACE_COUNTS, counts, "file_date")
+
+
 def ingest_circuits(spark: SparkSession, raw_root: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
     """Circuits dimension, replaced by each batch; read back by name and path."""
     ld = loader(spark, raw_root, None, data_source)

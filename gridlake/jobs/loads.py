@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from gridlake.jobs.common import loader, open_lake, rebuild
+from gridlake.jobs.common import feed, loader, open_lake, rebuild
 from gridlake.plans import marts
 from gridlake.plans.ingest import DEFAULT_SOURCE, conform
+from gridlake.plans.late import LateBatchLoader
 from gridlake.plans.loads import MART_TABLES, PRESENTATION, PROCESSED, BatchLoader
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import RACE_BUCKET
+from gridlake.sources.lap_lines import LINE_FIELDS, parse_lap_lines
 from gridlake.sources.readers import scan_format
 from gridlake.sources.schemas import BATCH_COLUMN
 
@@ -210,6 +212,42 @@ def backfill(spark: SparkSession, raw_root: str, dates: Iterable[str] | None = N
         "file_date", "status", F.col("applied_order").cast(IntegerType()))
 
 
+def late_batch_merge(spark: SparkSession, raw_root: str, order: Sequence[str] | None = None,
+                     data_source: str = DEFAULT_SOURCE, lake: Lakehouse | None = None) -> DataFrame:
+    """Load the batches in the order of their arrival, by default the newest first.
+
+    After each arrival every table is as if the batches so far had come in date
+    order.  Returns the calculated results without their audit dates.
+    """
+    ld = LateBatchLoader(open_lake(spark, lake), feed(spark, raw_root), data_source)
+    for d in ld.feed.batch_dates()[::-1] if order is None else order:
+        ld.arrive(d)
+    return ld.lake.table(PRESENTATION, "calculated_race_results", marts.CALCULATED_COLUMNS[:-2])
+
+
+QUARANTINE = "quarantine"
+
+
+def malformed_rows(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Load a provider's lap-time lines, and list those that don't fit with the reason.
+
+    Sound lines go to the typed table ``provider_lap_times``, all others with
+    their text to a quarantine table.  Both are counted as stored: a line that is
+    in neither or in both is an error.
+    """
+    lake = open_lake(spark, lake)
+    lake.reset_layer(QUARANTINE, drop=False)
+    delivered = spark.read.parquet(f"{raw_root}/raw_lap_lines.parquet")
+    lines = parse_lap_lines(delivered)
+    lake.replace(PROCESSED, "provider_lap_times", lines.where("reason IS NULL").select(*LINE_FIELDS, "file", "line", "file_date"))
+    lake.replace(QUARANTINE, "lap_lines", lines.where("reason IS NOT NULL").select(
+        F.col("lineId").alias("line_id"), "file", "line", "text", "file_date", "reason"))
+    stored = [lake.count(PROCESSED, "provider_lap_times"), lake.count(QUARANTINE, "lap_lines")]
+    if sum(stored) != delivered.count():
+        raise RuntimeError(f"{delivered.count()} lines were delivered, but {stored[0]} loaded and {stored[1]} set aside")
+    return lake.table(QUARANTINE, "lap_lines")
+
+
 def bootstrap_then_last_batch(spark: SparkSession, raw_root: str, tables: Sequence[str],
                               data_source: str = DEFAULT_SOURCE) -> Lakehouse:
     """Rebuild the lakehouse through the second-to-last batch in one pass,

@@ -5,13 +5,15 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.jobs.common import open_lake, rebuild
-from gridlake.plans import deliveries, forecast, races
+from gridlake.plans import deliveries, forecast, identity, pace, races, rating
 from gridlake.plans.ingest import prepare
 from gridlake.plans.loads import PRESENTATION
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
+from gridlake.sources.lap_lines import parse_lap_lines
 
 QUARANTINE = "quarantine"
 
@@ -86,3 +88,34 @@ def podium_forecast(spark: SparkSession, raw_root: str, lake: Lakehouse | None =
     stored = lake.table(PRESENTATION, "podium_forecast")
     lake.replace(PRESENTATION, "podium_forecast_error", forecast.forecast_error(stored))
     return stored.drop("constant")
+
+
+def positions_lost_in_pits(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What each pit stop cost in positions, and how closely the driver rejoined behind others."""
+    rb = rebuild(spark, raw_root)
+    return pace.positions_lost_in_pits(rb.raw(dsets.PIT_STOPS), rb.raw(dsets.LAP_TIMES))
+
+
+def slow_phases(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Phases of even pace of every race, from the feed's lap times and from another provider's lines."""
+    feed = rebuild(spark, raw_root).raw(dsets.LAP_TIMES).select(
+        F.lit("feed").alias("source"), F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "milliseconds")
+    lines = parse_lap_lines(spark.read.parquet(f"{raw_root}/raw_lap_lines.parquet")).where("reason IS NULL")
+    return pace.slow_phases(feed.union(lines.select(F.lit("provider"), "race_id", "driver_id", "lap", "milliseconds")))
+
+
+def driver_identity(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Which licences belong to the same person, and to which driver, however their names are spelled."""
+    licences = spark.read.parquet(f"{raw_root}/raw_licences.parquet")
+    return identity.driver_identity(licences, rebuild(spark, raw_root).raw(dsets.DRIVERS))
+
+
+def era_rating(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> DataFrame:
+    """All drivers on one scale, from who beat whom in each race.
+
+    The number of rounds until the ratings stopped changing is stored as the
+    table ``era_rating_rounds``.
+    """
+    ratings, rounds = rating.era_rating(rebuild(spark, raw_root).processed("results"))
+    open_lake(spark, lake).replace(PRESENTATION, "era_rating_rounds", spark.createDataFrame([(rounds,)], "rounds int"))
+    return ratings

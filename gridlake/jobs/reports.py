@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from gridlake.jobs.common import open_lake, rebuild
+from gridlake.jobs.common import feed as raw_feed, open_lake, rebuild
 from gridlake.jobs.loads import LOAD_ORDER, PARTITIONING, write_rebuild
 from gridlake.plans import marts, sql
 from gridlake.plans.loads import PRESENTATION, PROCESSED
+from gridlake.sinks.files import register_location
 from gridlake.sinks.lakehouse import LAYERS, Lakehouse
 from gridlake.sources import datasets as dsets
+from gridlake.sources.feeds import TableFeed
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -79,18 +81,15 @@ def presentation_views(spark: SparkSession, raw_root: str, season: int = 2020,
     return spark.table(lake.name(PRESENTATION, name))
 
 
-def table_inventory(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> DataFrame:
+def inventory(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Every table and view of each layer: layer, name, kind (managed,
-    external or view), columns and row count.
+    external or view), columns and row count.  Nothing is written.
 
     The listing is catalog metadata (one entry per table); each row count
     is a distributed count.
     """
-    lake = lake or loaded_lake(spark, raw_root)
-    presentation_views(spark, raw_root, lake=lake)
-    register_tables(spark, lake, ["results"], target_layer="raw")
     entries = []
-    for layer in ("raw", PROCESSED, PRESENTATION):
+    for layer in LAYERS:
         for t in spark.catalog.listTables(lake.db(layer)):
             if t.isTemporary:
                 continue
@@ -106,6 +105,50 @@ def table_inventory(spark: SparkSession, raw_root: str, lake: Lakehouse | None =
     return spark.createDataFrame(entries, schema)
 
 
+def declare_raw(spark: SparkSession, lake: Lakehouse, feed: TableFeed) -> None:
+    """Views of the raw layer over the delivered tables, which stay where they are."""
+    for ds in dsets.ALL:
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {lake.name('raw', ds.name)} AS SELECT * FROM parquet.`{feed.path(ds)}`")
+
+
+def complete_lake(spark: SparkSession, raw_root: str) -> Lakehouse:
+    """A lakehouse with all three layers after all batches."""
+    lake = loaded_lake(spark, raw_root)
+    declare_raw(spark, lake, raw_feed(spark, raw_root))
+    return lake
+
+
+def table_inventory(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> DataFrame:
+    """The inventory of a lakehouse; without one, of all tables after all batches and a season's view."""
+    if lake is None:
+        lake = complete_lake(spark, raw_root)
+        presentation_views(spark, raw_root, lake=lake)
+    return inventory(spark, lake)
+
+
+def reset_layers(spark: SparkSession, raw_root: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Empty the processed and presentation layers before a complete reload.
+
+    Both stay in place, without tables, views or their files; a demo layer goes
+    for good.  The raw layer and all delivered files are untouched.  Returns for
+    each layer the number of tables before and after, and the rows left.
+    Without a lakehouse to reset, one is loaded with all batches.
+    """
+    lake = lake or complete_lake(spark, raw_root)
+
+    def tables() -> dict[str, list[str]]:
+        return {layer: [t.name for t in spark.catalog.listTables(lake.db(layer)) if not t.isTemporary] for layer in LAYERS}
+
+    before = tables()
+    for layer in (PROCESSED, PRESENTATION):
+        lake.reset_layer(layer)
+    spark.sql(f"DROP DATABASE IF EXISTS {lake.db('demo')} CASCADE")
+    after = tables()
+    return spark.createDataFrame(
+        [(layer, len(before[layer]), len(after[layer]), sum(lake.count(layer, t) for t in after[layer])) for layer in LAYERS],
+        "layer string, tables_before long, tables_after long, rows_after long")
+
+
 def find_tables(spark: SparkSession, lake: Lakehouse, name: str) -> DataFrame:
     """Tables of any layer with this whole name, in any case, and their row counts."""
     found = [(layer, t.name.lower()) for layer in LAYERS for t in spark.catalog.listTables(lake.db(layer))
@@ -127,8 +170,7 @@ def table_search(spark: SparkSession, raw_root: str, name: str = "results", lake
         lake = open_lake(spark)
         rb = rebuild(spark, raw_root)
         write_rebuild(lake, rb.tables([k for k in LOAD_ORDER if k[1] == name.lower()]))
-        for ds in dsets.ALL:
-            spark.sql(f"CREATE VIEW {lake.name('raw', ds.name)} AS SELECT * FROM parquet.`{rb.feed.path(ds)}`")
+        declare_raw(spark, lake, rb.feed)
     return find_tables(spark, lake, name)
 
 
@@ -138,9 +180,7 @@ def register_tables(spark: SparkSession, lake: Lakehouse, names: list[str], targ
     for n in names:
         full = lake.name(target_layer, n)
         spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{lake.location(PROCESSED, n)}'")
-        if PARTITIONING.get(n):
-            spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        register_location(spark, full, lake.location(PROCESSED, n), partitioned=bool(PARTITIONING.get(n)))
 
 
 def register_processed_tables(spark: SparkSession, raw_root: str) -> DataFrame:

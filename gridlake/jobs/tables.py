@@ -141,12 +141,8 @@ def update_position_points(spark: SparkSession, raw_root: str, base: int = 11) -
     Only partitions holding a matching row are read and rewritten.
     """
     lake = _results_table(spark, raw_root)
-    table = spark.table(lake.name(PROCESSED, "results"))
-    pred = F.col("position") <= 10
-    parts = lake.partition_values(table.where(pred), RACE_BUCKET)
-    current = table.where(lake.in_partitions(RACE_BUCKET, parts))
-    new = update_where(current, pred, {"points": (F.lit(base) - F.col("position")).cast("float")})
-    lake.overwrite_partitions(PROCESSED, "results", new, RACE_BUCKET)
+    pred, points = F.col("position") <= 10, (F.lit(base) - F.col("position")).cast("float")
+    lake.rewrite_where(PROCESSED, "results", RACE_BUCKET, pred, lambda rows: update_where(rows, pred, {"points": points}))
     return lake.table(PROCESSED, "results", processed_columns(dsets.RESULTS))
 
 
@@ -154,11 +150,8 @@ def delete_low_finishes(spark: SparkSession, raw_root: str, condition: str = "po
     """Delete stored results matching a SQL condition; rows where it is
     NULL stay; partitions left empty are dropped."""
     lake = _results_table(spark, raw_root)
-    table = spark.table(lake.name(PROCESSED, "results"))
     pred = F.expr(condition)
-    parts = lake.partition_values(table.where(pred), RACE_BUCKET)
-    current = table.where(lake.in_partitions(RACE_BUCKET, parts))
-    lake.rewrite_partitions(PROCESSED, "results", RACE_BUCKET, parts, delete_where(current, pred))
+    lake.rewrite_where(PROCESSED, "results", RACE_BUCKET, pred, lambda rows: delete_where(rows, pred))
     return lake.table(PROCESSED, "results", processed_columns(dsets.RESULTS))
 
 

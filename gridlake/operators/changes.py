@@ -122,16 +122,20 @@ def merge_columns(
     A matched row takes the source values of ``update`` (and the update
     stamp); an unmatched source row is inserted with the ``insert`` columns
     (and the create stamp), other columns NULL; target rows without a match
-    stay unchanged.  The result keeps the target's columns and order.
+    stay unchanged.  The result keeps the target's columns and order.  A stored
+    row that several source rows match is an error when the result is read.
     """
     stamp = F.current_date() if now is None else F.lit(now)
     t = target.withColumn("__t", F.lit(True))
-    s = source.select(*_cols(keys), *[F.col(f"`{c}`").alias(f"__s_{c}") for c in source.columns
-                                       if c not in keys]).withColumn("__s", F.lit(True))
+    same_key = Window.partitionBy(*_cols(keys), _spread_nulls(source, keys))
+    s = source.withColumn("__s", F.count("*").over(same_key)).select(
+        *_cols(keys), *[F.col(f"`{c}`").alias(f"__s_{c}") for c in source.columns if c not in keys], "__s")
     # Keys joined by SQL equality; a NULL key matches nothing.
     cond = [t[k] == s[k] for k in keys]
     j = t.join(s, cond, "full_outer")
     matched = F.col("__t").isNotNull() & F.col("__s").isNotNull()
+    repeated = F.raise_error(F.lit(f"several source rows match a stored row on {', '.join(keys)}")).cast("boolean")
+    j = j.where(F.when(matched & (F.col("__s") > 1), repeated).otherwise(True))
     inserted = F.col("__t").isNull()
     out = []
     for f in target.schema.fields:

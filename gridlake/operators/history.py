@@ -101,7 +101,9 @@ def as_of_version(history: DataFrame, versions: DataFrame, v: int) -> DataFrame:
 
 
 def version_at(versions: DataFrame, ts: _dt.datetime) -> int:
-    """The last version committed at or before ``ts``."""
+    """The last version committed at or before ``ts``; a time without a zone means UTC."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=_dt.timezone.utc)
     v = versions.where(F.col("committed_at") <= F.lit(ts)).agg(F.max("version")).collect()[0][0]
     if v is None:
         raise ValueError(f"no version committed by {ts}")

@@ -39,6 +39,8 @@ from gridlake.sources.schemas import BATCH_COLUMN
 
 PROCESSED = "processed"
 PRESENTATION = "presentation"
+# Where the marts' rows lie: the race buckets that hold each season.
+LAYOUT, SEASON_BUCKETS = "layout", "season_buckets"
 
 MART_TABLES = ("race_results", "calculated_race_results", "driver_standings", "constructor_standings")
 
@@ -135,8 +137,27 @@ class BatchLoader:
         rows = marts.race_results(results_batch, races, circuits, drivers, constructors,
                                   created=_stamp(self.now)).withColumn(RACE_BUCKET, race_bucket(F.col("race_id")))
         self.lake.upsert(PRESENTATION, "race_results", rows, ["driver_id", "race_id"], RACE_BUCKET)
+        self.note_buckets(rows)
         return rows
 
+    def note_buckets(self, rows: DataFrame) -> None:
+        """Remember in which buckets of the mart each season lies.
+
+        A mart that was not built batch by batch is looked through once.
+        """
+        lake, pair = self.lake, ["race_year", RACE_BUCKET]
+        lake.reset_layer(LAYOUT, drop=False)
+        if not lake.exists(LAYOUT, SEASON_BUCKETS):
+            rows = self.spark.table(lake.name(PRESENTATION, "race_results"))
+            lake.replace(LAYOUT, SEASON_BUCKETS, rows.select(*pair).distinct())
+            return
+        known, new = self.spark.table(lake.name(LAYOUT, SEASON_BUCKETS)), rows.select(*pair).distinct()
+        lake.append(LAYOUT, SEASON_BUCKETS, new.join(known, changes.key_match(new, known, pair, null_safe=True), "left_anti"))
+
+    def buckets_of(self, seasons: Sequence[object]) -> list[object]:
+        known = self.spark.table(self.lake.name(LAYOUT, SEASON_BUCKETS))
+        return self.lake.partition_values(known.where(self.lake.in_partitions("race_year", seasons)), RACE_BUCKET)
+
     def refresh_calculated(self, results_batch: DataFrame, run_date: _dt.date | None = None) -> None:
         """Column-level merge of the batch's top-ten finishes.
 
@@ -183,15 +204,15 @@ class BatchLoader:
         results and upsert both standings tables (groups keyed null-safely).
 
         ``batch_rows`` are the mart rows the batch wrote; their seasons are
-        the touched ones.  As a literal filter on the mart they let the scan
-        skip the files of other seasons: a bucket holds neighbouring races.
+        the touched ones.  Only the buckets that hold these seasons are listed
+        and read.
         """
         lake = self.lake
         seasons = lake.partition_values(batch_rows, "race_year")
         if not seasons:
             return
-        rr = lake.table(PRESENTATION, "race_results")
-        season_rows = rr.where(lake.in_partitions("race_year", seasons))
+        rr = self.spark.table(lake.name(PRESENTATION, "race_results"))
+        season_rows = rr.where(lake.in_partitions(RACE_BUCKET, self.buckets_of(seasons)) & lake.in_partitions("race_year", seasons))
         for table, key in (("driver_standings", marts.DRIVER_STANDINGS_KEY),
                            ("constructor_standings", marts.CONSTRUCTOR_STANDINGS_KEY)):
             rows = marts.standings(season_rows, key, skew_safe=False)

@@ -17,7 +17,7 @@ Writes never rewrite more than they must:
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,6 +219,24 @@ class Lakehouse:
             new_state.unpersist()
         self.drop_partitions(layer, table, partition_by, empty)
 
+    def rewrite_where(self, layer: str, table: str, partition_by: str, pred: Column,
+                      change: Callable[[DataFrame], DataFrame], at_once: int = 1000) -> None:
+        """Apply ``change`` to every partition that holds a row meeting ``pred``.
+
+        Partitions are taken in order, ``at_once`` at a time, so neither the list
+        of them nor one write grows with the table.
+        """
+        name, done = self.name(layer, table), None
+        while True:
+            hit = self.spark.table(name).where(pred)
+            if done:
+                hit = hit.where(F.col(partition_by) > done[-1] if done[-1] is not None else F.col(partition_by).isNotNull())
+            done = [r[0] for r in hit.select(partition_by).distinct().orderBy(F.col(partition_by).asc_nulls_first()).limit(at_once).collect()]
+            if not done:
+                return
+            self.rewrite_partitions(layer, table, partition_by, done,
+                                    change(self.spark.table(name).where(self.in_partitions(partition_by, done))))
+
     def drop_partitions(self, layer: str, table: str, partition_by: str, values: Iterable[object]) -> None:
         """``ALTER TABLE ... DROP IF EXISTS PARTITION`` for each value."""
         name = self.name(layer, table)

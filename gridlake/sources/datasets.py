@@ -210,13 +210,15 @@ DRIVERS = Dataset(
     _conform_drivers, "dimension",
 )
 # Results: one row per race and driver within a batch, the lowest resultId
-# winning, then the lowest points (a missing value counts as highest).
+# winning, then the lowest points (a missing value counts as highest), then the
+# other columns, so that the choice never depends on chance.
 RESULTS = Dataset(
     "results", "raw_results", "results.json", "json", schemas.RESULTS,
     _conform_results, "fact",
     merge_keys=("result_id", "race_id"),
     dedupe_keys=("raceId", "driverId"),
-    dedupe_order=("resultId", "points"),
+    dedupe_order=("resultId", "points", *(c for c in schemas.RESULTS.fieldNames()
+                                          if c not in ("resultId", "raceId", "driverId", "points"))),
     dedupe_nulls=True,
     partition_by=RACE_BUCKET,
 )

@@ -2,40 +2,17 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gridlake.functions import columns as C
 
 
-def test_rename_rejects_unknown_columns(spark):
-    df = spark.createDataFrame([(1, "a")], "raceId long, name string")
-    assert C.rename_columns(df, {"raceId": "race_id"}).columns == ["race_id", "name"]
-    with pytest.raises(ValueError):
-        C.rename_columns(df, {"raceid": "race_id"})
-
-
 def test_concat_is_null_when_a_part_is_null(spark):
     df = spark.createDataFrame([("Ann", "Able"), ("Bo", None)], "f string, s string")
     got = [r[0] for r in df.select(C.full_name(F.col("f"), F.col("s"))).collect()]
     assert got == ["Ann Able", None]
 
 
-def test_null_marker_only_touches_text(spark):
-    df = spark.createDataFrame([("\\N", 1, "x")], "a string, b int, c string")
-    assert tuple(C.null_marker(df).first()) == (None, 1, "x")
-
-
-def test_cast_to_schema_truncates_and_orders(spark):
-    df = spark.createDataFrame([(5.9, "z")], "points double, name string")
-    schema = StructType([StructField("name", StringType()), StructField("points", IntegerType())])
-    assert tuple(C.cast_to_schema(df, schema).first()) == ("z", 5)
-
-
-def test_position_points_and_stamps(spark):
+def test_position_points(spark):
     df = spark.createDataFrame([(1,), (10,), (None,)], "position int")
     assert [r[0] for r in df.select(C.position_points(F.col("position"))).collect()] == [10, 1, None]
-    stamped = C.stamp_batch(df, "feed", "2021-03-28")
-    assert stamped.select("data_source", "file_date").distinct().collect()[0] == ("feed", "2021-03-28")
-    assert C.partition_column_last(stamped, "position").columns[-1] == "position"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import as_bag, diff, duckdb_rows
-from gridlake.jobs import analysis, duckdb_sql, history, loads, reports, tables
+from gridlake.jobs import analysis, duckdb_sql, history, loads, races, reports, tables
 from gridlake.jobs.common import loader, rebuild
 from gridlake.plans.loads import PRESENTATION, PROCESSED
 from gridlake.sources import datasets as dsets
@@ -43,6 +43,11 @@ JOBS = {
     "results_as_of_timestamp": history.results_as_of_timestamp,
     "adopt_results_history": history.adopt_results_history,
     "season_counts": reports.season_counts,
+    "points_rollup": analysis.points_rollup,
+    "champions_by_scoring": analysis.champions_by_scoring,
+    "positions_lost_in_pits": races.positions_lost_in_pits,
+    "malformed_rows": loads.malformed_rows,
+    "circuits_with_races": tables.circuits_with_races,
 }
 
 
