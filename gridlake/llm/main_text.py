@@ -14,12 +14,15 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|</?[a-zA-Z][^>]*>|[^<]+|<", re.S)
+# What is left to tell apart once no tag can end any more.
+_REST = re.compile(r"<!--.*|[^<]+|<", re.S)
 _NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
@@ -49,28 +52,51 @@ MIN_OUTSIDE = 0.02
 # Opening one of these closes an open one of the same group, up to the element that holds them.
 _SIBLINGS = ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}, {"option"})
 _HOLDERS = frozenset("ul ol dl table tr tbody thead tfoot select menu".split())
+# Elements nested deeper than this are taken for siblings, as browsers do.
+MAX_DEPTH = 500
 # A path counts as content from this share of the page's best fused score on.
 MIN_SHARE = 0.25
 
 
+class _Path:
+    """A tag path; elements with the same path share it."""
+
+    __slots__ = ("below",)
+
+    def __init__(self):
+        self.below: dict[str, _Path] = {}
+
+    def to(self, tag: str) -> "_Path":
+        if tag not in self.below:
+            self.below[tag] = _Path()
+        return self.below[tag]
+
+
 class _Element:
-    __slots__ = ("tag", "path", "parent", "aside", "words", "link", "depth")
+    __slots__ = ("tag", "path", "parent", "aside", "words", "link", "depth", "in_article")
 
     def __init__(self, tag: str, parent: "_Element | None", aside: bool = False, words: frozenset[str] = frozenset()):
         self.tag, self.parent = tag, parent
-        self.path = f"{parent.path}/{tag}" if parent else tag
+        self.path = parent.path.to(tag) if parent else _Path()
         self.aside = aside or bool(parent and parent.aside)
         self.words = words
         self.link = tag == "a" or bool(parent and parent.link)
         self.depth = parent.depth + 1 if parent else 0
+        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
 
 
-def _in_article(parent: _Element) -> bool:
-    return re.search(r"/(?:article|main)(?:/|$)", parent.path) is not None
+def _from_the_root(elements: Iterable[_Element]) -> list[_Element]:
+    """These elements and all that hold them, each once and after its parent."""
+    found: dict[int, _Element] = {}
+    for element in elements:
+        while element and id(element) not in found:
+            found[id(element)] = element
+            element = element.parent
+    return sorted(found.values(), key=lambda e: e.depth)
 
 
 def _is_aside(tag: str, parent: _Element) -> bool:
-    return tag in ASIDE or tag == "header" and not _in_article(parent)
+    return tag in ASIDE or tag == "header" and not parent.in_article
 
 
 def _aside_words(tag: str, markup: str, parent: _Element) -> frozenset[str]:
@@ -78,7 +104,7 @@ def _aside_words(tag: str, markup: str, parent: _Element) -> frozenset[str]:
     if tag in ("html", "body", "article", "main", "header"):
         return frozenset()
     words = {w for hint in _HINT.findall(markup) for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", hint).lower())}
-    return frozenset(words & ASIDE_WORDS - ({"header"} if _in_article(parent) else set()))
+    return frozenset(words & ASIDE_WORDS - ({"header"} if parent.in_article else set()))
 
 
 def _without_named_asides(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
@@ -91,23 +117,25 @@ def _without_named_asides(blocks: list[tuple[_Element, str, int]]) -> list[tuple
         held: dict[tuple, int] = defaultdict(int)
         titled: set[tuple] = set()
         marked: set[tuple] = set()
-        articles = [_in_article(element) for element, _, _ in blocks]
-        named, total, has_article = [], 0, any(articles)
-        for (element, text, linked), article in zip(blocks, articles):
-            own, size, title = set(), len(text) - min(linked, len(text)), False
-            while element:
-                title |= element.tag == "h1"
-                if element.words and bool(element.words & TALK_WORDS) == talk:
-                    own.add((element.path, element.words))
-                element = element.parent
+        # The named elements around each element, and whether it is in a main heading.
+        around: dict[int, tuple[frozenset, bool]] = {id(None): (frozenset(), False)}
+        for element in _from_the_root(element for element, _, _ in blocks):
+            own, title = around[id(element.parent)]
+            if element.words and bool(element.words & TALK_WORDS) == talk:
+                own = own | {(element.path, element.words)}
+            around[id(element)] = own, title or element.tag == "h1"
+        total, has_article = 0, any(element.in_article for element, _, _ in blocks)
+        for element, text, linked in blocks:
+            own, title = around[id(element)]
+            size = len(text) - min(linked, len(text))
             for key in own:
                 held[key] += size
             titled |= own if title and talk else set()
-            marked |= own if article or not has_article else set()
-            named.append(own)
+            marked |= own if element.in_article or not has_article else set()
             total += size
         most = (1 - MIN_OUTSIDE if talk else 0.5) * total
-        blocks = [b for b, own in zip(blocks, named) if all(key in marked and (held[key] > most or key in titled) for key in own)]
+        fine = {key for key in marked if held[key] > most or key in titled}
+        blocks = [b for b in blocks if around[id(b[0])][0] <= fine]
     return blocks
 
 
@@ -116,26 +144,27 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     root = top = _Element("", None)
     out: list[tuple[_Element, str, int]] = []
     parts: list[str] = []
-    owner, linked = top, 0
+    owner, linked, blank = top, 0, True
 
     def flush() -> None:
-        nonlocal parts, linked
+        nonlocal parts, linked, blank
         text = " ".join("".join(parts).split())
         if text:
             out.append((owner, text, linked))
-        parts, linked = [], 0
+        parts, linked, blank = [], 0, True
 
-    at = 0
-    while match := _TOKEN.match(page, at):
+    at, last = 0, page.rfind(">")
+    while match := (_TOKEN if at <= last else _REST).match(page, at):
         token, at = match[0], match.end()
         name = _NAME.match(token) if token[0] == "<" else None
         if not name:
             if token[0] == "<" and len(token) > 1:
                 continue
             text = html.unescape(token)
-            if not parts or text.strip() and not "".join(parts).strip():
+            if not parts or blank and text.strip():
                 owner = top
             parts.append(text)
+            blank = blank and not text.strip()
             linked += len(text) if top.link else 0
             continue
         tag = name[1].lower()
@@ -160,7 +189,8 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             elif not token.endswith("/>") or tag in BLOCK:
-                top = _Element(tag, top, _is_aside(tag, top), _aside_words(tag, token, top))
+                holder = top if top.depth < MAX_DEPTH else top.parent
+                top = _Element(tag, holder, _is_aside(tag, holder), _aside_words(tag, token, holder))
     flush()
     return out
 
@@ -187,8 +217,8 @@ def extract(page: str | None) -> str:
     blocks = _without_named_asides([b for b in _blocks(page or "") if not b[0].aside])
     if not blocks:
         return ""
-    totals: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
-    order: list[str] = []
+    totals: dict[_Path, list[float]] = defaultdict(lambda: [0, 0, 0])
+    order: list[_Path] = []
     for element, text, linked in blocks:
         total = totals[element.path]
         total[0] += len(text) - min(linked, len(text))
@@ -197,7 +227,7 @@ def extract(page: str | None) -> str:
         if not order or order[-1] != element.path:
             order.append(element.path)
     ratio = {p: (length / n, marks / n) for p, (length, marks, n) in totals.items()}
-    fused: dict[str, float] = defaultdict(float)
+    fused: dict[_Path, float] = defaultdict(float)
     for k, path in enumerate(order):
         near = [ratio[order[j]] for j in (k - 1, k, k, k + 1) if 0 <= j < len(order)]
         length, marks = (sum(r[i] for r in near) / len(near) for i in (0, 1))
@@ -205,32 +235,31 @@ def extract(page: str | None) -> str:
     limit = MIN_SHARE * max(fused.values())
     content = [b for b in blocks if fused[b[0].path] >= limit]
     article = _smallest_holder(content or blocks)
+    inside = {id(article)}
+    for element in _from_the_root(element for element, _, _ in blocks):
+        if id(element.parent) in inside:
+            inside.add(id(element))
+    # Headings and lists made of links belong to an article; on a page where nothing sets it apart, they are menus.
+    whole = article.tag not in ("", "html", "body")
     return "\n".join(text for element, text, linked in blocks
-                     if _inside(element, article) and (fused[element.path] >= limit or linked < len(text) / 2))
+                     if id(element) in inside and (whole or fused[element.path] >= limit or linked < len(text) / 2))
 
 
 def _smallest_holder(blocks: list[tuple[_Element, str, int]]) -> _Element:
     """The deepest element that can hold other blocks and has nearly all of these blocks' text."""
     held: dict[int, int] = defaultdict(int)
-    seen: dict[int, _Element] = {}
     for element, text, _ in blocks:
-        while element:
-            held[id(element)] += len(text)
-            seen[id(element)] = element
-            element = element.parent
-    most = max(held.values())
-    holders = [e for k, e in seen.items() if held[k] >= 0.6 * most and (
+        held[id(element)] += len(text)
+    seen = _from_the_root(element for element, _, _ in blocks)
+    for element in reversed(seen):
+        held[id(element.parent)] += held[id(element)]
+    most = held[id(None)]
+    holders = [e for e in seen if held[id(e)] >= 0.6 * most and (
         e.tag in ("", "article", "main", "section", "div", "body", "html", "td", "center"))]
     named = [e for e in holders if e.tag in ("article", "main")]
     return min(named, key=lambda e: e.depth) if named else max(holders, key=lambda e: e.depth)
 
 
-def _inside(element: _Element | None, holder: _Element) -> bool:
-    while element and element is not holder:
-        element = element.parent
-    return element is holder
-
-
 def main_text(page: Column) -> Column:
     """The main text of an html page; empty if the page is null or has none.
 
