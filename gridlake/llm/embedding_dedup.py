@@ -102,8 +102,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Returns ``vec_id`` (named as ``id_col``), ``n_links`` (other rows linked
     directly), ``component_id`` (smallest id reachable, itself included) and
     ``kept`` (true for that row).  Null, empty and zero vectors, vectors with a
-    null or non-finite component, and vectors of another length than most link
-    with nothing.  Rows that repeat an id are separate copies in the counts.
+    null or non-finite component link with nothing, and vectors link with those
+    of their own length only.  Rows that repeat an id are separate copies in the counts.
     The lists probed leave out no link, and codes are rejected only beyond
     their own error, so the result is that of comparing all pairs.
     """
@@ -114,14 +114,19 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     vector = rows.schema["v"].dataType.simpleString()
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
-    size = usable.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    width = usable.agg(F.max(F.size("v"))).first()[0]
     alone = rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                         F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if size is None:
+    if width is None:
         return alone
+
+    def filled(table: DataFrame) -> DataFrame:
+        """Shorter vectors filled up with zeros; ``size`` keeps the lengths apart."""
+        zeros = F.array_repeat(F.lit(0).cast(vector[6:-1]), F.greatest(F.lit(width) - F.size("v"), F.lit(0)))
+        return table.withColumn("size", F.size("v")).withColumn("v", F.concat("v", zeros))
+
     # Equal vectors count as one, with a weight.
-    usable = usable.where(F.size("v") == size["size"])
-    classes = scratch.keep(usable.groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("weight")))
+    classes = scratch.keep(filled(usable).groupBy("size", "v").agg(F.min("id").alias("node"), F.count("*").alias("weight")))
     n = classes.count()
     sample = classes.where(F.pmod(F.xxhash64("v"), F.lit(1_000_003)) < 1_000_003 * min(1.0, FIT_VECTORS / n))
     fitted = _unit(np.array([r.v for r in sample.select("v").collect()] or [classes.first().v]))
@@ -130,19 +135,19 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     # Each vector is stored once, and copied only on its way to the lists it probes.
     placed = scratch.keep(classes.mapInArrow(_placer(index, reach), (
-        f"node long, weight long, v {vector}, home int, probes array<int>, codes binary, error double")))
-    sizes = placed.select("home", F.explode("probes").alias("list")).groupBy("list").agg(
+        f"size int, node long, weight long, v {vector}, home int, probes array<int>, codes binary, error double")))
+    sizes = placed.select("size", "home", F.explode("probes").alias("list")).groupBy("size", "list").agg(
         F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("asking"),
         F.greatest(F.ceil(F.count_if(F.col("home") == F.col("list")) / BLOCK_VECTORS), F.lit(1)).cast("int").alias("holding"))
-    sizes = F.broadcast(sizes)  # at most MAX_LISTS rows
+    sizes = F.broadcast(sizes)  # at most MAX_LISTS rows for each length of vectors
     # Each block of queries meets each block of the vectors at home in the list.
-    queries = placed.select("node", "weight", "v", "home", F.explode("probes").alias("list")).join(sizes, "list").withColumns({
+    queries = placed.select("size", "node", "weight", "v", "home", F.explode("probes").alias("list")).join(sizes, ["size", "list"]).withColumns({
         "block": F.pmod(F.xxhash64("node"), "asking").cast("int"),
         "other": F.explode(F.sequence(F.lit(0), F.col("holding") - 1))})
-    stored = placed.withColumn("list", F.col("home")).join(sizes, "list").withColumns({
+    stored = placed.withColumn("list", F.col("home")).join(sizes, ["size", "list"]).withColumns({
         "other": F.pmod(F.xxhash64("node"), "holding").cast("int"),
         "block": F.explode(F.sequence(F.lit(0), F.col("asking") - 1))})
-    keys = ["list", "block", "other"]
+    keys = ["size", "list", "block", "other"]
     found = scratch.keep(queries.select(*keys, "node", "weight", "v", "home").groupBy(*keys).cogroup(
         stored.select(*[F.col(c).alias(c) for c in (*keys, "node", "weight", "v", "probes", "codes", "error")])
         .groupBy(*keys)).applyInArrow(_comparer(index, reach, min_cosine), "node long, links long, reached long"))
@@ -150,10 +155,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     groups = connected_components(found.where("reached is not null").select(
         F.col("node").alias("a"), F.col("reached").alias("b")), scratch)
     result = classes.join(links, "node", "left").join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+        "size", "v", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
     component = F.coalesce("component_id", "id")
-    return rows.join(result, "v", "left").select(
+    return filled(rows).join(result, ["size", "v"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 
@@ -164,7 +169,7 @@ def _placer(index: Index, reach: float):
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _unit(_matrix(batch.column(0)))
+            units = _unit(_matrix(batch.column("v")))
             for a in range(0, len(units), 1000):
                 part = units[a:a + 1000]
                 distance = _distances(part, index.centroids)
@@ -179,10 +184,10 @@ def _placer(index: Index, reach: float):
                 begin = np.searchsorted(near, np.arange(len(part) + 1)).astype(np.int32)
                 some = batch.slice(a, len(part))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(1), some.column(2), some.column(0), pa.array(nearest.astype(np.int32)),
+                    [*(some.column(c) for c in ("size", "node", "weight", "v")), pa.array(nearest.astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(begin), pa.array(lists.astype(np.int32))),
                      pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)],
-                    ["node", "weight", "v", "home", "probes", "codes", "error"])
+                    ["size", "node", "weight", "v", "home", "probes", "codes", "error"])
     return place
 
 
