@@ -10,6 +10,8 @@ underfull meet those of other groups in a further round.
 from __future__ import annotations
 
 import base64
+import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -30,20 +32,23 @@ _SPACES = re.compile(r"\s\s")
 
 
 class TextEncoder:
-    """Token ids of a text, as unsigned 32-bit little-endian bytes."""
+    """Token ids of a text, as unsigned 32-bit little-endian bytes.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    ``added`` are tokens that stand for themselves wherever a text holds them.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int] | None = None):
         import tiktoken
 
         def encoding(spaces: str) -> tiktoken.Encoding:
-            return tiktoken.Encoding("text", pat_str=WORDS + spaces, mergeable_ranks=ranks, special_tokens={})
+            return tiktoken.Encoding("text", pat_str=WORDS + spaces, mergeable_ranks=ranks, special_tokens=added or {})
 
         # Looking ahead matters only where white space repeats, and is slow.
         self.spaced, self.plain = encoding(r"|\s+(?!\S)|\s+"), encoding(r"|\s+")
 
     def encode(self, text: str) -> bytes:
         encoding = self.spaced if _SPACES.search(text) else self.plain
-        return encoding.encode_to_numpy(text, disallowed_special=()).tobytes()
+        return encoding.encode_to_numpy(text, allowed_special="all").tobytes()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,22 +57,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-_encoders: dict[int, TextEncoder] = {}
+def read_added_tokens(path: str) -> dict[str, int]:
+    """The added tokens of a tokenizer's JSON file, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+_encoders: dict[str, TextEncoder] = {}
 
 
 def token_pieces(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", *,
-                 end_id: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
+                 end_id: int = 0, length: int = SEQUENCE_TOKENS, added: dict[str, int] | None = None) -> DataFrame:
     """Token ids of every document and ``end_id`` after them, cut where they exceed ``length``.
 
     Returns ``doc_id`` (named as ``id_col``), ``piece`` (from 0), ``start``,
     ``length`` and ``ids`` (unsigned 32-bit little-endian).  Of a document that
     is cut, the first piece takes what whole sequences leave.  Null and empty
-    texts hold just the end.
+    texts hold just the end.  ``added`` tokens are found as such in the texts.
     """
+    key = hashlib.sha256(repr((sorted(ranks.items()), added)).encode()).hexdigest()
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(len(ranks)) or _encoders.setdefault(len(ranks), TextEncoder(ranks))
+        encoder = _encoders.get(key) or _encoders.setdefault(key, TextEncoder(ranks, added))
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -202,11 +214,13 @@ def pack_items(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarr
 def pack(pieces: DataFrame, *, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place pieces (with a ``length`` column from 1 to ``length``) into few sequences.
 
-    Returns all columns with ``sequence_id`` and ``offset`` added; a sequence's
+    Returns all columns with ``sequence_id`` and ``offset`` added, in place of
+    columns of these names if there are any; a sequence's
     pieces follow each other without gaps from offset 0.  Rows may repeat or
     hold nulls in other columns.
     """
     scratch = Scratch(pieces.sparkSession, "packing")
+    pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     numbered = scratch.keep(pieces.withColumn("__item", F.monotonically_increasing_id()))
@@ -244,6 +258,8 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    pieces = token_pieces(docs, ranks)
+    """Documents (``doc_id``, ``text``) as packed pieces, with a checksum instead of their ids."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    added = read_added_tokens(os.path.join(folder, "byte_bpe_50k.json"))
+    pieces = token_pieces(docs, read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")), added=added)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
