@@ -60,7 +60,7 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         letters = _letters(text or "")
-        if not letters or not self.languages:
+        if not any(map(str.isalpha, letters)) or not self.languages:
             return UNKNOWN, 0.0, False
         sizes = [0] * len(self.languages)
         for chunk in _chunks(letters):
