@@ -85,7 +85,10 @@ class _Members:
 
     def end(self) -> None:
         """Read what closes the record; nothing may follow it in its member."""
-        if self.take(4) != b"\r\n\r\n" or self._more() and self.ready:
+        closed = self.take(4) == b"\r\n\r\n"
+        while closed and not self.ready and self._more():  # a source may give a few bytes at a time
+            pass
+        if not closed or self.ready:
             raise ValueError("a record is longer than its Content-Length")
 
 
