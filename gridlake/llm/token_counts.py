@@ -8,6 +8,7 @@ word is worked out once per worker and then looked up.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from math import inf
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 _WORD = re.compile(" *[^ \n]+| +|\n")
 # A character that no piece covers scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
-# Distinct words that a worker remembers before it starts afresh.
-MEMO_WORDS = 300_000
+# Distinct words that a worker remembers before it starts afresh, and the longest of them.
+MEMO_WORDS, MEMO_CHARS = 300_000, 64
 
 
 class UnigramCounter(dict):
@@ -43,7 +44,9 @@ class UnigramCounter(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        self[word] = n = self.count(word.replace(" ", "▁"))
+        n = self.count(word.replace(" ", "▁"))
+        if len(word) <= MEMO_CHARS:
+            self[word] = n
         return n
 
     def count(self, text: str) -> int:
@@ -81,14 +84,14 @@ def read_pieces(model_file: str) -> list[tuple[str, float]]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
 
 
-_counters: dict[int, UnigramCounter] = {}
+_counters: dict[str, UnigramCounter] = {}
 
 
 def token_count(text: Column, pieces: list[tuple[str, float]]) -> Column:
     """Tokens in a text; 0 if it is null or empty.  ``pieces`` is a vocabulary with log scores."""
     if any("\n" in piece or "▁" in piece.lstrip("▁") for piece, _ in pieces):
         raise ValueError("a piece spans a line feed, or a space that follows another character")
-    key = hash(tuple(pieces[:1000])) ^ len(pieces)
+    key = hashlib.sha256(repr(pieces).encode()).hexdigest()
 
     def count(texts: pa.Array) -> pa.Array:
         if key not in _counters:
