@@ -1,5 +1,6 @@
 """Operators over whole corpora, held against brute-force versions on rows made up for the tests."""
 
+import hashlib
 import io
 import math
 import os
@@ -76,13 +77,14 @@ def test_linked_vectors_match_brute_force(spark):
     rows = [c + rng.normal(size=16) * s for c in centres for s in (0, 0, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35)]
     vectors = [(k, v.tolist()) for k, v in enumerate(rows)]
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, []), (905, [1.0])]
-    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>"))
+    short = [(906, [3.0, 4.0]), (907, [6.0, 8.0]), (908, [3.0, 4.0, 0.0])]  # vectors link with those of their length only
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(vectors + odd + short, "vec_id long, embedding array<double>"))
     unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
     want = reachable(range(len(rows)), np.argwhere(near).tolist())
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()}
     assert got == {k: (int(near[k].sum()) - 1, want[k], want[k] == k) for k in range(len(rows))} | {
-        k: (0, k, True) for k, _ in odd}
+        k: (0, k, True) for k, _ in odd} | {906: (1, 906, True), 907: (1, 906, False), 908: (0, 908, True)}
 
 
 def test_many_lists_lose_no_link(spark, monkeypatch):
@@ -202,6 +204,14 @@ def test_token_counts_match_a_unigram_tokenizer():
     assert counter.count_text(None) == counter.count_text("") == 0
 
 
+def test_vocabularies_are_told_apart(spark):
+    common = [(f"w{k}", -9.0) for k in range(1000)]
+    texts = spark.createDataFrame([("ab",)], "text string")
+    counts = [texts.select(token_counts.token_count(texts["text"], [*common, ("▁", -1.0), ("a", -1.0), ("b", -1.0), ("ab", score)])).first()[0]
+              for score in (-0.5, -5.0)]
+    assert counts == [2, 3]
+
+
 def test_archives_round_trip(spark):
     same = "<p>" + "é" * 100
     pages = {1: None, 2: same, 3: "short", 4: same, 5: "short", 6: "x\r\n\r\ny" * 50, 7: same}
@@ -215,6 +225,16 @@ def test_archives_round_trip(spark):
         assert found[k].record_type == "revisit" or found[k].payload == (html or "").encode()
 
 
+def test_archives_are_read_from_slow_sources():
+    class Slow(io.BytesIO):
+        def read(self, size=-1):
+            return super().read(min(size, 3))
+
+    pages = [web_archive.record(k, "u", f"page {k}".encode() * 50, hashlib.sha256(f"page {k}".encode() * 50).hexdigest(), None, False)
+             for k in range(3)]
+    assert [r["page_id"] for r in web_archive.read_records(Slow(b"".join(pages)))] == [0, 1, 2]
+
+
 def test_a_damaged_archive_is_noticed():
     good = web_archive.record(1, "u", b"payload", "0" * 64, None, False)
     with pytest.raises(ValueError, match="digest"):

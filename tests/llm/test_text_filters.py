@@ -1,6 +1,7 @@
 """Quality, language, benchmark leaks and main text, on texts made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +129,33 @@ def test_comments_longer_than_the_article_are_left_out():
 def test_an_advert_longer_than_the_article_is_left_out():
     page = '<body><div class="ad">Buy this, and that; and then some more of it.</div><article><h1>Short.</h1></article></body>'
     assert extract(page) == "Short."
+
+
+def test_linked_parts_of_an_article_stay():
+    page = """<body><nav><a href=1>Menu</a></nav><article><h2><a href=2>Linked heading</a></h2><p>Some text, long enough. It is.</p>
+      <ul><li><a href=3>A source</a></li><li><a href=4>Another</a></li></ul><p><a href=5>Read the full report</a></p></article>"""
+    assert extract(page) == "Linked heading\nSome text, long enough. It is.\nA source\nAnother\nRead the full report"
+
+
+@pytest.mark.parametrize("page", ["a <b " * 200_000, "<font>x" * 50_000, "<p>x, y." * 50_000, "<i>x</i>" * 100_000])
+def test_malformed_pages_take_seconds(page):
+    begin = time.process_time()
+    assert extract(page)
+    assert time.process_time() - begin < 30
+
+
+def test_short_items_leak_only_as_a_whole(spark):
+    docs = spark.createDataFrame([(1, "so One  two it is"), (2, "two one"), (3, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, "one two"), (6, "")], "item_id long, text string")
+    found = decontamination.leaks(docs, benchmark).collect()
+    assert [tuple(r)[1:] for r in found] == [(5, 1.0, 2, 2)]
+
+
+def test_phrases_that_many_items_share_leak_only_with_their_item(spark):
+    rng = random.Random(12)
+    phrase = "which of the following is not true of"
+    items = [f"{phrase} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(60)]
+    docs = [(k, f"intro {items[k]} end") for k in range(5)] + [(9, f"{phrase} anything else at all")]
+    found = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.item_id, r.coverage) for r in found.collect()) == [(k, 1.0) for k in range(5)]
