@@ -153,44 +153,78 @@ def test_texts_without_words_are_scored(spark):
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in found) == [(k, 1, 1, 5) for k in range(6)]
 
 
-def test_scores_match_a_plain_katz_model(spark, monkeypatch):
+class PlainKatz:
+    """The same model, written as the recursive definition says, with dictionaries."""
+
+    def __init__(self, texts, order):
+        self.order, self.single, self.after = order, Counter(), [defaultdict(Counter) for _ in range(order)]
+        for t in texts:
+            self.single.update(t)
+            padded = ["start"] * (order - 1) + t
+            for k in range(order - 1, len(padded)):
+                for n in range(1, order):
+                    self.after[n][tuple(padded[k - n:k])][padded[k]] += 1
+        by_count = [sum(c == r for c in self.single.values()) for r in range(1, 7)]
+        self.words = language_model.Words(sum(self.single.values()), len(self.single), len(texts), by_count)
+        self.factors = [None] + [language_model.discounts([sum(c == r for x in table.values() for c in x.values()) for r in range(1, 7)])
+                                 for table in self.after[1:]]
+
+    def seen(self, history):
+        found = self.after[len(history)][history]
+        return {w: float(language_model.discounted(np.array([c]), self.factors[len(history)])[0]) / (sum(found.values()) + 1)
+                for w, c in found.items()}
+
+    def chance(self, history, word):
+        if not history:
+            return float(self.words.probability(np.array([self.single[word]]))[0])
+        if history not in self.after[len(history)]:
+            return self.chance(history[1:], word)
+        seen = self.seen(history)
+        if word in seen:
+            return seen[word]
+        return (1 - sum(seen.values())) / (1 - sum(self.chance(history[1:], w) for w in seen)) * self.chance(history[1:], word)
+
+    def score(self, t):
+        padded = ["start"] * (self.order - 1) + t
+        return sum(math.log10(self.chance(tuple(padded[k:k + self.order - 1]), w)) for k, w in enumerate(t))
+
+
+def _made_up_texts():
     rng = random.Random(9)
     words = [f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(4000)]
-    texts = {k: " ".join(words[k * 40:k * 40 + 40]) for k in range(100)} | {100: None, 101: "never seen", 102: ""}
+    return {k: " ".join(words[k * 40:k * 40 + 40]) for k in range(100)} | {100: None, 101: "never seen", 102: "", 103: "w1 w2 " * 300}
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_a_plain_katz_model(spark, monkeypatch, order):
+    texts = _made_up_texts()
     monkeypatch.setattr(language_model, "PARTITION_TOKENS", 500)
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r.doc_id: r for r in language_model.corpus_scores(docs, F.col("doc_id") % 5 == 1).collect()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in language_model.corpus_scores(docs, F.col("doc_id") % 5 == 1, order=order).collect()}
 
     tokens = {k: [*(t or "").split(), None] for k, t in texts.items()}
-    single, pairs = Counter(), defaultdict(Counter)
-    for k, t in tokens.items():
-        if k % 5 != 1:
-            single.update(t)
-            for h, w in zip(["start", *t], t):
-                pairs[h][w] += 1
-    by_count = [sum(c == r for c in single.values()) for r in range(1, 7)]
-    n = sum(single.values())
-    model = language_model.Words(n, len(single), 82, by_count)
-    factors = language_model.discounts([sum(c == r for x in pairs.values() for c in x.values()) for r in range(1, 7)])
-
-    def word(w):
-        return float(model.probability(np.array([single[w]]))[0])
-
-    assert sum(map(word, single)) + model.unseen * max(by_count[0], 1) == pytest.approx(1)
-
-    def chance(h, w):
-        if h not in pairs:
-            return word(w)
-        seen = {x: float(language_model.discounted(np.array([c]), factors)[0]) / (sum(pairs[h].values()) + 1)
-                for x, c in pairs[h].items()}
-        return seen[w] if w in seen else (1 - sum(seen.values())) / (1 - sum(map(word, seen))) * word(w)
-
+    plain = PlainKatz([t for k, t in tokens.items() if k % 5 != 1], order)
+    single, n = plain.single, plain.words.tokens
+    assert sum(plain.chance((), w) for w in single) + plain.words.unseen * max(sum(c == 1 for c in single.values()), 1) == pytest.approx(1)
+    assert len(found) == len(texts)
     for k, t in tokens.items():
-        assert found[k].score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip(["start", *t], t)))
+        assert found[k].score == pytest.approx(plain.score(t))
         assert found[k].base_score == pytest.approx(sum(math.log10((single[w] + 1) / (n + len(single) + 1)) for w in t))
         assert (found[k].n_tokens, found[k].n_known) == (len(t), sum(single[w] > 0 for w in t))
 
 
+def test_a_stored_model_scores_new_text(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "PARTITION_TOKENS", 500)
+    texts = _made_up_texts()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    language_model.store_model(docs, str(tmp_path / "model"))
+    new = {1: texts[5], 2: "w1 w1 w2 never seen w1", 3: None, 4: "never seen w1", 5: "w1 w2 w1"}
+    table = spark.createDataFrame(list(new.items()), "doc_id long, text string").repartition(2)
+    found = {r.doc_id: r.score for r in language_model.model_scores(table, str(tmp_path / "model")).collect()}
+    plain = PlainKatz([[*(t or "").split(), None] for t in texts.values()], 3)
+    assert found == pytest.approx({k: plain.score([*(t or "").split(), None]) for k, t in new.items()})
+
+
 def test_token_counts_match_a_unigram_tokenizer():
     from tokenizers import Tokenizer, models
 
