@@ -36,7 +36,7 @@ from gridlake.llm.storage import Scratch
 from gridlake.llm.words import hashed_words, mix
 
 # Text per batch, and training tokens per partition of the count tables.
-BATCH_BYTES, PARTITION_TOKENS = 10_000_000, 1_000_000
+BATCH_BYTES, PARTITION_TOKENS = 7_000_000, 800_000
 # Counts above this are not discounted.
 DISCOUNTED = 5
 # Stand-ins for the end of a text, and for its start as a context.
@@ -54,6 +54,13 @@ def _unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row after the other, as each holds a batch of texts."""
+    for batch in batches:
+        for k in range(len(batch)):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def discounts(types: list[int]) -> np.ndarray:
     """Factors for counts 0 to DISCOUNTED, from the number of types seen 1, 2, ... times.
 
@@ -120,15 +127,14 @@ _BATCH = ("batch long, docs array<long>, training binary, length binary, words b
 
 def _word_requests(parts: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, counts = np.frombuffer(row["words"], np.uint64), _unpacked(row["counts"], "i8")
-                part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(int)
-                cut = np.searchsorted(part, np.arange(parts + 1))
-                yield pa.RecordBatch.from_pylist([
-                    {"part": k, "batch": row["batch"], "words": words[a:b].tobytes(), "counts": _packed(counts[a:b])}
-                    for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a], pa.schema([
-                        ("part", pa.int32()), ("batch", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
+        for row in _rows(batches):
+            words, counts = np.frombuffer(row["words"], np.uint64), _unpacked(row["counts"], "i8")
+            part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(int)
+            cut = np.searchsorted(part, np.arange(parts + 1))
+            yield pa.RecordBatch.from_pylist([
+                {"part": k, "batch": row["batch"], "words": words[a:b].tobytes(), "counts": _packed(counts[a:b])}
+                for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a], pa.schema([
+                    ("part", pa.int32()), ("batch", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
     return ask
 
 
@@ -206,12 +212,12 @@ class _Grams:
 
     def longer(self, words: np.ndarray, begin: np.ndarray, training: np.ndarray) -> _Grams:
         n = len(self.keys)
-        before = np.roll(self.place, 1)
+        before = np.roll(self.place, 1).astype(np.int64)
         before[begin] = n - 1
         grams, place = np.unique(before * n + self.place, return_inverse=True)
         context, shorter = grams // n, grams % n
         last = self.last[shorter]
-        return _Grams(place, mix(mix(self.keys[context]) + words[last]), last, context, np.append(shorter, n - 1),
+        return _Grams(place.astype(np.uint32), mix(mix(self.keys[context]) + words[last]), last, context, np.append(shorter, n - 1),
                       np.bincount(place[training], minlength=len(grams)), self.docs)
 
 
@@ -252,7 +258,7 @@ class _Batch:
         self.begin = np.cumsum(self.length) - self.length
         self.learned = np.repeat(self.training, self.length)
         n = len(self.words)
-        single = _Grams(_unpacked(row["tokens"], "u4").astype(np.int64), self.words, np.arange(n), None, None,
+        single = _Grams(_unpacked(row["tokens"], "u4"), self.words, np.arange(n), None, None,
                         _unpacked(row["counts"], "i8"), int(self.training.sum()))
         single.learn(np.arange(n), row["answers1"], model.words.docs)
         self.levels = [single]
@@ -300,24 +306,23 @@ _REQUEST = ("part int, batch long, slots binary, per_slot binary, grams binary,
 
 def _requests(model: Model, everything: bool):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                b = _Batch(row, model, everything)
-                grams, q = b.next()
-                keys, counts = grams.keys[q.grams], grams.counts[q.grams].astype(np.int32)
-                shorter = b.levels[-1].totals[grams.shorter[q.grams]]
-                own, home = _by_count(grams.counts[:-1][q.known]), row["batch"] % model.parts
-                ends = np.append(0, np.cumsum(q.per_slot))
-                cut = np.searchsorted(q.slot_part, np.arange(model.parts + 1))
-                for k, (first, last) in enumerate(zip(cut[:-1], cut[1:])):
-                    if last > first or k == home:
-                        s = slice(ends[first], ends[last])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([k], pa.int32()), pa.array([row["batch"]]), pa.array([q.slot_key[first:last].tobytes()]),
-                             pa.array([_packed(q.per_slot[first:last])]), pa.array([keys[s].tobytes()]),
-                             pa.array([_packed(counts[s])]), pa.array([_packed(shorter[s])]),
-                             pa.array([own if k == home else None], pa.list_(pa.int64()))],
-                            ["part", "batch", "slots", "per_slot", "grams", "counts", "shorter", "own"])
+        for row in _rows(batches):
+            b = _Batch(row, model, everything)
+            grams, q = b.next()
+            keys, counts = grams.keys[q.grams], grams.counts[q.grams].astype(np.int32)
+            shorter = b.levels[-1].totals[grams.shorter[q.grams]]
+            own, home = _by_count(grams.counts[:-1][q.known]), row["batch"] % model.parts
+            ends = np.append(0, np.cumsum(q.per_slot))
+            cut = np.searchsorted(q.slot_part, np.arange(model.parts + 1))
+            for k, (first, last) in enumerate(zip(cut[:-1], cut[1:])):
+                if last > first or k == home:
+                    s = slice(ends[first], ends[last])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([k], pa.int32()), pa.array([row["batch"]]), pa.array([q.slot_key[first:last].tobytes()]),
+                         pa.array([_packed(q.per_slot[first:last])]), pa.array([keys[s].tobytes()]),
+                         pa.array([_packed(counts[s])]), pa.array([_packed(shorter[s])]),
+                         pa.array([own if k == home else None], pa.list_(pa.int64()))],
+                        ["part", "batch", "slots", "per_slot", "grams", "counts", "shorter", "own"])
     return ask
 
 
@@ -368,16 +373,15 @@ def _merged(requests: pa.Table) -> pa.Table:
 
 def _scorer(model: Model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                b = _Batch(row, model)
-                known = b.levels[0].totals[b.levels[0].place]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["docs"], pa.int64()), pa.array(~b.training), pa.array(b.length),
-                     pa.array(np.add.reduceat((known > 0).astype(np.int64), b.begin)),
-                     pa.array(np.full(len(b.begin), model.words.tokens)), pa.array(np.add.reduceat(model.words.base(known), b.begin)),
-                     pa.array(np.add.reduceat(np.log10(b.chances()), b.begin))],
-                    ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            b = _Batch(row, model)
+            known = b.levels[0].totals[b.levels[0].place]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["docs"], pa.int64()), pa.array(~b.training), pa.array(b.length),
+                 pa.array(np.add.reduceat((known > 0).astype(np.int64), b.begin)),
+                 pa.array(np.full(len(b.begin), model.words.tokens)), pa.array(np.add.reduceat(model.words.base(known), b.begin)),
+                 pa.array(np.add.reduceat(np.log10(b.chances()), b.begin))],
+                ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return score
 
 
