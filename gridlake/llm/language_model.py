@@ -6,7 +6,8 @@ and so on up to the model's order, and gets their totals over the whole training
 text back.  A batch asks for each sequence once, however often it holds it, so
 frequent words crowd no partition; a context with a large share of the text is
 spread over several.  A batch that is alone in holding a context counts what
-follows it by itself.
+follows it by itself.  Where it is alone only in holding a sequence's last words,
+it reports its count without asking for a total.
 
 A sequence seen r times in training counts as less by its Good-Turing discount.
 What a context saves that way, it hands to the words not seen after it, in
@@ -39,6 +40,8 @@ from gridlake.llm.words import hashed_words, mix
 BATCH_BYTES, PARTITION_TOKENS = 7_000_000, 800_000
 # Counts above this are not discounted.
 DISCOUNTED = 5
+# So much of a word's hash tells it apart from others after the same context.
+WORD_BYTES = 6
 # Stand-ins for the end of a text, and for its start as a context.
 END, START = np.uint64(1), np.uint64(2)
 
@@ -243,9 +246,15 @@ class _Questions:
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         slot = rank[first[context] + (words[grams.last[asked]] % spread[context].astype(np.uint64)).astype(np.int64)]
-        self.grams = asked[np.argsort(slot, kind="stable")]
+        by_slot = np.argsort(slot, kind="stable")
+        asked, slot = asked[by_slot], slot[by_slot]
+        # No other batch can hold a sequence if none holds it without its first word.
+        own = contexts.alone[grams.shorter[asked]] & (not everything)
+        report = own & (grams.counts[asked] > 0)
+        self.grams, self.reported = asked[~own], asked[report]
         self.slot_context, self.slot_key, self.slot_part = slot_context[order], keys[order], part[order]
-        self.per_slot = np.bincount(slot, minlength=len(order))
+        # For each slot, the sequences with and without a question.
+        self.per_slot = np.stack([np.bincount(slot[~own], minlength=len(order)), np.bincount(slot[report], minlength=len(order))], 1)
 
 
 class _Batch:
@@ -301,7 +310,7 @@ class _Batch:
         return chance[self.levels[-1].place]
 
 
-_REQUEST = ("part int, batch long, slots binary, per_slot binary, grams binary, counts binary, shorter binary, own array<long>")
+_REQUEST = ("part int, batch long, slots binary, per_slot binary, followers binary, counts binary, shorter binary, own array<long>")
 
 
 def _requests(model: Model, everything: bool):
@@ -309,40 +318,51 @@ def _requests(model: Model, everything: bool):
         for row in _rows(batches):
             b = _Batch(row, model, everything)
             grams, q = b.next()
-            keys, counts = grams.keys[q.grams], grams.counts[q.grams].astype(np.int32)
-            shorter = b.levels[-1].totals[grams.shorter[q.grams]]
+            keys = b.words[grams.last[q.grams]].view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
+            counts, shorter = grams.counts.astype(np.int32), b.levels[-1].totals[grams.shorter]
             own, home = _by_count(grams.counts[:-1][q.known]), row["batch"] % model.parts
-            ends = np.append(0, np.cumsum(q.per_slot))
+            ends = np.append([[0, 0]], np.cumsum(q.per_slot, 0), 0)
             cut = np.searchsorted(q.slot_part, np.arange(model.parts + 1))
             for k, (first, last) in enumerate(zip(cut[:-1], cut[1:])):
                 if last > first or k == home:
-                    s = slice(ends[first], ends[last])
+                    (a, c), (z, d) = ends[first], ends[last]
+                    some = np.append(q.grams[a:z], q.reported[c:d])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([k], pa.int32()), pa.array([row["batch"]]), pa.array([q.slot_key[first:last].tobytes()]),
-                         pa.array([_packed(q.per_slot[first:last])]), pa.array([keys[s].tobytes()]),
-                         pa.array([_packed(counts[s])]), pa.array([_packed(shorter[s])]),
+                         pa.array([_packed(q.per_slot[first:last])]), pa.array([keys[a:z].tobytes()]),
+                         pa.array([_packed(counts[some])]), pa.array([_packed(shorter[some])]),
                          pa.array([own if k == home else None], pa.list_(pa.int64()))],
-                        ["part", "batch", "slots", "per_slot", "grams", "counts", "shorter", "own"])
+                        ["part", "batch", "slots", "per_slot", "followers", "counts", "shorter", "own"])
     return ask
 
 
 class _Counts:
-    """All that was asked of one partition, each context and sequence once, with totals."""
+    """All that was asked of or reported to one partition, with totals.
 
-    def __init__(self, requests: pa.Table):
-        def column(name: str, kind: str) -> np.ndarray:
-            return np.concatenate([_unpacked(x, kind) for x in requests[name].to_pylist()])
+    Each context, and each sequence asked for, comes once; the reported ones follow.
+    """
 
+    def __init__(self, requests: pa.Table):
         slots = [np.frombuffer(x, np.uint64) for x in requests["slots"].to_pylist()]
-        grams = [np.frombuffer(x, np.uint64) for x in requests["grams"].to_pylist()]
         self.slots, slot = np.unique(np.concatenate(slots), return_inverse=True)
-        self.grams, first, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
-        self.totals = np.zeros(len(self.grams), np.int64)
-        np.add.at(self.totals, place, column("counts", "i4"))
-        self.shorter = column("shorter", "i8")[first]
-        self.owner = np.repeat(slot, column("per_slot", "i8"))[first]
         self.slots_of = np.split(slot, np.cumsum([len(x) for x in slots])[:-1])
-        self.grams_of = np.split(place, np.cumsum([len(x) for x in grams])[:-1])
+        per_slot = [_unpacked(x, "i8").reshape(-1, 2) for x in requests["per_slot"].to_pylist()]
+        asked = [np.repeat([True, False], x.sum(0)) for x in per_slot]
+        per_slot, sizes = np.concatenate(per_slot), [int(x.sum()) for x in asked]
+        asked = np.concatenate(asked)
+        counts = np.concatenate([_unpacked(x, "i4") for x in requests["counts"].to_pylist()])
+        shorter = np.concatenate([_unpacked(x, "i8") for x in requests["shorter"].to_pylist()])
+        owner = np.repeat(slot, per_slot[:, 0])
+        words = np.zeros((len(owner), 8), np.uint8)
+        words[:, :WORD_BYTES] = np.frombuffer(b"".join(requests["followers"].to_pylist()), np.uint8).reshape(-1, WORD_BYTES)
+        _, first, place = np.unique(mix(self.slots[owner] + mix(words.view(np.uint64)[:, 0])), return_index=True, return_inverse=True)
+        totals = np.zeros(len(first), np.int64)
+        np.add.at(totals, place, counts[asked])
+        self.followers = words[first, :WORD_BYTES]
+        self.totals = np.append(totals, counts[~asked])
+        self.shorter = np.append(shorter[asked][first], shorter[~asked])
+        self.owner = np.append(owner[first], np.repeat(slot, per_slot[:, 1]))
+        self.grams_of = np.split(place, np.cumsum(sizes)[:-1])
 
 
 def _answer(factors: np.ndarray):
@@ -364,9 +384,10 @@ def _merged(requests: pa.Table) -> pa.Table:
     c = _Counts(requests)
     order = np.argsort(c.owner, kind="stable")
     order = order[c.totals[order] > 0]
+    per_slot = np.bincount(c.owner[order], minlength=len(c.slots))
     return pa.table({
         "part": requests["part"][:1], "batch": pa.nulls(1, pa.int64()), "slots": [c.slots.tobytes()],
-        "per_slot": [_packed(np.bincount(c.owner[order], minlength=len(c.slots)))], "grams": [c.grams[order].tobytes()],
+        "per_slot": [_packed(np.stack([per_slot, np.zeros_like(per_slot)], 1))], "followers": [c.followers[order].tobytes()],
         "counts": [_packed(c.totals[order].astype(np.int32))], "shorter": [_packed(c.shorter[order])],
         "own": pa.nulls(1, pa.list_(pa.int64()))})
 
