@@ -57,6 +57,15 @@ def _unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in rising order, as differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "u8"), dtype=np.uint64)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """One row after the other, as each holds a batch of texts."""
     for batch in batches:
@@ -117,7 +126,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts = np.bincount(tokens[np.repeat(training, length)], minlength=len(vocabulary))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(part << 32) + n]), pa.array([some.column(0).to_pylist()], pa.list_(pa.int64())),
-                 pa.array([_packed(training)]), pa.array([_packed(length)]), pa.array([vocabulary.tobytes()]),
+                 pa.array([_packed(training)]), pa.array([_packed(length)]), pa.array([_packed_keys(vocabulary)]),
                  pa.array([_packed(counts)]), pa.array([_packed(tokens.astype(np.uint32))]), pa.array([int(counts.sum())]),
                  pa.array([int(training.sum())])],
                 ["batch", "docs", "training", "length", "words", "counts", "tokens", "n_tokens", "n_docs"])
@@ -131,7 +140,7 @@ _BATCH = ("batch long, docs array<long>, training binary, length binary, words b
 def _word_requests(parts: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, counts = np.frombuffer(row["words"], np.uint64), _unpacked(row["counts"], "i8")
+            words, counts = _unpacked_keys(row["words"]), _unpacked(row["counts"], "i8")
             part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(int)
             cut = np.searchsorted(part, np.arange(parts + 1))
             yield pa.RecordBatch.from_pylist([
@@ -242,7 +251,7 @@ class _Questions:
         share = np.arange(len(slot_context)) - first[slot_context]
         keys = mix(contexts.keys[slot_context] + mix(share.astype(np.uint64)))
         part = (keys % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
+        order = np.lexsort((keys, part))
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         slot = rank[first[context] + (words[grams.last[asked]] % spread[context].astype(np.uint64)).astype(np.int64)]
@@ -253,8 +262,12 @@ class _Questions:
         report = own & (grams.counts[asked] > 0)
         self.grams, self.reported = asked[~own], asked[report]
         self.slot_context, self.slot_key, self.slot_part = slot_context[order], keys[order], part[order]
-        # For each slot, the sequences with and without a question.
-        self.per_slot = np.stack([np.bincount(slot[~own], minlength=len(order)), np.bincount(slot[report], minlength=len(order))], 1)
+        # Only what training may not have seen after its context needs the context's backoff weight.
+        unsure = np.zeros(n, np.int64)
+        unsure[grams.context[asked[grams.counts[asked] == 0]]] = 1
+        # For each slot, the sequences with and without a question, and whether the weight is needed.
+        self.per_slot = np.stack([np.bincount(slot[~own], minlength=len(order)), np.bincount(slot[report], minlength=len(order)),
+                                  unsure[self.slot_context]], 1)
 
 
 class _Batch:
@@ -262,7 +275,7 @@ class _Batch:
 
     def __init__(self, row: dict, model: Model, everything: bool = False):
         self.model, self.everything = model, everything
-        self.words = np.frombuffer(row["words"], np.uint64)
+        self.words = _unpacked_keys(row["words"])
         self.length, self.training = _unpacked(row["length"], "i8"), _unpacked(row["training"], "?")
         self.begin = np.cumsum(self.length) - self.length
         self.learned = np.repeat(self.training, self.length)
@@ -321,14 +334,14 @@ def _requests(model: Model, everything: bool):
             keys = b.words[grams.last[q.grams]].view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
             counts, shorter = grams.counts.astype(np.int32), b.levels[-1].totals[grams.shorter]
             own, home = _by_count(grams.counts[:-1][q.known]), row["batch"] % model.parts
-            ends = np.append([[0, 0]], np.cumsum(q.per_slot, 0), 0)
+            ends = np.append([[0, 0]], np.cumsum(q.per_slot[:, :2], 0), 0)
             cut = np.searchsorted(q.slot_part, np.arange(model.parts + 1))
             for k, (first, last) in enumerate(zip(cut[:-1], cut[1:])):
                 if last > first or k == home:
                     (a, c), (z, d) = ends[first], ends[last]
                     some = np.append(q.grams[a:z], q.reported[c:d])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([k], pa.int32()), pa.array([row["batch"]]), pa.array([q.slot_key[first:last].tobytes()]),
+                        [pa.array([k], pa.int32()), pa.array([row["batch"]]), pa.array([_packed_keys(q.slot_key[first:last])]),
                          pa.array([_packed(q.per_slot[first:last])]), pa.array([keys[a:z].tobytes()]),
                          pa.array([_packed(counts[some])]), pa.array([_packed(shorter[some])]),
                          pa.array([own if k == home else None], pa.list_(pa.int64()))],
@@ -343,11 +356,12 @@ class _Counts:
     """
 
     def __init__(self, requests: pa.Table):
-        slots = [np.frombuffer(x, np.uint64) for x in requests["slots"].to_pylist()]
+        slots = [_unpacked_keys(x) for x in requests["slots"].to_pylist()]
         self.slots, slot = np.unique(np.concatenate(slots), return_inverse=True)
         self.slots_of = np.split(slot, np.cumsum([len(x) for x in slots])[:-1])
-        per_slot = [_unpacked(x, "i8").reshape(-1, 2) for x in requests["per_slot"].to_pylist()]
-        asked = [np.repeat([True, False], x.sum(0)) for x in per_slot]
+        per_slot = [_unpacked(x, "i8").reshape(-1, 3) for x in requests["per_slot"].to_pylist()]
+        asked = [np.repeat([True, False], x[:, :2].sum(0)) for x in per_slot]
+        self.unsure = [x[:, 2:] for x in per_slot]
         per_slot, sizes = np.concatenate(per_slot), [int(x.sum()) for x in asked]
         asked = np.concatenate(asked)
         counts = np.concatenate([_unpacked(x, "i4") for x in requests["counts"].to_pylist()])
@@ -374,8 +388,8 @@ def _answer(factors: np.ndarray):
         np.add.at(seen, (c.owner[low], c.totals[low] - 1), 1)
         covered = np.bincount(c.owner, np.where(c.totals > 0, discounted(c.shorter, factors), 0), len(c.slots))
         own = np.sum([_by_count(c.totals), *(x for x in requests["own"].to_pylist() if x)], axis=0)
-        return _replies(requests, {"totals": _marked(c.totals, c.grams_of), "seen": [_packed(seen[p]) for p in c.slots_of],
-                                   "covered": [_packed(covered[p]) for p in c.slots_of]}, own.tolist())
+        return _replies(requests, {"totals": _marked(c.totals, c.grams_of), "seen": [_packed(seen[p] * u.astype(np.int32)) for p, u in zip(c.slots_of, c.unsure)],
+                                   "covered": [_packed(covered[p] * u[:, 0]) for p, u in zip(c.slots_of, c.unsure)]}, own.tolist())
     return answer
 
 
@@ -386,8 +400,8 @@ def _merged(requests: pa.Table) -> pa.Table:
     order = order[c.totals[order] > 0]
     per_slot = np.bincount(c.owner[order], minlength=len(c.slots))
     return pa.table({
-        "part": requests["part"][:1], "batch": pa.nulls(1, pa.int64()), "slots": [c.slots.tobytes()],
-        "per_slot": [_packed(np.stack([per_slot, np.zeros_like(per_slot)], 1))], "followers": [c.followers[order].tobytes()],
+        "part": requests["part"][:1], "batch": pa.nulls(1, pa.int64()), "slots": [_packed_keys(c.slots)],
+        "per_slot": [_packed(np.stack([per_slot, 0 * per_slot, 0 * per_slot], 1))], "followers": [c.followers[order].tobytes()],
         "counts": [_packed(c.totals[order].astype(np.int32))], "shorter": [_packed(c.shorter[order])],
         "own": pa.nulls(1, pa.list_(pa.int64()))})
 
