@@ -37,7 +37,7 @@ from gridlake.llm.storage import Scratch
 from gridlake.llm.words import hashed_words, mix
 
 # Text per batch, and training tokens per partition of the count tables.
-BATCH_BYTES, PARTITION_TOKENS = 7_000_000, 800_000
+BATCH_BYTES, PARTITION_TOKENS = 5_000_000, 800_000
 # Counts above this are not discounted.
 DISCOUNTED = 5
 # So much of a word's hash tells it apart from others after the same context.
