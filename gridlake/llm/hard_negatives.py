@@ -23,6 +23,10 @@ from gridlake.llm.storage import Scratch
 
 # Rows per block, zone maps that one task compares with a pack of anchors, and anchors per pack.
 BLOCK_ROWS, PAGE_ZONES, PACK_ANCHORS = 1024, 1024, 1024
+# Blocks, or packs of anchors, that a task decodes at once: each may take a megabyte.
+ROWS_AT_ONCE = 8
+# Tasks that meetings of anchors and zone maps are dealt over.
+MOST_TASKS = 2000
 # Cells of the curve per dimension, as a power of two.
 CELL_BITS = 4
 
@@ -171,9 +175,11 @@ def _search(anchors: DataFrame, blocks: DataFrame, same_label: bool, k: int, scr
     zones = blocks.groupBy(F.pmod(F.xxhash64("block"), F.lit(pages)).cast("int").alias("page")).agg(
         F.collect_list("block").alias("blocks"), F.collect_list("least_label").alias("first_labels"),
         F.collect_list("most_label").alias("last_labels"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("low", "high")])
-    # The anchors are a stated set of queries: each pack meets each page of zone maps once.
-    chosen = scratch.keep(packed.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))).join(
-        zones, "page").drop("page", "pack").mapInArrow(_choose_blocks(same_label), f"block long, {_ANCHORS}"))
+    # The anchors are a stated set of queries: each pack meets each page of zone maps once.  One such
+    # meeting may choose all blocks of the page, so meetings are dealt over tasks.
+    meetings = packed.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))).join(zones, "page")
+    chosen = scratch.keep(meetings.repartition(min(packs * pages, MOST_TASKS), "pack", "page").drop("page", "pack").mapInArrow(
+        _choose_blocks(same_label), f"block long, {_ANCHORS}"), ROWS_AT_ONCE)
     found = chosen.join(blocks.select("block", *[F.col(c).alias(f"block_{c}") for c in ("ids", "labels", "vectors")]), "block")
     best = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "found")
     return scratch.keep(found.mapInArrow(_read_blocks(same_label, k), "anchor long, window int, found long, score long")
@@ -209,7 +215,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "ve
                                          F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v"))))
     ordered = rows.mapInArrow(_curve_order, "id long, label long, asks boolean, v array<double>, key binary")
     blocks = scratch.keep(ordered.repartitionByRange("key", "id").sortWithinPartitions("key", "id").drop("key")
-                          .mapInArrow(_blocks, _BLOCK))
+                          .mapInArrow(_blocks, _BLOCK), ROWS_AT_ONCE)
 
     anchors = scratch.keep(blocks.mapInArrow(
         _home_anchors(positives), "id long, label long, v array<double>, least array<double>, most array<double>"

@@ -38,9 +38,16 @@ class Scratch:
         self.root = run_folder(spark, label)
         self._paths: dict[int, str] = {}
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, rows_at_once: int | None = None) -> DataFrame:
+        """Write ``df`` and return the written table.
+
+        Spark decodes up to thousands of rows at once, but never more than a row
+        group holds.  A table whose single rows are large names their number in
+        ``rows_at_once``, so that readers need no more memory than these take.
+        """
         path = f"{self.root}/{len(self._paths)}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        writer = df.write if rows_at_once is None else df.write.option("parquet.block.row.count.limit", rows_at_once)
+        writer.parquet(path)
         kept = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(kept)] = path
         self._hold = getattr(self, "_hold", [])

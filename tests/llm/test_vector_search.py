@@ -3,9 +3,11 @@
 import itertools
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridlake.llm import graph_search, hard_negatives
+from gridlake.llm.storage import Scratch
 
 SCHEMA = "vec_id long, label int, embedding array<double>, score string, rank int"  # the last two clash with results
 ODD = [(900, 1, None), (910, 1, [0.0] * 16), (920, 1, [float("nan")] * 16), (930, 1, [None] * 16), (940, 1, []), (None, 1, [1.0] * 16)]
@@ -81,3 +83,14 @@ def test_few_vectors_have_few_neighbours(spark):
     found = graph_search.nearest_neighbours(few, F.col("vec_id") == 1).collect()
     assert [tuple(r) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1, 2, 1.0), (1, 2, 3, -1.0)]
     assert graph_search.nearest_neighbours(few.limit(0), F.lit(True)).count() == 0
+
+
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    """A reader decodes a row group at most, so its memory doesn't grow with the table."""
+    scratch = Scratch(spark, "large-rows")
+    wide = spark.range(0, 50, 1, 1).select("id", F.array_repeat(F.lit(0.5), 1000).alias("v"))
+    kept = scratch.keep(wide, rows_at_once=8)
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in kept.inputFiles()]
+    sizes = [f.metadata.row_group(k).num_rows for f in files for k in range(f.metadata.num_row_groups)]
+    assert sum(sizes) == kept.count() == 50
+    assert max(sizes) <= 8
