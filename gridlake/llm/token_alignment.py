@@ -34,6 +34,8 @@ from gridlake.llm.storage import Scratch
 
 # Characters per chunk of a long text, per batch of documents, and remembered by a worker.
 CHUNK_CHARS, BATCH_CHARS, MEMO_CHARS = 32_768, 2_000_000, 10_000_000
+# Batches of documents, and chunks, that a task decodes at once.
+BATCHES_AT_ONCE, CHUNKS_AT_ONCE = 4, 256
 # Neighbouring fragments that one task joins.
 FAN_IN = 16
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -276,25 +278,22 @@ def _close_documents(tokenizers: TokenizerPair, first_batch: int):
     return close
 
 
-def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(len(batch)):
-            row = {name: batch.column(name)[k] for name in batch.schema.names}
-            links, times = (row[c].values.to_numpy() for c in ("links", "times"))
-            ends = np.append(0, np.cumsum(row["sizes"].values.to_numpy()))
-            answers = row["answers"].values if row["answers"].is_valid else None
+def _count_links(batch: pa.Table, answers: pa.Table) -> pa.Table:
+    """The numbers of a batch's documents, from what the corpus says of each pair that the batch holds."""
+    order = np.argsort(answers["pairs"].to_numpy())  # a batch lists its pairs in ascending order
+    held, best = (answers[c].to_numpy()[order] for c in ("held", "best"))
+    row = {name: batch[name].combine_chunks()[0] for name in batch.column_names}
+    links, times = (row[c].values.to_numpy() for c in ("links", "times"))
+    ends = np.append(0, np.cumsum(row["sizes"].values.to_numpy()))
 
-            def total(each: np.ndarray) -> pa.Array:
-                sums = np.append(0, np.cumsum(each * times.astype(np.int64)))
-                return pa.array(sums[ends[1:]] - sums[ends[:-1]])
+    def total(each: np.ndarray) -> pa.Array:
+        sums = np.append(0, np.cumsum(each * times.astype(np.int64)))
+        return pa.array(sums[ends[1:]] - sums[ends[:-1]])
 
-            # Answers come in the order of the batch's pairs.
-            held = answers.field("held").to_numpy() if answers else np.zeros(0, np.int64)
-            best = answers.field("best").to_numpy(zero_copy_only=False) if answers else np.zeros(0, bool)
-            yield pa.RecordBatch.from_arrays(
-                [row["docs"].values, *(row[c].values for c in ("n_a", "n_b", "n_groups")), total(np.ones(len(links), np.int64)),
-                 total(best[links]), total(held[links]), row["digests"].values],
-                ["doc", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+    return pa.table(
+        [row["docs"].values, *(row[c].values for c in ("n_a", "n_b", "n_groups")), total(np.ones(len(links), np.int64)),
+         total(best[links]), total(held[links]), row["digests"].values],
+        ["doc", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokenizers(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -313,25 +312,25 @@ def align_tokenizers(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "
     scratch = Scratch(docs.sparkSession, "token-alignment")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     long_text = F.coalesce(F.length("text") > CHUNK_CHARS, F.lit(False))
-    short = scratch.keep(texts.where(~long_text).mapInArrow(_align_documents(tokenizers), _BATCH))
+    short = scratch.keep(texts.where(~long_text).mapInArrow(_align_documents(tokenizers), _BATCH), BATCHES_AT_ONCE)
 
-    chunks = scratch.keep(texts.where(long_text).mapInArrow(_chunks, "row long, doc long, place int, text string"))
+    chunks = scratch.keep(texts.where(long_text).mapInArrow(_chunks, "row long, doc long, place int, text string"), CHUNKS_AT_ONCE)
     fragments = chunks.repartition("row", "place").mapInArrow(_open_chunks(tokenizers), _FRAGMENT)
     most = chunks.agg(F.max("place")).first()[0] or 0
     while most:
         fragments = fragments.groupBy("row", F.floor(F.col("place") / FAN_IN)).applyInArrow(_join_neighbours(tokenizers), _FRAGMENT)
         most //= FAN_IN
     # Numbered apart from the other batches.
-    long = scratch.keep(fragments.mapInArrow(_close_documents(tokenizers, 1 << 31), _BATCH))
+    long = scratch.keep(fragments.mapInArrow(_close_documents(tokenizers, 1 << 31), _BATCH), BATCHES_AT_ONCE)
 
     batches = short.union(long)
     asked = batches.select("batch", F.explode(F.arrays_zip("pairs", "holders")).alias("x")).select("batch", "x.*")
     of_token = Window.partitionBy(F.shiftright("pairs", 32))  # at most one row for each token of B
     counts = asked.groupBy("pairs").agg(F.sum("holders").alias("held")).withColumn(
         "best", F.col("held") == F.max("held").over(of_token))
-    answers = asked.join(counts, "pairs").groupBy("batch").agg(
-        F.sort_array(F.collect_list(F.struct("pairs", "held", "best"))).alias("answers"))
-    return batches.join(answers, "batch", "left").mapInArrow(_count_links, (
+    # A task holds the answers of one batch at a time, however many batches it has.
+    answers = asked.join(counts, "pairs").select(F.col("batch").alias("asker"), "pairs", "held", "best")
+    return batches.drop("pairs", "holders").groupBy("batch").cogroup(answers.groupBy("asker")).applyInArrow(_count_links, (
         "doc long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )).withColumnRenamed("doc", id_col)
 

@@ -84,3 +84,5 @@ def test_counts_over_all_documents(spark, tokenizers):
     for k, pairs in linked.items():
         assert found[k][4:6] == (sum(held[p] == best[p >> 32] for p in pairs), sum(held[p] for p in pairs))
     assert token_alignment.align_tokenizers(docs.limit(0), tokenizers).count() == 0
+    without_tokens = docs.where("text IS NULL OR text = ''")
+    assert [tuple(r)[1:] for r in token_alignment.align_tokenizers(without_tokens, tokenizers).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 2
