@@ -60,7 +60,8 @@ def write_rebuild(lake: Lakehouse, tables: dict[tuple[str, str], DataFrame]) ->
     """Overwrite each table with its rebuilt rows, in load order."""
     for layer, name in LOAD_ORDER:
         if (layer, name) in tables:
-            lake.replace(layer, name, tables[(layer, name)], PARTITIONING.get(name))
+            clustered = layer == PROCESSED and dsets.BY_NAME[name].range_key is not None
+            lake.replace(layer, name, tables[(layer, name)], PARTITIONING.get(name), clustered)
 
 
 def full_load(spark: SparkSession, raw_root: str, data_source: str = DEFAULT_SOURCE,

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from gridlake.jobs import analysis, tables
 from gridlake.jobs.common import feed, open_lake, rebuild
+from gridlake.plans.ingest import rebuild_fact
 from gridlake.plans.loads import PROCESSED
 from gridlake.sources import datasets as dsets
+from gridlake.sources.schemas import with_batch
 
 
 def plan_of(df) -> str:
@@ -51,3 +53,13 @@ def test_the_pairing_job_is_the_only_product(spark, small):
     plan = plan_of(tables.circuit_race_cross(spark, small))
     assert "BroadcastNestedLoopJoin" in plan or "CartesianProduct" in plan
     assert plan_of(tables.circuit_races_full(spark, small).where(F.lit(True))).count("NestedLoop") == 0
+
+
+def test_rebuilt_lap_times_are_shuffled_once(spark):
+    """One order of the rows serves both choices among repeats, and the partitions that are written."""
+    laps = [(7, 1, 1, 2, "1:31", 91000, "2021-03-21"), (7, 1, 1, 1, "1:30", 90000, "2021-03-21"),
+            (7, 1, 2, 1, "1:29", 89000, "2021-03-21"), (7, 1, 2, 1, "1:28", 88000, "2021-03-28"),
+            (7, None, 2, 1, "1:27", 87000, "2021-03-21"), (7, None, 2, 1, "1:27", 87000, "2021-03-28")]
+    rows = rebuild_fact(spark.createDataFrame(laps, with_batch(dsets.LAP_TIMES.schema)), dsets.LAP_TIMES)
+    assert plan_of(rows).count("Exchange ") == 1
+    assert sorted(r.milliseconds for r in rows.collect()) == [87000, 87000, 88000, 90000]
