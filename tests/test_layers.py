@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import as_bag
@@ -13,6 +14,7 @@ from gridlake.jobs import history, ingestion, loads, reports, tables
 from gridlake.jobs.common import loader, open_lake
 from gridlake.operators.changes import merge_columns
 from gridlake.plans.loads import PRESENTATION, PROCESSED
+from gridlake.session import held, session_conf
 from gridlake.sources import datasets as dsets
 
 
@@ -102,3 +104,15 @@ def test_calendar_and_circuits_of_a_season(spark, small):
     assert with_races.count() == len(hosts) > 0
     assert hosts.isdisjoint({r.circuit_id for r in without.collect()})
     assert without.where("circuit_id >= 70").count() == 0 and without.count() > 0
+
+
+def test_kept_rows_of_a_small_batch_lie_in_few_partitions(spark):
+    first = Window.partitionBy(F.col("id") % 10).orderBy("id")
+    with session_conf(spark, spark__sql__shuffle__partitions="50"):
+        rows = spark.range(100).withColumn("nth", F.row_number().over(first))
+        with held(rows):
+            with held(rows):  # a step that keeps what its caller keeps must not drop it
+                assert rows.count() == 100
+            assert rows.storageLevel.useMemory
+            assert rows.rdd.getNumPartitions() < 10
+        assert not rows.storageLevel.useMemory
