@@ -191,6 +191,11 @@ class TokenizerPair:
             self._opened[self.key] = WordAligner(self.ranks, self.model)
         return self._opened[self.key]
 
+    @classmethod
+    def close(cls) -> None:
+        """Free the tokenizers of this worker, and the words it remembers."""
+        cls._opened.clear()
+
 
 def _record_batch(rows: list[dict], schema: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
@@ -280,6 +285,7 @@ def _close_documents(tokenizers: TokenizerPair, first_batch: int):
 
 def _count_links(batch: pa.Table, answers: pa.Table) -> pa.Table:
     """The numbers of a batch's documents, from what the corpus says of each pair that the batch holds."""
+    TokenizerPair.close()  # this worker may have aligned words before, and needs the memory now
     order = np.argsort(answers["pairs"].to_numpy())  # a batch lists its pairs in ascending order
     held, best = (answers[c].to_numpy()[order] for c in ("held", "best"))
     row = {name: batch[name].combine_chunks()[0] for name in batch.column_names}

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gridlake.llm import packing, token_alignment
@@ -86,3 +87,12 @@ def test_counts_over_all_documents(spark, tokenizers):
     assert token_alignment.align_tokenizers(docs.limit(0), tokenizers).count() == 0
     without_tokens = docs.where("text IS NULL OR text = ''")
     assert [tuple(r)[1:] for r in token_alignment.align_tokenizers(without_tokens, tokenizers).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 2
+
+
+def test_counting_links_frees_the_remembered_words(tokenizers):
+    tokenizers.aligner().align_texts(["some words"])
+    one = {name: [[1]] for name in ("docs", "n_a", "n_b", "n_groups", "sizes")}
+    batch = pa.table({**one, "digests": [["d"]], "links": [[0]], "times": [[2]]})
+    found = token_alignment._count_links(batch, pa.table({"pairs": [5], "held": [3], "best": [True]}))
+    assert list(found.to_pylist()[0].values()) == [1, 1, 1, 1, 2, 2, 6, "d"]
+    assert not token_alignment.TokenizerPair._opened
