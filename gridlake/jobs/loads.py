@@ -16,6 +16,7 @@ from gridlake.plans import marts
 from gridlake.plans.ingest import DEFAULT_SOURCE, conform
 from gridlake.plans.late import LateBatchLoader
 from gridlake.plans.loads import MART_TABLES, PRESENTATION, PROCESSED, BatchLoader
+from gridlake.session import written_once
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import RACE_BUCKET
@@ -239,7 +240,8 @@ def malformed_rows(spark: SparkSession, raw_root: str, lake: Lakehouse | None =
     lake = open_lake(spark, lake)
     lake.reset_layer(QUARANTINE, drop=False)
     delivered = spark.read.parquet(f"{raw_root}/raw_lap_lines.parquet")
-    lines = parse_lap_lines(delivered)
+    # Written before both tables read it: else each would take every line apart, once to choose and once to store.
+    lines = written_once(parse_lap_lines(delivered), "lap-lines")
     lake.replace(PROCESSED, "provider_lap_times", lines.where("reason IS NULL").select(*LINE_FIELDS, "file", "line", "file_date"))
     lake.replace(QUARANTINE, "lap_lines", lines.where("reason IS NOT NULL").select(
         F.col("lineId").alias("line_id"), "file", "line", "text", "file_date", "reason"))

@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.jobs import loads
 from gridlake.plans.ingest import prepare
 from gridlake.sources import datasets as dsets
 from gridlake.sources.external import declare_raw_tables, raw_table_counts
@@ -164,3 +165,20 @@ def test_batch_loader_on_delivered_files(spark, delivery, tmp_path):
         ("Ann  Able", 25.5, 1, 1), (None, 0.0, 0, 2)}
     calc = spark.table("feedlake_presentation.calculated_race_results").collect()
     assert [(r.driver_id, r.calculated_points) for r in calc] == [(1, 10)]
+
+
+def test_delivered_lap_lines_are_taken_apart_once(spark, tmp_path, monkeypatch):
+    # Lines made up for this test; the third has a word for a lap number.
+    lines = [(k, "laps.csv", k, text, "2021-03-21") for k, text in enumerate(["1,2,3,4,1:20.1,80100", "1,2,4,4,,", "1,2,five,4,,"])]
+    spark.createDataFrame(lines, "lineId long, file string, line int, text string, file_date string").write.parquet(
+        f"{tmp_path}/raw_lap_lines.parquet")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        seen.add(1)
+        return text
+
+    parse = loads.parse_lap_lines
+    monkeypatch.setattr(loads, "parse_lap_lines", lambda rows: parse(rows.withColumn("text", F.udf(counted)("text"))))
+    assert [(r.line_id, r.reason) for r in loads.malformed_rows(spark, str(tmp_path)).collect()] == [(2, "number")]
+    assert seen.value == len(lines)
