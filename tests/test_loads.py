@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from gridlake.jobs.common import loader, open_lake, rebuild
 from gridlake.operators import history as H
 from gridlake.operators.changes import latest_per_group
 from gridlake.plans.ingest import prepare
-from gridlake.plans.loads import PROCESSED
+from gridlake.plans.loads import PRESENTATION, PROCESSED, BatchLoader
+from gridlake.session import at_once
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import processed_columns
 from gridlake.streaming.loads import upsert_stream
@@ -71,6 +73,42 @@ def test_backfill_resumes_after_a_stop(spark, small):
         loads.backfill(spark, small, ["2021-05-02"], lake=lake)
 
 
+def test_datasets_of_a_batch_are_stored_at_the_same_time(spark, small):
+    everyone = threading.Barrier(len(dsets.ALL), timeout=60)
+
+    class Meeting(BatchLoader):
+        def store(self, ds, file_date, rows):
+            everyone.wait()  # passes only when all eight have come here
+            super().store(ds, file_date, rows)
+
+    ld = loader(spark, small)
+    date = ld.feed.batch_dates()[0]
+    assert Meeting(ld.lake, ld.feed).load_batch(date) == [ds.name for ds in dsets.ALL]
+
+
+def test_a_failing_ingest_stops_the_batch_before_its_marts(spark, small):
+    class Failing(BatchLoader):
+        def store(self, ds, file_date, rows):
+            if ds is dsets.LAP_TIMES:
+                raise OSError("no space left")
+            super().store(ds, file_date, rows)
+
+    ld = loader(spark, small)
+    date = ld.feed.batch_dates()[0]
+    with pytest.raises(OSError):
+        Failing(ld.lake, ld.feed).load_batch(date)
+    assert not ld.lake.exists(PRESENTATION, "race_results")
+    ld.load_batch(date)
+    assert ld.lake.exists(PRESENTATION, "race_results")
+
+
+def test_steps_at_once_share_settings_and_leave_none(spark):
+    setting, seen = "spark.sql.sources.partitionOverwriteMode", []
+    before = spark.conf.get(setting)
+    at_once(spark, [lambda: seen.append(spark.conf.get(setting).lower())] * 3)
+    assert seen == ["dynamic"] * 3 and spark.conf.get(setting) == before
+
+
 def test_history_reads_every_version(spark, small):
     lake, hist_name, ver_name = history_jobs.build_results_history(spark, small)
     hist, versions = spark.table(hist_name), spark.table(ver_name)
