@@ -109,6 +109,19 @@ def test_steps_at_once_share_settings_and_leave_none(spark):
     assert seen == ["dynamic"] * 3 and spark.conf.get(setting) == before
 
 
+def test_write_strategies_are_loaded_at_the_same_time(spark, small, monkeypatch):
+    both, load = threading.Barrier(2, timeout=60), BatchLoader.load_batch
+
+    def load_together(self, file_date):
+        both.wait()
+        return load(self, file_date)
+
+    monkeypatch.setattr(BatchLoader, "load_batch", load_together)
+    counts = loads.load_dated_batch(spark, small, ["2021-03-21"])
+    rows = {(r.strategy, r.table_name): r.total_rows for r in counts.collect()}
+    assert len(rows) == 16 and all(rows["merge", ds.name] == rows["overwrite", ds.name] > 0 for ds in dsets.ALL)
+
+
 def test_history_reads_every_version(spark, small):
     lake, hist_name, ver_name = history_jobs.build_results_history(spark, small)
     hist, versions = spark.table(hist_name), spark.table(ver_name)
