@@ -66,30 +66,32 @@ def conflicting_rows(raw: DataFrame, ds: Dataset) -> DataFrame:
     Results are first reduced to one row per race and driver, as their load does.
     """
     keys = [BATCH_COLUMN, *RAW_KEYS[ds.name]]
-    rows = (dedupe_within_batch(raw, ds) if ds is dsets.RESULTS else raw).where(~any_null(keys)).distinct()
-    shared = rows.groupBy(*keys).count().where("count > 1").drop("count")
-    return rows.join(shared, keys, "left_semi")
+    rows = (dedupe_within_batch(raw, ds) if ds is dsets.RESULTS else raw).where(~any_null(keys))
+    # Shuffled once: where the rows of a key meet, equal rows meet too.
+    different = rows.repartition(*keys).distinct()
+    return different.withColumn("__rows", F.count("*").over(Window.partitionBy(*keys))).where("__rows > 1").drop("__rows")
 
 
 def batch_quality(raw: DataFrame, ds: Dataset, conflicts: DataFrame, raw_races: DataFrame,
                   raw_drivers: DataFrame) -> DataFrame:
     """One row per batch: how many rows repeat, lack a key part or name an unknown race or driver."""
-    # Equal rows are counted first, so the joins meet each row once.
-    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    # Counted by race and driver first, so that the joins meet a few numbers instead of all rows.
+    ids = [BATCH_COLUMN, "raceId", "driverId"]
+    numbers = ["row_count", "repeated_rows", "null_key_rows"]
+    lacking = F.when(any_null(RAW_KEYS[ds.name]), F.col("copies")).otherwise(0)
+    counts = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).groupBy(*ids).agg(
+        F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated_rows"), F.sum(lacking).alias("null_key_rows"))
     for id_col, known in (("raceId", raw_races), ("driverId", raw_drivers)):
-        ids = known.select(BATCH_COLUMN, id_col).dropna().distinct().withColumn(f"known_{id_col}", F.lit(True))
-        rows = rows.join(ids, [BATCH_COLUMN, id_col], "left")
+        known_ids = known.select(BATCH_COLUMN, id_col).dropna().distinct().withColumn(f"known_{id_col}", F.lit(True))
+        counts = counts.join(known_ids, [BATCH_COLUMN, id_col], "left")
 
-    def copies(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+    def unknown(id_col: str) -> Column:
+        return F.sum(F.when(F.col(f"known_{id_col}").isNull(), F.col("row_count")).otherwise(0))
 
     keys = [BATCH_COLUMN, *RAW_KEYS[ds.name]]
     found = conflicts.select(*keys).distinct().groupBy(BATCH_COLUMN).agg(F.count("*").alias("conflicting_keys"))
-    return rows.groupBy(BATCH_COLUMN).agg(
-        F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        copies(any_null(RAW_KEYS[ds.name])).alias("null_key_rows"),
-        copies(F.col("known_raceId").isNull()).alias("unknown_race_rows"),
-        copies(F.col("known_driverId").isNull()).alias("unknown_driver_rows"),
+    return counts.groupBy(BATCH_COLUMN).agg(
+        *[F.sum(n).alias(n) for n in numbers], unknown("raceId").alias("unknown_race_rows"), unknown("driverId").alias("unknown_driver_rows"),
     ).join(found, BATCH_COLUMN, "left").fillna(0, ["conflicting_keys"]).select(
         F.lit(ds.name).alias("table_name"), BATCH_COLUMN, "row_count", "repeated_rows", "null_key_rows",
         "unknown_race_rows", "unknown_driver_rows", "conflicting_keys", (F.col("conflicting_keys") == 0).alias("mergeable"))

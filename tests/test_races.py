@@ -113,6 +113,12 @@ def test_quality_of_a_batch(spark):
     assert rows(report) == [("pit_stops", "2021-03-21", 5, 1, 1, 1, 1, 1, False)]
 
 
+def test_conflicts_are_found_with_one_shuffle(spark):
+    stops = raw(spark, dsets.PIT_STOPS, stop(10, 1, 2), stop(10, 1, 3))
+    plan = deliveries.conflicting_rows(stops, dsets.PIT_STOPS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_forecast_beats_the_constant_one(spark, data_root):
     lake = open_lake(spark)
     found = race_jobs.podium_forecast(spark, f"{data_root}/sf0.01", lake)
