@@ -230,6 +230,7 @@ def _align_documents(tokenizers: TokenizerPair):
                 ids, texts = (column.slice(a, b - a).to_pylist() for column in batch.columns)
                 yield _record_batch([_batch_row(number, ids, aligner.align_texts(texts))], _BATCH)
                 number += 1
+        pa.default_memory_pool().release_unused()  # an idle worker needs none of it while others work
     return align
 
 
