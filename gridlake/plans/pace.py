@@ -21,20 +21,20 @@ def positions_lost_in_pits(raw_stops: DataFrame, raw_laps: DataFrame) -> DataFra
     """
     driver, lap = ["raceId", "driverId"], ["raceId", "driverId", "lap"]
     whole = " AND ".join(f"{c} IS NOT NULL" for c in ("driverId", "lap", "milliseconds"))
-    timed = raw_laps.where(whole).where("lap >= 1").groupBy(*lap).agg(
-        F.max(F.struct("file_date", -F.col("milliseconds").cast("long"))).alias("timed")).select(
-        *lap, (-F.col("timed.col2")).alias("ms"))
-    so_far = Window.partitionBy(*driver).orderBy("lap")
-    crossings = timed.select(*lap, F.sum("ms").over(so_far).alias("crossed"), F.row_number().over(so_far).alias("laps")).where(
-        F.col("laps") == F.col("lap")).drop("laps")
-
     best = F.max(F.struct("file_date", -F.col("milliseconds").cast("long"), -F.col("lap")))
     stops = raw_stops.where(whole).where("stop IS NOT NULL").groupBy(*driver, "stop").agg(best.alias("row")).select(
         *driver, (-F.col("row.col3")).alias("lap"), (-F.col("row.col2")).alias("ms")).groupBy(*lap).agg(F.sum("ms").alias("stop_ms"))
-    # Only races with stops; all their drivers count for the positions.
-    crossings = crossings.join(stops.select("raceId").distinct(), "raceId", "left_semi")
+    # Only races with stops; all their drivers count for the positions.  Their ids are little beside the laps.
+    laps = raw_laps.where(whole).where("lap >= 1").join(F.broadcast(raw_stops.select("raceId").distinct()), "raceId", "left_semi").select(
+        *lap, F.struct("file_date", (-F.col("milliseconds").cast("long")).alias("minus_ms")).alias("timed"), F.lit(None).cast("long").alias("stop_ms"))
+    # All further steps need a race's rows together, so laps and stops are shuffled once, by race.
+    field = laps.unionByName(stops, allowMissingColumns=True).repartition("raceId").groupBy(*lap).agg(
+        F.max("timed").alias("timed"), F.max("stop_ms").alias("stop_ms")).where("timed IS NOT NULL")
+    so_far = Window.partitionBy(*driver).orderBy("lap")
+    field = field.select(*lap, "stop_ms", F.sum(-F.col("timed.minus_ms")).over(so_far).alias("crossed"),
+                         F.row_number().over(so_far).alias("laps")).where(F.col("laps") == F.col("lap")).drop("laps")
     left = F.col("crossed") + F.coalesce("stop_ms", F.lit(0))
-    field = crossings.join(stops, lap, "left").withColumn("left", left)
+    field = field.withColumn("left", left)
     same_lap = Window.partitionBy("raceId", "lap")
     placed = field.withColumns({"before": F.rank().over(same_lap.orderBy("crossed")).cast("long"),
                                 "after": F.rank().over(same_lap.orderBy("left")).cast("long")})

@@ -55,6 +55,17 @@ def test_phases_find_a_planted_slow_one_and_none_in_an_even_race(spark):
     assert found == [(1, 1, 11, 1.0), (1, 12, 15, 1.4), (1, 16, 30, 1.0), (2, 1, 30, 1.0)]
 
 
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_laps_are_shuffled_once(spark):
+    laps, stops = (spark.createDataFrame([], f"raceId long, driverId long, lap int, milliseconds int, file_date string{more}")
+                   for more in ("", ", stop int"))
+    # Three more for the stops, which are few.
+    assert _shuffles(pace.positions_lost_in_pits(stops, laps)) <= 4
+
+
 def test_spans_of_seasons_within_five_percent(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
     exact = {row[:2]: row[2] for row in duckdb_rows(duckdb_sql.DRIVERS_BY_SPAN, small)[1]}
