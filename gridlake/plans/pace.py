@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 # What one more phase must save in squared distance from the phases' mean pace.
 PHASE_COST = 0.002
+# Laps of races that are cut into phases together, which bounds a task's memory.
+CUT_TOGETHER = 100_000
 
 
 def positions_lost_in_pits(raw_stops: DataFrame, raw_laps: DataFrame) -> DataFrame:
@@ -56,33 +60,53 @@ def positions_lost_in_pits(raw_stops: DataFrame, raw_laps: DataFrame) -> DataFra
         (F.col("after") - F.col("before")).alias("positions_lost"), (F.col("moment") - ahead).alias("gap_ahead_ms"))
 
 
-def even_runs(levels: np.ndarray, cost: float = PHASE_COST) -> list[tuple[int, int]]:
-    """Cut a series into runs (first, last) so that the squared distances from
-    each run's mean, plus ``cost`` for each run, add up to the least."""
-    n = len(levels)
-    shifted = levels - levels.mean()
-    sums, squares = np.append(0, np.cumsum(shifted)), np.append(0, np.cumsum(shifted**2))
-    least, begins = np.zeros(n + 1), np.zeros(n + 1, int)
+def even_runs_of_each(levels: np.ndarray, cost: float = PHASE_COST) -> list[list[tuple[int, int]]]:
+    """Cut each row, a series, into runs (first, last) so that the squared distances
+    from each run's mean, plus ``cost`` for each run, add up to the least."""
+    count, n = levels.shape
+    shifted = levels - levels.mean(axis=1, keepdims=True)
+    sums, squares = (np.pad(x.cumsum(axis=1), ((0, 0), (1, 0))) for x in (shifted, shifted**2))
+    least, begins = np.zeros((count, n + 1)), np.zeros((count, n + 1), int)
     for end in range(1, n + 1):
-        start = np.arange(end)
-        total = least[:end] + squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / (end - start) + cost
-        begins[end] = total.argmin()
-        least[end] = total[begins[end]]
-    runs, end = [], n
-    while end:
-        runs.append((int(begins[end]), end - 1))
-        end = begins[end]
-    return runs[::-1]
-
-
-def _race_phases(race: pa.Table) -> pa.Table:
-    race = race.sort_by("lap")
-    level, lap = race["level"].to_numpy(), race["lap"].to_numpy()
-    level = level / np.median(level)
-    runs = even_runs(level)
-    return pa.table({"source": pa.array([race["source"][0].as_py()] * len(runs)), "race_id": pa.array([race["race_id"][0].as_py()] * len(runs)),
-                     "first_lap": pa.array([lap[a] for a, _ in runs], pa.int32()), "last_lap": pa.array([lap[b] for _, b in runs], pa.int32()),
-                     "pace_ratio": pa.array([float(level[a:b + 1].mean()) for a, b in runs])})
+        spread = squares[:, [end]] - squares[:, :end] - (sums[:, [end]] - sums[:, :end]) ** 2 / np.arange(end, 0, -1)
+        total = least[:, :end] + spread + cost
+        begins[:, end], least[:, end] = total.argmin(axis=1), total.min(axis=1)
+    found = []
+    for begin in begins.tolist():
+        runs, end = [], n
+        while end:
+            runs.append((begin[end], end - 1))
+            end = begin[end]
+        found.append(runs[::-1])
+    return found
+
+
+def even_runs(levels: np.ndarray, cost: float = PHASE_COST) -> list[tuple[int, int]]:
+    """The runs of a single series."""
+    return even_runs_of_each(levels[np.newaxis], cost)[0]
+
+
+def _phases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Phases of races, one in each row with its laps in order.  Races of equal length are cut together."""
+    for races in batches:
+        ends = races["laps"].offsets.to_numpy()
+        lap, level = (races["laps"].values.field(k).to_numpy() for k in ("lap", "level"))
+        lengths, rows = np.diff(ends), {k: [] for k in ("race", "first_lap", "last_lap", "pace_ratio")}
+        for n in np.unique(lengths):
+            same = np.flatnonzero(lengths == n)
+            for some in np.array_split(same, len(same) * n // CUT_TOGETHER + 1):
+                at = ends[some][:, np.newaxis] + np.arange(n)
+                laps, levels = lap[at], level[at] / np.median(level[at], axis=1, keepdims=True)
+                for k, runs in enumerate(even_runs_of_each(levels)):
+                    for a, b in runs:
+                        rows["race"].append(some[k])
+                        rows["first_lap"].append(laps[k, a])
+                        rows["last_lap"].append(laps[k, b])
+                        rows["pace_ratio"].append(levels[k, a:b + 1].mean())
+        race = pa.array(rows.pop("race"), pa.int64())
+        yield pa.RecordBatch.from_pydict({"source": races["source"].take(race), "race_id": races["race_id"].take(race),
+                                          "first_lap": pa.array(rows["first_lap"], pa.int32()), "last_lap": pa.array(rows["last_lap"], pa.int32()),
+                                          "pace_ratio": pa.array(rows["pace_ratio"], pa.float64())})
 
 
 def slow_phases(laps: DataFrame) -> DataFrame:
@@ -94,7 +118,8 @@ def slow_phases(laps: DataFrame) -> DataFrame:
     """
     key = ["source", "race_id", "driver_id", "lap"]
     whole = " AND ".join(f"{c} IS NOT NULL" for c in (*key[1:], "milliseconds"))
-    once = laps.where(whole).groupBy(*key).agg(F.min("milliseconds").alias("ms"))
+    # All further steps need a race's laps together, so they are shuffled once.
+    once = laps.where(whole).repartition("source", "race_id").groupBy(*key).agg(F.min("milliseconds").alias("ms"))
     levels = once.groupBy("source", "race_id", "lap").agg(F.median("ms").alias("level"))
-    return levels.groupBy("source", "race_id").applyInArrow(
-        _race_phases, "source string, race_id long, first_lap int, last_lap int, pace_ratio double")
+    races = levels.groupBy("source", "race_id").agg(F.sort_array(F.collect_list(F.struct("lap", "level"))).alias("laps"))
+    return races.mapInArrow(_phases, "source string, race_id long, first_lap int, last_lap int, pace_ratio double")

@@ -55,11 +55,24 @@ def test_phases_find_a_planted_slow_one_and_none_in_an_even_race(spark):
     assert found == [(1, 1, 11, 1.0), (1, 12, 15, 1.4), (1, 16, 30, 1.0), (2, 1, 30, 1.0)]
 
 
+def test_races_of_any_length_are_cut_as_if_alone(spark):
+    rng = np.random.default_rng(3)
+    many = rng.choice([1.0, 1.1, 1.4], (7, 12)) + rng.normal(0, 0.02, (7, 12))
+    assert pace.even_runs_of_each(many) == [pace.even_runs(one) for one in many]
+    laps = [("feed", race, 1, lap, int(90_000 * many[race, lap])) for race in range(7) for lap in range(race + 1)]
+    table = spark.createDataFrame(laps, "source string, race_id long, driver_id long, lap int, milliseconds int")
+    found = {(r.race_id, r.first_lap, r.last_lap) for r in pace.slow_phases(table).collect()}
+    assert found == {(race, *run) for race in range(7) for run in pace.even_runs(
+        (lambda ms: ms / np.median(ms))(np.array([row[4] for row in laps if row[1] == race], float)))}
+
+
 def _shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
 def test_laps_are_shuffled_once(spark):
+    table = spark.createDataFrame([], "source string, race_id long, driver_id long, lap int, milliseconds int")
+    assert _shuffles(pace.slow_phases(table)) == 1
     laps, stops = (spark.createDataFrame([], f"raceId long, driverId long, lap int, milliseconds int, file_date string{more}")
                    for more in ("", ", stop int"))
     # Three more for the stops, which are few.
