@@ -7,70 +7,88 @@ published as they stand.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlake.plans.loads import PRESENTATION
+from gridlake.session import written_once
 from gridlake.sinks.lakehouse import Lakehouse
-from gridlake.sources.datasets import LAP_TIMES, RACE_BUCKET, RESULTS, race_bucket
+from gridlake.sources.datasets import LAP_TIMES, RACE_BUCKET, RESULTS, Dataset, race_bucket
 from gridlake.sources.schemas import BATCH_COLUMN
 from gridlake.streaming.loads import landing_stream
 
 FIRST_SEASON_WITH_LAPS = 1996
 DAYS_TO_COME = 7
+MS_A_DAY = 86_400_000
+# Races in one group of the state: handling them one by one takes longer than counting their laps.
+FOLLOWED_TOGETHER = 64
+# What the state knows: a race's day and the laps that it expects of each driver, and the laps that came.
+EXPECTED = ["race_id", "day", "driver_id", "laps"]
+RUNS = ["race_id", "driver_id", "first", "last", "day"]
 TABLE = "missing_laps"
 COUNTS = ("race_id long, driver_id long, due_date string, expected_laps int, on_time_laps int, late_laps int, missing_laps int, "
           "settled boolean")
 
 
-def _last_day(due: str) -> str:
-    return (dt.date.fromisoformat(due) + dt.timedelta(days=DAYS_TO_COME)).isoformat()
+def _in_runs(came: pd.DataFrame) -> pd.DataFrame:
+    """The first arrivals of laps, as runs of a driver's laps that came on the same day."""
+    came = came.groupby(["race_id", "driver_id", "laps"], as_index=False)["day"].min()
+    begins = np.ones(len(came), bool)
+    begins[1:] = (np.diff(came.to_numpy(), axis=0) != (0, 0, 1, 0)).any(axis=1)
+    ends = np.append(begins[1:], True)[:len(came)]
+    return came[begins].rename(columns={"laps": "first"}).assign(last=came["laps"][ends].to_numpy())[RUNS]
 
 
-def _counts(race_id: int, seen: dict, settled: bool) -> pd.DataFrame:
-    due, rows = seen["due"], []
-    for driver, expected in seen["expected"].items():
-        came = [date for lap, date in seen["laps"].get(driver, {}).items() if 1 <= int(lap) <= expected]
-        on_time = sum(date <= due for date in came)
-        late = sum(due < date <= _last_day(due) for date in came)
-        if expected > 0:
-            rows.append((race_id, int(driver), due, expected, on_time, late, expected - on_time - late, settled))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in COUNTS.split(", ")])
+def _lap_by_lap(runs: pd.DataFrame) -> pd.DataFrame:
+    laps = runs.loc[runs.index.repeat(runs["last"] - runs["first"] + 1)]
+    return laps.assign(laps=laps["first"] + laps.groupby(level=0).cumcount())[["race_id", "driver_id", "laps", "day"]]
 
 
-def follow_race(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in what has arrived of one race, and give its counts.
+def _counts(expected: pd.DataFrame, came: pd.DataFrame, settled: pd.Series) -> pd.DataFrame:
+    key = ["race_id", "driver_id"]
+    found = expected[expected["laps"] > 0].assign(settled=settled).merge(came.rename(columns={"day": "came"}), "left", key)
+    laps = (found[["last", "laps"]].min(axis=1, skipna=False) - found["first"].clip(lower=1) + 1).clip(lower=0).fillna(0).astype("int64")
+    late = found["came"] > found["day"]
+    found = found.assign(on_time_laps=laps.where(~late, 0), late_laps=laps.where(late & (found["came"] <= found["day"] + DAYS_TO_COME), 0))
+    counts = found.groupby([*key, "day", "laps", "settled"], as_index=False)[["on_time_laps", "late_laps"]].sum()
+    return counts.assign(due_date=counts["day"].to_numpy().astype("datetime64[D]").astype(str), expected_laps=counts["laps"],
+                         missing_laps=counts["laps"] - counts["on_time_laps"] - counts["late_laps"])[[c.split()[0] for c in COUNTS.split(", ")]]
+
+
+def follow_races(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in what has arrived of some races, and give the counts of those that changed or are over.
 
     Of a lap, the first arrival counts.  Laps of a race without results so far
-    are kept until those come.
+    are kept until those come.  A driver's laps mostly come together, so the state
+    holds runs of them: some hundred bytes for each race.
     """
-    seen = json.loads(state.get[0]) if state.exists else {"due": None, "expected": {}, "laps": {}}
-    if state.hasTimedOut:
+    stored = json.loads(state.get[0]) if state.exists else ([], [])
+    expected, came = (pd.DataFrame(np.array(rows, "int64").reshape(-1, len(names)), columns=names) for rows, names in zip(stored, (EXPECTED, RUNS)))
+    changed: Sequence[int] = []
+    if not state.hasTimedOut:
+        rows = pd.concat(arrivals, ignore_index=True)
+        changed = rows["race_id"].unique()
+        expected = pd.concat([expected, rows.loc[rows["is_result"] == 1, EXPECTED]], ignore_index=True)
+        expected = expected[expected["day"] == expected.groupby("race_id")["day"].transform("min")]
+        expected = expected.groupby(EXPECTED[:-1], as_index=False)["laps"].max()
+        came = _in_runs(pd.concat([_lap_by_lap(came), rows.loc[rows["is_result"] == 0, ["race_id", "driver_id", "laps", "day"]]], ignore_index=True))
+    ends = (expected["day"] + DAYS_TO_COME) * MS_A_DAY
+    over = ends < state.getCurrentWatermarkMs()
+    told = over | expected["race_id"].isin(changed)
+    yield _counts(expected[told], came, over)
+    came = came[~came["race_id"].isin(expected["race_id"][over])]
+    if over.all() and came.empty:
         state.remove()
-        yield _counts(key[0], seen, True)
         return
-    for rows in arrivals:
-        results = rows[rows["is_result"]]
-        first = results["file_date"].min() if len(results) else None
-        if first and (seen["due"] is None or first < seen["due"]):
-            seen["due"], seen["expected"] = first, {}
-        for driver, laps, date in results[["driver_id", "laps", "file_date"]].dropna().itertuples(index=False):
-            if date == seen["due"]:
-                seen["expected"][str(int(driver))] = max(int(laps), seen["expected"].get(str(int(driver)), 0))
-        for driver, lap, date in rows.loc[~rows["is_result"], ["driver_id", "laps", "file_date"]].dropna().itertuples(index=False):
-            laps = seen["laps"].setdefault(str(int(driver)), {})
-            laps[str(int(lap))] = min(date, laps.get(str(int(lap)), date))
-    state.update((json.dumps(seen),))
-    if seen["due"]:
-        over = dt.datetime.fromisoformat(_last_day(seen["due"])).replace(tzinfo=dt.timezone.utc)
-        state.setTimeoutTimestamp(max(int(over.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
-        yield _counts(key[0], seen, False)
+    state.update((json.dumps([expected[~over].to_numpy().tolist(), came.to_numpy().tolist()]),))
+    if not over.all():
+        state.setTimeoutTimestamp(max(int(ends[~over].min()), state.getCurrentWatermarkMs() + 1))
 
 
 def missing_laps_stream(spark: SparkSession, results: str, laps: str, races: DataFrame, lake: Lakehouse, checkpoint: str,
@@ -80,15 +98,23 @@ def missing_laps_stream(spark: SparkSession, results: str, laps: str, races: Dat
     ``races`` is the raw calendar.  A stream that was stopped goes on where it
     was.  Results that are corrected after their race was settled change nothing.
     """
-    covered = races.groupBy("raceId").agg(F.min("year").alias("first")).where(F.col("first") >= FIRST_SEASON_WITH_LAPS).select("raceId")
-
-    def arrivals(folder: str, ds, number: str) -> DataFrame:
-        rows = landing_stream(spark, folder, ds, files_per_trigger).join(covered, "raceId")
-        return rows.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), F.col(number).alias("laps"), BATCH_COLUMN,
-                           F.lit(ds is RESULTS).alias("is_result"), F.to_timestamp(BATCH_COLUMN).alias("at")).withWatermark("at", "1 day")
-
-    counts = arrivals(results, RESULTS, "laps").union(arrivals(laps, LAP_TIMES, "lap")).groupBy("race_id").applyInPandasWithState(
-        follow_race, COUNTS, "seen string", "update", GroupStateTimeout.EventTimeTimeout)
+    covered = written_once(
+        races.groupBy("raceId").agg(F.min("year").alias("first")).where(F.col("first") >= FIRST_SEASON_WITH_LAPS).select("raceId"), "races")
+
+    def arrivals(folder: str, ds: Dataset, number: str) -> DataFrame:
+        # One id for each race is little beside its laps, which then needn't be shuffled for the join.
+        rows = landing_stream(spark, folder, ds, files_per_trigger).join(F.broadcast(covered), "raceId")
+        if ds is LAP_TIMES:
+            rows = rows.where("driverId IS NOT NULL AND lap IS NOT NULL")
+        # A result without a driver or laps expects none, but tells when the race is due.
+        expects = F.when(F.col("driverId").isNotNull(), F.col(number))
+        return rows.select(F.col("raceId").alias("race_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(name) for c, name in (
+            (F.col("driverId"), "driver_id"), (expects, "laps"), (F.unix_date(F.to_date(BATCH_COLUMN)), "day"),
+            (F.lit(int(ds is RESULTS)), "is_result"))], F.to_timestamp(BATCH_COLUMN).alias("at")).withWatermark("at", "1 day")
+
+    together = F.floor(F.col("race_id") / FOLLOWED_TOGETHER)
+    counts = arrivals(results, RESULTS, "laps").union(arrivals(laps, LAP_TIMES, "lap")).withColumn("races", together).groupBy(
+        "races").applyInPandasWithState(follow_races, COUNTS, "seen string", "update", GroupStateTimeout.EventTimeTimeout)
 
     def publish(micro: DataFrame, _batch_id: int) -> None:
         if lake.exists(PRESENTATION, TABLE):
