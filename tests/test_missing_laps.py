@@ -37,7 +37,7 @@ def test_restarted_stream_settles_and_forgets_races(spark, data_root):
     # What is left in the state are races of the last weeks, and repeats of settled ones.
     state = spark.read.format("statestore").load(f"{root}/checkpoint")
     assert state.count() < stored.select("race_id").distinct().count()
-    followed = [json.loads(r.value.groupState.seen) for r in state.collect()]
+    followed = [json.loads(r.value.groupState.seen if "groupState" in r.value else r.value[0]) for r in state.collect()]
     races = {race for expected, _ in followed for race, *_ in expected}
     assert races and len(races) < stored.select("race_id").distinct().count()
     # A driver's laps that came together take one entry.
