@@ -21,6 +21,8 @@ from gridlake.plans.loads import PRESENTATION, PROCESSED, BatchLoader
 from gridlake.session import at_once
 from gridlake.sources import datasets as dsets
 from gridlake.sources.datasets import processed_columns
+from gridlake.sources.feeds import TableFeed
+from gridlake.sources.schemas import with_batch
 from gridlake.streaming.loads import upsert_stream
 
 RESULT_COLS = [c for c in processed_columns(dsets.RESULTS) if c != "ingestion_date"]
@@ -102,6 +104,30 @@ def test_a_failing_ingest_stops_the_batch_before_its_marts(spark, small):
     assert ld.lake.exists(PRESENTATION, "race_results")
 
 
+@pytest.fixture
+def lap_loader(spark, tmp_path):
+    """A loader whose first batch holds laps that repeat, lack a part of their key or lie in other partitions."""
+    laps = [(race, driver, lap, None, None, ms, "2021-03-21") for race, driver, lap, ms in [
+        (5000, 1, 1, 90), (1, 1, 1, None), (1, 1, 1, 80), (1, 1, 1, 70), (1024, 2, 1, 60), (1023, 2, 1, 50),
+        (1, None, 1, 40), (1, None, 1, 40), (1, 1, None, 30)]]
+    spark.createDataFrame(laps, with_batch(dsets.LAP_TIMES.schema)).write.parquet(str(tmp_path / "raw_lap_times.parquet"))
+    return BatchLoader(open_lake(spark), TableFeed(spark, str(tmp_path)))
+
+
+def test_the_first_batch_is_stored_whole(spark, lap_loader):
+    assert lap_loader.ingest(dsets.LAP_TIMES, "2021-03-21")
+    stored = spark.table(lap_loader.lake.name(PROCESSED, "lap_times"))
+    found = stored.select("race_bucket", "race_id", "driver_id", "lap", "milliseconds", "file_date").collect()
+    assert as_bag(map(tuple, found)) == as_bag((*row, "2021-03-21") for row in [
+        (0, 1, 1, 1, 70), (0, 1, 1, None, 30), (0, 1, None, 1, 40), (0, 1, None, 1, 40),
+        (0, 1023, 2, 1, 50), (1, 1024, 2, 1, 60), (4, 5000, 1, 1, 90)])
+
+
+def test_the_first_batch_is_sorted_once(lap_loader):
+    written = lap_loader.first_rows(dsets.LAP_TIMES, "2021-03-21").sortWithinPartitions("race_bucket")
+    assert written._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_steps_at_once_share_settings_and_leave_none(spark):
     setting, seen = "spark.sql.sources.partitionOverwriteMode", []
     before = spark.conf.get(setting)
