batch_quality_gate: compare whole rows only where they share a key

Symptom: the check of a large delivery of lap times spilled to disk.
Evidence: all rows were shuffled whole twice, to find conflicts and to count repeats. Each time tasks kept every row in hash tables, though nearly all keys occur once. At local[6] with a 2 GB heap this spilled 973 MB over 0.1 GB of input (15 million laps).
Fix: one shuffle finds the few rows whose key occurs more than once in their batch. Conflicts and repeats are then looked for among these alone, and the other numbers are counted from the key columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1918 -> 981 s, shuffle 11.13 -> 5.60 GB, spill 3.06 -> 0.00 GB, read 1.93 -> 1.16 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1040 -> 370 MB; at 6 GB of input CPU 15113 -> 3778 s, shuffle 68.46 -> 33.90 GB, spill 64.43 -> 0.00 GB, read 11.56 -> 6.92 GB, longest task 53 -> 61 s, peak JVM execution memory of a task 2114 -> 705 MB; with hot keys, at 1 GB of input CPU 2441 -> 1537 s, shuffle 10.68 -> 6.32 GB, spill 3.06 -> 0.00 GB, read 2.27 -> 1.87 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1107 -> 1476 MB.

@@ -11,6 +11,7 @@ from gridlake.jobs.common import open_lake, rebuild
 from gridlake.plans import deliveries, forecast, identity, pace, races, rating
 from gridlake.plans.ingest import prepare
 from gridlake.plans.loads import PRESENTATION
+from gridlake.session import written_once
 from gridlake.sinks.lakehouse import Lakehouse
 from gridlake.sources import datasets as dsets
 from gridlake.sources.lap_lines import parse_lap_lines
@@ -71,8 +72,12 @@ def batch_quality_gate(spark: SparkSession, raw_root: str, lake: Lakehouse | Non
     reports = []
     for ds in dsets.FACTS:
         raw = rb.raw(ds)
-        lake.replace(QUARANTINE, ds.name, deliveries.conflicting_rows(raw, ds))
-        reports.append(deliveries.batch_quality(raw, ds, lake.table(QUARANTINE, ds.name), rb.raw(dsets.RACES), rb.raw(dsets.DRIVERS)))
+        shared = written_once(deliveries.shared_keys(raw, ds), f"{ds.name}-shared-keys")
+        # Results are reduced before their merge, and any row can take part in that.
+        compared = raw if ds is dsets.RESULTS else shared.drop("copies")
+        lake.replace(QUARANTINE, ds.name, deliveries.conflicting_rows(compared, ds))
+        reports.append(deliveries.batch_quality(
+            raw, ds, lake.table(QUARANTINE, ds.name), rb.raw(dsets.RACES), rb.raw(dsets.DRIVERS), shared))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -72,15 +72,25 @@ def conflicting_rows(raw: DataFrame, ds: Dataset) -> DataFrame:
     return different.withColumn("__rows", F.count("*").over(Window.partitionBy(*keys))).where("__rows > 1").drop("__rows")
 
 
+def shared_keys(raw: DataFrame, ds: Dataset) -> DataFrame:
+    """The different rows whose merge key occurs more than once in their batch, and how many ``copies`` of each there are.
+
+    Repeated and conflicting rows are all among them, so only these few are compared whole.
+    """
+    same_key = Window.partitionBy(BATCH_COLUMN, *RAW_KEYS[ds.name])
+    shared = raw.withColumn("__rows", F.count("*").over(same_key)).where("__rows > 1").drop("__rows")
+    return shared.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+
+
 def batch_quality(raw: DataFrame, ds: Dataset, conflicts: DataFrame, raw_races: DataFrame,
-                  raw_drivers: DataFrame) -> DataFrame:
-    """One row per batch: how many rows repeat, lack a key part or name an unknown race or driver."""
+                  raw_drivers: DataFrame, shared: DataFrame | None = None) -> DataFrame:
+    """One row per batch: how many rows repeat, lack a key part or name an unknown race or driver.
+
+    A caller that already has the ``shared_keys`` of these rows passes them as ``shared``.
+    """
     # Counted by race and driver first, so that the joins meet a few numbers instead of all rows.
     ids = [BATCH_COLUMN, "raceId", "driverId"]
-    numbers = ["row_count", "repeated_rows", "null_key_rows"]
-    lacking = F.when(any_null(RAW_KEYS[ds.name]), F.col("copies")).otherwise(0)
-    counts = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).groupBy(*ids).agg(
-        F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated_rows"), F.sum(lacking).alias("null_key_rows"))
+    counts = raw.groupBy(*ids).agg(F.count("*").alias("row_count"), F.count_if(any_null(RAW_KEYS[ds.name])).alias("null_key_rows"))
     for id_col, known in (("raceId", raw_races), ("driverId", raw_drivers)):
         known_ids = known.select(BATCH_COLUMN, id_col).dropna().distinct().withColumn(f"known_{id_col}", F.lit(True))
         counts = counts.join(known_ids, [BATCH_COLUMN, id_col], "left")
@@ -88,10 +98,14 @@ def batch_quality(raw: DataFrame, ds: Dataset, conflicts: DataFrame, raw_races:
     def unknown(id_col: str) -> Column:
         return F.sum(F.when(F.col(f"known_{id_col}").isNull(), F.col("row_count")).otherwise(0))
 
+    batches = counts.groupBy(BATCH_COLUMN).agg(
+        F.sum("row_count").alias("row_count"), F.sum("null_key_rows").alias("null_key_rows"),
+        unknown("raceId").alias("unknown_race_rows"), unknown("driverId").alias("unknown_driver_rows"))
+    repeats = (shared_keys(raw, ds) if shared is None else shared).groupBy(F.col(BATCH_COLUMN).alias("__batch")).agg(
+        F.sum(F.col("copies") - 1).alias("repeated_rows"))
     keys = [BATCH_COLUMN, *RAW_KEYS[ds.name]]
     found = conflicts.select(*keys).distinct().groupBy(BATCH_COLUMN).agg(F.count("*").alias("conflicting_keys"))
-    return counts.groupBy(BATCH_COLUMN).agg(
-        *[F.sum(n).alias(n) for n in numbers], unknown("raceId").alias("unknown_race_rows"), unknown("driverId").alias("unknown_driver_rows"),
-    ).join(found, BATCH_COLUMN, "left").fillna(0, ["conflicting_keys"]).select(
+    return batches.join(repeats, F.col(BATCH_COLUMN).eqNullSafe(F.col("__batch")), "left").join(found, BATCH_COLUMN, "left").fillna(
+        0, ["repeated_rows", "conflicting_keys"]).select(
         F.lit(ds.name).alias("table_name"), BATCH_COLUMN, "row_count", "repeated_rows", "null_key_rows",
         "unknown_race_rows", "unknown_driver_rows", "conflicting_keys", (F.col("conflicting_keys") == 0).alias("mergeable"))

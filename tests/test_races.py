@@ -113,6 +113,25 @@ def test_quality_of_a_batch(spark):
     assert rows(report) == [("pit_stops", "2021-03-21", 5, 1, 1, 1, 1, 1, False)]
 
 
+def test_only_rows_that_share_a_key_are_compared_whole(spark):
+    laps = raw(spark, dsets.LAP_TIMES, lap(10, 1, 1), lap(10, 1, 1), lap(10, 1, 2), lap(10, 2), lap(None, 3), lap(None, 3), lap(None, 4),
+               lap(11, 1, 1, date="2021-03-28"), lap(10, 2, date="2021-03-28"))
+    shared = deliveries.shared_keys(laps, dsets.LAP_TIMES)
+    assert rows(shared.select("driverId", "lap", "position", "copies")) == [(10, 1, 1, 2), (10, 1, 2, 1), (None, 3, None, 2)]
+    conflicts = deliveries.conflicting_rows(shared.drop("copies"), dsets.LAP_TIMES)
+    assert rows(conflicts) == rows(deliveries.conflicting_rows(laps, dsets.LAP_TIMES))
+    known = [{"raceId": 1, "driverId": 10, "file_date": d} for d in ("2021-03-21", "2021-03-28")]
+    report = deliveries.batch_quality(laps, dsets.LAP_TIMES, conflicts, raw(spark, dsets.RACES, *known), raw(spark, dsets.DRIVERS, *known), shared)
+    assert rows(report) == [("lap_times", "2021-03-21", 7, 2, 3, 0, 3, 1, False), ("lap_times", "2021-03-28", 2, 0, 0, 0, 1, 0, True)]
+
+
+def test_repeats_count_in_rows_without_a_batch(spark):
+    stops = raw(spark, dsets.PIT_STOPS, *[stop(10, 1, 2) | {"file_date": None}] * 3)
+    none = deliveries.conflicting_rows(stops, dsets.PIT_STOPS)
+    report = deliveries.batch_quality(stops, dsets.PIT_STOPS, none, raw(spark, dsets.RACES), raw(spark, dsets.DRIVERS))
+    assert rows(report) == [("pit_stops", None, 3, 2, 0, 3, 3, 0, True)]
+
+
 def test_conflicts_are_found_with_one_shuffle(spark):
     stops = raw(spark, dsets.PIT_STOPS, stop(10, 1, 2), stop(10, 1, 3))
     plan = deliveries.conflicting_rows(stops, dsets.PIT_STOPS)._jdf.queryExecution().executedPlan().toString()
