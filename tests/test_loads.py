@@ -128,6 +128,13 @@ def test_the_first_batch_is_sorted_once(lap_loader):
     assert written._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
 
 
+def test_the_date_of_a_batch_is_not_sorted(lap_loader):
+    for rows in (lap_loader.first_rows(dsets.LAP_TIMES, "2021-03-21"), lap_loader.prepared_batch(dsets.LAP_TIMES, "2021-03-21")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if ("Sort [" in line or "Exchange" in line) and "file_date" in line]
+        assert {r.file_date for r in rows.collect()} == {"2021-03-21"}
+
+
 def test_steps_at_once_share_settings_and_leave_none(spark):
     setting, seen = "spark.sql.sources.partitionOverwriteMode", []
     before = spark.conf.get(setting)
